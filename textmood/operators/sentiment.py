@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmood.functions.arrays import let
 from textmood.functions.lookup import collect_bounded
 from textmood.functions.text import WS, clean_text, split_ws
 
@@ -167,6 +168,40 @@ def label_of(pol_sum: Column) -> Column:
     )
 
 
+def sentiment_of(cleaned: Column, lexicon: Lexicon) -> Column:
+    """Struct of the integer score sums, head count and head records of a text.
+
+    Fields: ``pol_m`` and ``subj_m`` (sums of head values in millionths),
+    ``n_heads`` and ``heads`` (pos, word, kind, negated per head).
+    """
+
+    def with_tokens(toks: Column) -> Column:
+        def with_hits(hits: Column) -> Column:
+            heads = F.filter(F.transform(hits, _head(hits)), lambda h: h["is_head"])
+
+            def summarise(hd: Column) -> Column:
+                return F.struct(
+                    F.aggregate(hd, F.lit(0).cast("bigint"), lambda a, h: a + h["pol_m"]).alias("pol_m"),
+                    F.aggregate(hd, F.lit(0).cast("bigint"), lambda a, h: a + h["subj_m"]).alias("subj_m"),
+                    F.size(hd).alias("n_heads"),
+                    F.transform(
+                        hd,
+                        lambda h: F.struct(
+                            h["pos"].alias("pos"),
+                            F.get(toks, h["pos"]).alias("word"),
+                            h["kind"].alias("kind"),
+                            h["negated"].alias("negated"),
+                        ),
+                    ).alias("heads"),
+                )
+
+            return let(heads, summarise)
+
+        return let(F.transform(toks, lambda t: lexicon.lookup(t)), with_hits)
+
+    return let(split_ws(F.lower(cleaned)), with_tokens)
+
+
 def add_scores(
     df: DataFrame,
     cleaned_col: str,
@@ -178,47 +213,18 @@ def add_scores(
     With ``keep_heads`` the array ``heads`` of (pos, word, kind, negated)
     records is kept for per-word reports.
     """
-    toks = split_ws(F.lower(F.col(cleaned_col)))
-    out = df.withColumn("_toks", toks).withColumn(
-        "_hits", F.transform(F.col("_toks"), lambda t: lexicon.lookup(t))
-    )
-    heads = F.filter(F.transform(F.col("_hits"), _head(F.col("_hits"))), lambda h: h["is_head"])
-    out = out.withColumn("_heads", heads)
-    pol_sum = F.aggregate(F.col("_heads"), F.lit(0).cast("bigint"), lambda a, h: a + h["pol_m"])
-    subj_sum = F.aggregate(F.col("_heads"), F.lit(0).cast("bigint"), lambda a, h: a + h["subj_m"])
-    n = F.size(F.col("_heads"))
-    out = (
-        out.withColumn("_pol_m", pol_sum)
-        .withColumn("_subj_m", subj_sum)
-        .withColumn("n_heads", n)
-        .withColumn(
-            "polarity",
-            F.when(F.col("n_heads") > 0, F.col("_pol_m") / F.col("n_heads") / F.lit(1e6)).otherwise(
-                F.lit(0.0)
-            ),
-        )
-        .withColumn(
-            "subjectivity",
-            F.when(
-                F.col("n_heads") > 0, F.col("_subj_m") / F.col("n_heads") / F.lit(1e6)
-            ).otherwise(F.lit(0.0)),
-        )
-        .withColumn("label", label_of(F.col("_pol_m")))
-    )
+    sc = F.col("_score")
+    n = sc["n_heads"]
+    out = df.withColumn("_score", sentiment_of(F.col(cleaned_col), lexicon))
+    cols = [
+        F.when(n > 0, sc["pol_m"] / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("polarity"),
+        F.when(n > 0, sc["subj_m"] / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("subjectivity"),
+        label_of(sc["pol_m"]).alias("label"),
+        n.alias("n_heads"),
+    ]
     if keep_heads:
-        out = out.withColumn(
-            "heads",
-            F.transform(
-                F.col("_heads"),
-                lambda h: F.struct(
-                    h["pos"].alias("pos"),
-                    F.get(F.col("_toks"), h["pos"]).alias("word"),
-                    h["kind"].alias("kind"),
-                    h["negated"].alias("negated"),
-                ),
-            ),
-        )
-    return out.drop("_toks", "_hits", "_heads", "_pol_m", "_subj_m")
+        cols.append(sc["heads"].alias("heads"))
+    return out.select("*", *cols).drop("_score")
 
 
 def score_sentiment(corpus: DataFrame, lexicon: Lexicon, keep_heads: bool = False) -> DataFrame:
