@@ -98,3 +98,41 @@ def has_word_char(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for the empty string or white space only."""
     return text.rlike(f"^[{WS}]*\\z")
+
+
+def clean_text_sql(column: str) -> str:
+    """DuckDB expression equal to ``clean_text`` (reference SQL for tests).
+
+    DuckDB's regular expressions have no lookaround, so the slash and
+    underscore spacing step matches the letters themselves, twice, to catch
+    overlapping matches such as ``a/b/c``.
+    """
+    ws = WS.replace("\\", "\\")
+
+    def rr(expr: str, pattern: str, repl: str) -> str:
+        return f"regexp_replace({expr}, '{pattern}', '{repl}', 'g')"
+
+    c = rr(column, "@[A-Za-z0-9_]+", "")
+    c = rr(c, "[0-9\"'']", "")
+    c = rr(c, "([a-zA-Z])([/_])([a-zA-Z])", "\\1 \\2 \\3")
+    c = rr(c, "([a-zA-Z])([/_])([a-zA-Z])", "\\1 \\2 \\3")
+    c = rr(c, "#", "")
+    c = rr(c, f"RT[{ws}]+", "")
+    c = rr(c, f"https?://[^{ws}]+", "")
+    c = rr(c, "\\n", " ")
+    c = rr(c, f"[^{WORD_CHARS}{ws}]", "")
+    c = rr(c, f"[{ws}]{{2,}}", " ")
+    c = rr(c, "\\t", "")
+    return rr(c, f"^[{ws}]+|[{ws}]+$", "")
+
+
+# Reference SQL (DuckDB) for the cleaned corpus texts.
+CLEAN_TEXT_SQL = f"""
+SELECT dataset_id, text, {clean_text_sql('text')} AS cleaned_text
+FROM (
+  SELECT p.dataset_id, p.body AS text
+  FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+  WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+  GROUP BY p.dataset_id, p.body
+)
+"""

@@ -18,8 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmood.functions.lookup import is_within
 from textmood.operators.words import top_k
 
+# One batch's model has at most 2 classes x 500,000 capped terms.
+MAX_BROADCAST_MODEL_ROWS = 1_000_000
+
 
 def class_counts(train_rows: DataFrame) -> DataFrame:
     """Per (batch, class): train row count."""
@@ -71,7 +75,9 @@ def fit_naive_bayes(train_rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return model_from_counts(class_counts(train_rows), counts, vocab_terms)
 
 
-def class_scores(rows: DataFrame, model: DataFrame, row_keys: list[str]) -> DataFrame:
+def class_scores(
+    rows: DataFrame, model: DataFrame, row_keys: list[str], broadcast_model: bool = False
+) -> DataFrame:
     """Log score of every row for every class of its batch's model.
 
     ``rows`` carry ``tf``; presence counts once however often a term
@@ -84,6 +90,8 @@ def class_scores(rows: DataFrame, model: DataFrame, row_keys: list[str]) -> Data
     weights = model.select(
         "dataset_id", "class", "term", (F.log("theta") - F.log1p(-F.col("theta"))).alias("w")
     )
+    if broadcast_model and is_within(weights, MAX_BROADCAST_MODEL_ROWS):
+        weights = F.broadcast(weights)
     present = rows.select(*row_keys, F.explode("tf.term").alias("term"))
     sums = (
         present.join(weights, ["dataset_id", "term"])
@@ -98,14 +106,18 @@ def class_scores(rows: DataFrame, model: DataFrame, row_keys: list[str]) -> Data
     )
 
 
-def predict(rows: DataFrame, model: DataFrame, row_keys: list[str]) -> DataFrame:
+def predict(
+    rows: DataFrame, model: DataFrame, row_keys: list[str], broadcast_model: bool = False
+) -> DataFrame:
     """``predicted`` class (highest score, ties to the lower class) and ``p_positive``.
 
     ``p_positive`` is ``exp(score_1) / SUM_c exp(score_c)`` over the
     classes of the model: 0 when class 1 is absent, 1 when it is the only
-    class.
+    class. With ``broadcast_model`` a model of at most
+    ``MAX_BROADCAST_MODEL_ROWS`` rows (one batch's capped model) is sent to
+    every task instead of shuffling the rows to score.
     """
-    scores = class_scores(rows, model, row_keys)
+    scores = class_scores(rows, model, row_keys, broadcast_model)
     best = F.max(F.struct(F.col("score"), (-F.col("class")).alias("neg_class")))
     top = F.max("score")
     agg = scores.groupBy(*row_keys).agg(

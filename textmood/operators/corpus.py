@@ -149,3 +149,38 @@ def cleaned_collisions(corpus: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_texts"), F.min("doc_id").alias("min_doc_id"))
         .where(F.col("n_texts") >= 2)
     )
+
+
+# Reference SQL (DuckDB) for the corpus reports, used to test them.
+PREPARE_CORPUS_SQL = """
+SELECT p.dataset_id, min(p.post_id) AS doc_id, p.body AS text
+FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+GROUP BY p.dataset_id, p.body
+"""
+
+DATASET_INGEST_STATS_SQL = """
+SELECT d.dataset_id, d.name, d.header,
+       CAST(count(p.dataset_id) AS BIGINT) AS delivered_rows,
+       CAST(count(*) FILTER (WHERE p.dataset_id IS NOT NULL AND p.body IS NULL) AS BIGINT) AS null_rows,
+       CAST(count(*) FILTER (WHERE p.body = d.header) AS BIGINT) AS header_rows,
+       CAST(count(*) FILTER (WHERE p.body = '') AS BIGINT) AS empty_rows,
+       CAST(count(DISTINCT p.body) FILTER (WHERE p.body <> '' AND p.body <> d.header) AS BIGINT) AS corpus_rows,
+       CAST(count(DISTINCT p.post_id) AS BIGINT) AS distinct_posts
+FROM datasets d LEFT JOIN posts p ON p.dataset_id = d.dataset_id
+GROUP BY d.dataset_id, d.name, d.header
+"""
+
+QUARANTINE_INVALID_POSTS_SQL = """
+SELECT p.post_id, p.dataset_id, p.received_at,
+       CASE WHEN d.dataset_id IS NULL THEN 'unknown_dataset'
+            WHEN p.body IS NULL THEN 'null_body'
+            WHEN p.body = d.header THEN 'header_repeat'
+            WHEN regexp_matches(p.body, '^[\\t-\\r\\x{1c}-\\x{1f}\\x{85}\\p{Z}]*$') THEN 'blank_body'
+            WHEN NOT regexp_matches(p.body, '[\\p{L}\\p{N}]') THEN 'no_words'
+       END AS reason
+FROM posts p LEFT JOIN datasets d ON p.dataset_id = d.dataset_id
+WHERE d.dataset_id IS NULL OR p.body IS NULL OR p.body = d.header
+   OR regexp_matches(p.body, '^[\\t-\\r\\x{1c}-\\x{1f}\\x{85}\\p{Z}]*$')
+   OR NOT regexp_matches(p.body, '[\\p{L}\\p{N}]')
+"""

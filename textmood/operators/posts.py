@@ -228,3 +228,26 @@ def late_arrival_report(posts: DataFrame, late_after_seconds: int = 7200) -> Dat
         )
         .select("day", "rows", "late_rows", F.floor(F.col("_max") / F.lit(1e6)).cast("bigint").alias("max_delay_seconds"))
     )
+
+
+# Reference SQL (DuckDB) for the current-post reports, used to test them.
+LATEST_POST_VERSIONS_SQL = """
+SELECT post_id, dataset_id, body, author, topic, lang, posted_at, received_at, retweet_of
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY post_id
+    ORDER BY received_at DESC, body ASC NULLS LAST, dataset_id ASC NULLS LAST, topic ASC NULLS LAST,
+             author ASC NULLS LAST, lang ASC NULLS LAST, posted_at ASC NULLS LAST, retweet_of ASC NULLS LAST
+  ) AS v
+  FROM posts
+) WHERE v = 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(posted_at) > 7200000000) AS BIGINT) AS late_rows,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(posted_at)) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM posts
+GROUP BY 1
+"""

@@ -3,7 +3,11 @@
 ``Analysis`` names each stage of the three flows once (corpus, scores,
 word statistics, training rows, split, vocabulary, model, predictions) so
 that every report and job reads the same definitions. Stages are lazy
-DataFrames; nothing runs until a report is written or collected. Jobs call
+DataFrames, except that the training rows and the split are checkpointed
+(written to ``spark.checkpoint.dir`` and read back): the vocabulary, the
+model and every evaluation read them, and the checkpoint cuts their
+lineage so the scoring is not recomputed per branch, and a lost executor
+does not send the model stages back to the raw posts. Jobs call
 ``persist_core`` to keep the scored corpus across their several writes.
 """
 
@@ -78,6 +82,18 @@ class Analysis:
     def scored(self) -> DataFrame:
         return sentiment.score_sentiment(self.corpus, self.lexicon)
 
+    def _cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` to the shared folder; persist it when the session has none."""
+        if self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def use_scored(self, scored: DataFrame) -> None:
+        """Start the later stages from an already scored (e.g. stored) corpus."""
+        self.__dict__["scored"] = scored
+
     def persist_core(self) -> None:
         """Keep the scored corpus for the several reports a job writes."""
         self.scored.persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,7 +140,8 @@ class Analysis:
     # ---- third flow: classifier -------------------------------------------
     @cached_property
     def training(self) -> DataFrame:
-        return features.training_set(self.scored)
+        """Training rows, checkpointed: every model stage reads them several times."""
+        return self._cut(features.training_set(self.scored))
 
     @cached_property
     def gate(self) -> DataFrame:
@@ -134,7 +151,7 @@ class Analysis:
     def split(self) -> DataFrame:
         """Rows of passing batches with ``split`` and per-row term counts ``tf``."""
         rows = features.train_test_split(self.training, self.gate, self.seed, self.test_fraction)
-        return features.add_term_counts(rows, "text")
+        return self._cut(features.add_term_counts(rows, "text"))
 
     @cached_property
     def train_rows(self) -> DataFrame:

@@ -338,3 +338,99 @@ def conversations_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(label == "Negative").alias("n_negative"),
         F.avg("polarity").alias("avg_polarity"),
     )
+
+
+# ---- jobs that store tables ---------------------------------------------------------
+def word_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each batch's word statistics; return its top words."""
+    from textmood.plans import jobs
+    from textmood.session import fresh_folder
+
+    return jobs.word_report_job(Analysis(spark, folder), fresh_folder(spark, "word-report"))
+
+
+def classifier_job(spark: SparkSession, folder: str, reuse_model: bool = False) -> DataFrame:
+    """Train, evaluate and store a classifier per passing batch."""
+    from textmood.plans import jobs
+    from textmood.session import fresh_folder
+
+    return jobs.classifier_job(Analysis(spark, folder), fresh_folder(spark, "classifier"), reuse_model)
+
+
+def report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the summary, counts and distribution tables; read the summary back."""
+    from textmood.sources.results import store
+    from textmood.session import fresh_folder
+
+    a = Analysis(spark, folder)
+    out = fresh_folder(spark, "reports")
+    store(reports.sentiment_counts(a.scored), f"{out}/sentiment_counts")
+    store(reports.sentiment_distribution(a.scored), f"{out}/sentiment_distribution")
+    return store(a.run_summary, f"{out}/run_summary")
+
+
+def model_roundtrip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Predict held-out rows with a stored model, training it when the folder is missing."""
+    from textmood.sources.models import load_or_train
+    from textmood.session import fresh_folder
+
+    a = Analysis(spark, folder)
+    path = model_path or fresh_folder(spark, "model")
+    _, model, _ = load_or_train(spark, path, lambda: (a.vocabulary, a.model), reuse=True)
+    return a.predictions(model=model).select(*ROW_KEYS, "actual", "predicted")
+
+
+def default_model_batch(a: Analysis) -> int | None:
+    """The passing batch with the most train rows, ties to the smaller id."""
+    best = (
+        a.train_rows.groupBy("dataset_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("dataset_id").asc())
+        .select("dataset_id")
+        .first()
+    )
+    return None if best is None else best[0]
+
+
+def score_posts_with_model(spark: SparkSession, folder: str, model_dataset: int | None = None) -> DataFrame:
+    """Bulk inference: apply one batch's stored model to every current post."""
+    from textmood.sources.models import load_model, save_model
+    from textmood.sources.results import store
+    from textmood.session import fresh_folder
+
+    a = Analysis(spark, folder)
+    chosen = model_dataset if model_dataset is not None else default_model_batch(a)
+    out = fresh_folder(spark, "bulk-scores")
+    if chosen is None:
+        return spark.createDataFrame([], "post_id bigint, predicted int, p_positive double")
+    one = F.col("dataset_id") == F.lit(chosen)
+    save_model(a.vocabulary.where(one), a.model.where(one), f"{out}/model")
+    _, model = load_model(spark, f"{out}/model")
+    rows = features.add_term_counts(
+        a.valid_current_posts.select(
+            "post_id", F.lit(chosen).cast("bigint").alias("dataset_id"), clean_expr(F.col("body")).alias("text")
+        ),
+        "text",
+    )
+    scores = classifier.predict(rows, model.where(one), ["dataset_id", "post_id"], broadcast_model=True)
+    return store(scores.select("post_id", "predicted", "p_positive"), f"{out}/predictions", by_batch=False)
+
+
+def incremental_model_update(spark: SparkSession, folder: str, cutoff: str = "2026-04-01 00:00:00") -> DataFrame:
+    """Merge the counts of newly arrived train rows into a stored model."""
+    from textmood.plans import incremental
+    from textmood.session import fresh_folder
+
+    a = Analysis(spark, folder)
+    return incremental.update_from_cutoff(a, fresh_folder(spark, "nb-counts"), cutoff)
+
+
+def scored_posts_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored table of every current post with its sentiment, merged by post id."""
+    from textmood.plans import incremental
+    from textmood.session import fresh_folder
+
+    a = Analysis(spark, folder)
+    store_ = incremental.ScoredPostStore(fresh_folder(spark, "scored-posts"), a.datasets, a.lexicon)
+    store_.merge(a.posts)
+    return store_.scored()

@@ -34,3 +34,15 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
         reader = reader.option("header", True).option("inferSchema", True)
     df = reader.load(f"{folder.rstrip('/')}/{name}")
     return df.select(*columns) if columns else df
+
+
+def store(df: DataFrame, path: str, by_batch: bool = True) -> DataFrame:
+    """Write ``df`` as Parquet and return the stored table read back.
+
+    Reading back uses the written schema and column order, so an empty
+    result (no partition written) reads back as an empty table, and later
+    stages start from the stored files instead of recomputing ``df``.
+    """
+    write_table(df, path, by_batch=by_batch)
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
