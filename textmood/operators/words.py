@@ -283,3 +283,53 @@ def unknown_frequent_words(token_rows: DataFrame, lexicon_words: list[str], k: i
     )
     ranked = top_k(counts, ["dataset_id"], [F.col("n").desc(), F.col("token").asc()], k)
     return ranked.select("dataset_id", "rank", "token", "n", "docs")
+
+
+def misra_gries_counts(items: DataFrame, column: str, counters: int) -> DataFrame:
+    """Approximate counts of ``column`` values in one pass of bounded memory.
+
+    Each partition keeps at most ``counters`` counters (Misra and Gries,
+    1982): Arrow batches are counted with pandas, added to the summary,
+    and whenever the summary exceeds ``counters`` entries the
+    ``counters + 1``-th largest count is subtracted from all and
+    non-positive counters are dropped. Partition summaries are merged by
+    adding counts. Every estimate is at most the true count and at least
+    the true count minus ``T / (counters + 1)`` for ``T`` items in total.
+    Output: ``value, n_estimate``.
+    """
+    import pandas as pd
+
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = counts.add(pdf[column].value_counts(), fill_value=0).astype("int64")
+            if len(counts) > counters:
+                cut = counts.nlargest(counters + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"value": counts.index.astype(str), "c": counts.values.astype("int64")})
+
+    partial = items.select(column).where(F.col(column).isNotNull()).mapInPandas(summarise, "value string, c long")
+    return partial.groupBy("value").agg(F.sum("c").cast("bigint").alias("n_estimate"))
+
+
+def heavy_hitter_lemmas(
+    token_rows: DataFrame, lemmatizer: "Lemmatizer", k: int = 20, counters: int = 2000
+) -> DataFrame:
+    """The ``k`` most frequent lemmas over all rows of ``token_rows`` (``tokens``).
+
+    With an inlined dictionary each token is lemmatized in place and the
+    lemma stream is summarised by ``misra_gries_counts`` (error at most
+    ``T / (counters + 1)``); with a joined dictionary the lemmas are
+    counted exactly.
+    """
+    if lemmatizer._inline is not None:
+        lemma = lemmatizer._inline.lemma
+        stream = token_rows.select(F.explode(F.transform("tokens", lambda t: lemma(t))).alias("lemma"))
+        counts = misra_gries_counts(stream, "lemma", counters).withColumnRenamed("value", "lemma")
+    else:
+        counts = lemma_counts(lemmatize(token_rows.withColumn("_all", F.lit(0)), lemmatizer, ["_all"]), ["_all"])
+        counts = counts.select("lemma", F.col("n").alias("n_estimate"))
+    top = counts.orderBy(F.col("n_estimate").desc(), F.col("lemma").asc()).limit(k)
+    ranked = Window.orderBy(F.col("n_estimate").desc(), F.col("lemma").asc())
+    return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "lemma", "n_estimate")

@@ -434,3 +434,12 @@ def scored_posts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store_ = incremental.ScoredPostStore(fresh_folder(spark, "scored-posts"), a.datasets, a.lexicon)
     store_.merge(a.posts)
     return store_.scored()
+
+
+def heavy_hitter_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The most frequent lemmas over all current posts, in one bounded-memory pass."""
+    a = Analysis(spark, folder)
+    toks = words.with_tokens(
+        a.valid_current_posts.withColumn("cleaned_text", clean_expr(F.col("body"))), a.stopwords
+    ).select("tokens")
+    return words.heavy_hitter_lemmas(toks, a.lemmatizer, k)
