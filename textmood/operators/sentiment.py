@@ -213,18 +213,29 @@ def add_scores(
     With ``keep_heads`` the array ``heads`` of (pos, word, kind, negated)
     records is kept for per-word reports.
     """
-    sc = F.col("_score")
-    n = sc["n_heads"]
-    out = df.withColumn("_score", sentiment_of(F.col(cleaned_col), lexicon))
+    n = F.col("_n_heads")
+    # The score struct comes out of a one-row generator. A later filter on
+    # the label or polarity then stays above it; through a plain projection
+    # the optimizer would push the filter down by copying the whole scoring
+    # expression into it, computing every score twice.
+    fields = F.inline(
+        F.array(
+            sentiment_of(F.col(cleaned_col), lexicon).alias("s")
+        ).cast(
+            "array<struct<_pol_m:bigint,_subj_m:bigint,_n_heads:int,"
+            "_heads:array<struct<pos:int,word:string,kind:string,negated:boolean>>>>"
+        )
+    )
+    out = df.select("*", fields)
     cols = [
-        F.when(n > 0, sc["pol_m"] / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("polarity"),
-        F.when(n > 0, sc["subj_m"] / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("subjectivity"),
-        label_of(sc["pol_m"]).alias("label"),
+        F.when(n > 0, F.col("_pol_m") / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("polarity"),
+        F.when(n > 0, F.col("_subj_m") / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("subjectivity"),
+        label_of(F.col("_pol_m")).alias("label"),
         n.alias("n_heads"),
     ]
     if keep_heads:
-        cols.append(sc["heads"].alias("heads"))
-    return out.select("*", *cols).drop("_score")
+        cols.append(F.col("_heads").alias("heads"))
+    return out.select("*", *cols).drop("_pol_m", "_subj_m", "_n_heads", "_heads")
 
 
 def score_sentiment(corpus: DataFrame, lexicon: Lexicon, keep_heads: bool = False) -> DataFrame:

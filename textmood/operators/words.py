@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmood.functions.arrays import let
 from textmood.functions.lookup import collect_bounded, is_within
 from textmood.functions.text import clean_text, content_tokens, word_tokens
 
@@ -222,25 +223,29 @@ def label_collocations(
     stopword, and pairs never span two texts. ``G2`` follows Dunning (1993).
     """
     keys = ["dataset_id", "label"]
-    toks = texts_by_label.select(*keys, word_tokens(F.col("cleaned_text")).alias("t"))
     stop = stopwords or [""]
-    n = F.size("t")
-    pairs = F.filter(
-        F.arrays_zip(F.slice("t", 1, F.greatest(n - 1, F.lit(0))), F.slice("t", 2, F.greatest(n - 1, F.lit(0)))),
-        lambda p: ~p["0"].isin(stop) & ~p["1"].isin(stop),
-    )
-    words = F.filter("t", lambda w: ~w.isin(stop))
-    rows = toks.select(*keys, pairs.alias("pairs"), words.alias("words"))
-    unigrams = (
-        rows.select(*keys, F.explode("words").alias("word"))
-        .groupBy(*keys, "word")
+
+    def items(t: Column) -> Column:
+        n = F.size(t)
+        pairs = F.filter(
+            F.arrays_zip(F.slice(t, 1, F.greatest(n - 1, F.lit(0))), F.slice(t, 2, F.greatest(n - 1, F.lit(0)))),
+            lambda p: ~p["0"].isin(stop) & ~p["1"].isin(stop),
+        )
+        unigrams = F.transform(
+            F.filter(t, lambda w: ~w.isin(stop)),
+            lambda w: F.struct(w.alias("w1"), F.lit(None).cast("string").alias("w2")),
+        )
+        return F.concat(F.transform(pairs, lambda p: F.struct(p["0"].alias("w1"), p["1"].alias("w2"))), unigrams)
+
+    counted = (
+        texts_by_label.select(*keys, F.explode(let(word_tokens(F.col("cleaned_text")), items)).alias("e"))
+        .groupBy(*keys, F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
+    unigrams = counted.where(F.col("w2").isNull()).select(*keys, F.col("w1").alias("word"), "c")
     totals = unigrams.groupBy(*keys).agg(F.sum("c").alias("n_words"))
-    bigrams = (
-        rows.select(*keys, F.explode("pairs").alias("p"))
-        .groupBy(*keys, F.col("p.0").alias("word1"), F.col("p.1").alias("word2"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    bigrams = counted.where(F.col("w2").isNotNull()).select(
+        *keys, F.col("w1").alias("word1"), F.col("w2").alias("word2"), F.col("c").alias("n")
     )
     c1 = unigrams.select(*keys, F.col("word").alias("word1"), F.col("c").alias("c1"))
     c2 = unigrams.select(*keys, F.col("word").alias("word2"), F.col("c").alias("c2"))
