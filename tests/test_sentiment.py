@@ -104,3 +104,14 @@ def test_validation_lists_every_problem(spark):
 
 def test_clean_lexicon_has_no_problems(spark):
     assert validate_lexicon(spark.createDataFrame(LEXICON, SCHEMA)).count() == 0
+
+
+def test_join_path_for_large_lexicons_agrees(spark, lexicon):
+    table = spark.createDataFrame(LEXICON, SCHEMA)
+    joined = Lexicon.from_table(table, max_entries=2)
+    assert not joined.inline and lexicon.inline
+    texts = [t for t, *_ in CASES] + ["very very", "not very", "no good no bad very", "good good good", "good"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    a = {r.i: (r.polarity, r.subjectivity, r.label, r.n_heads, r.heads) for r in add_scores(df, "t", lexicon, keep_heads=True).collect()}
+    b = {r.i: (r.polarity, r.subjectivity, r.label, r.n_heads, r.heads) for r in add_scores(df, "t", joined, keep_heads=True).collect()}
+    assert a == b

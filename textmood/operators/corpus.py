@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmood.functions.text import clean_text, has_word_char, is_blank
+from textmood.functions.text import clean_text, clean_text_sql, has_word_char, is_blank
 
 
 def _headers(datasets: DataFrame) -> DataFrame:
@@ -184,3 +184,25 @@ WHERE d.dataset_id IS NULL OR p.body IS NULL OR p.body = d.header
    OR regexp_matches(p.body, '^[\\t-\\r\\x{1c}-\\x{1f}\\x{85}\\p{Z}]*$')
    OR NOT regexp_matches(p.body, '[\\p{L}\\p{N}]')
 """
+
+_CORPUS_SQL = """
+  SELECT p.dataset_id, min(p.post_id) AS doc_id, p.body AS text
+  FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+  WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+  GROUP BY p.dataset_id, p.body
+"""
+
+PREVIEW_SQL = f"""
+SELECT dataset_id, CAST(rank AS INTEGER) AS rank, doc_id, text, {clean_text_sql('text')} AS cleaned_text
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY doc_id, text) AS rank
+  FROM ({_CORPUS_SQL})
+) WHERE rank <= 5
+"""
+
+CLEANED_COLLISIONS_SQL = f"""
+SELECT dataset_id, cleaned_text, CAST(count(*) AS BIGINT) AS n_texts, min(doc_id) AS min_doc_id
+FROM (SELECT dataset_id, doc_id, {clean_text_sql('text')} AS cleaned_text FROM ({_CORPUS_SQL}))
+GROUP BY dataset_id, cleaned_text
+HAVING count(*) >= 2
+"""

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.arrays import let
-from textmood.functions.lookup import collect_bounded
+from textmood.functions.lookup import TableTooLarge, collect_bounded, is_within
 from textmood.functions.text import WS, clean_text, split_ws
 
 KINDS = ("word", "modifier", "negator")
@@ -81,11 +81,24 @@ def _by_norm():
     return Window.partitionBy("_norm")
 
 
+LEXICON_COLUMNS = ["word", "polarity", "subjectivity", "intensity", "kind"]
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """A validated opinion lexicon small enough to inline into expressions."""
+    """A validated opinion lexicon.
+
+    Up to ``max_entries`` words it is inlined into expressions (``entries``)
+    and every row is scored by a projection; a larger lexicon stays a table
+    (``table``) and is joined to the distinct cleaned texts instead.
+    """
 
     entries: tuple  # (word, polarity, subjectivity, intensity, kind)
+    table: DataFrame | None = None
+
+    @property
+    def inline(self) -> bool:
+        return self.table is None
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicon":
@@ -94,15 +107,16 @@ class Lexicon:
         if bad:
             listed = ", ".join(f"{r['word']!r}: {r['problem']}" for r in bad)
             raise LexiconError(f"lexicon has problems: {listed}")
-        rows = collect_bounded(
-            lexicon.select("word", "polarity", "subjectivity", "intensity", "kind"),
-            max_entries,
-            "lexicon",
-        )
+        table = lexicon.select(*LEXICON_COLUMNS)
+        if not is_within(table, max_entries):
+            return cls((), table)
+        rows = collect_bounded(table, max_entries, "lexicon")
         return cls(tuple(sorted(tuple(r) for r in rows)))
 
     @property
     def words(self) -> list[str]:
+        if not self.inline:
+            raise TableTooLarge("the lexicon is too large to list; join its table instead")
         return [e[0] for e in self.entries]
 
     def lookup(self, token: Column) -> Column:
@@ -213,6 +227,8 @@ def add_scores(
     With ``keep_heads`` the array ``heads`` of (pos, word, kind, negated)
     records is kept for per-word reports.
     """
+    if not lexicon.inline:
+        return _add_scores_by_join(df, cleaned_col, lexicon.table, keep_heads)
     n = F.col("_n_heads")
     # The score struct comes out of a one-row generator. A later filter on
     # the label or polarity then stays above it; through a plain projection
@@ -238,6 +254,73 @@ def add_scores(
     return out.select("*", *cols).drop("_pol_m", "_subj_m", "_n_heads", "_heads")
 
 
+def _score_columns(n: Column, pol_m: Column, subj_m: Column) -> list[Column]:
+    return [
+        F.when(n > 0, pol_m / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("polarity"),
+        F.when(n > 0, subj_m / n / F.lit(1e6)).otherwise(F.lit(0.0)).alias("subjectivity"),
+        label_of(pol_m).alias("label"),
+        n.alias("n_heads"),
+    ]
+
+
+def _add_scores_by_join(df: DataFrame, cleaned_col: str, lexicon: DataFrame, keep_heads: bool) -> DataFrame:
+    """Same scores for a lexicon too large to inline.
+
+    Scores depend on the cleaned text only, so the distinct texts are
+    scored once: their tokens (with positions) are joined to the lexicon,
+    neighbours come from ``lag``/``lead`` over the hits of one text (a hit
+    is adjacent when its position differs by one), and head values are
+    summed per text and joined back.
+    """
+    from pyspark.sql import Window
+
+    texts = df.select(F.col(cleaned_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    toks = texts.select("_t", F.posexplode(split_ws(F.lower(F.col("_t")))).alias("pos", "word"))
+    hits = toks.join(lexicon, "word")
+    w = Window.partitionBy("_t").orderBy("pos")
+    prev_adj = F.lag("pos").over(w) == F.col("pos") - 1
+    prev2_adj = prev_adj & (F.lag("pos", 2).over(w) == F.col("pos") - 2)
+    next_adj = F.lead("pos").over(w) == F.col("pos") + 1
+    prev_kind = F.when(prev_adj, F.lag("kind").over(w))
+    prev2_kind = F.when(prev2_adj, F.lag("kind", 2).over(w))
+    next_kind = F.when(next_adj, F.lead("kind").over(w))
+    kind = F.col("kind")
+    ctx = hits.select(
+        "_t", "pos", "word", "kind", "polarity", "subjectivity",
+        prev_kind.alias("pk"), prev2_kind.alias("ppk"), next_kind.alias("nk"),
+        F.lag("intensity").over(w).alias("pint"),
+    )
+    is_head = (kind == "word") | ((kind == "modifier") & ~F.coalesce(F.col("nk").isin("word", "modifier"), F.lit(False)))
+    mod_before = F.coalesce(F.col("pk") == "modifier", F.lit(False))
+    neg_via = mod_before & F.coalesce(F.col("ppk") == "negator", F.lit(False))
+    negated = F.coalesce(F.col("pk") == "negator", F.lit(False)) | neg_via
+    k0 = F.when(mod_before, F.col("pint")).otherwise(F.lit(1.0))
+    k = F.when(neg_via, F.lit(1.0) / k0).otherwise(k0)
+    pol = F.least(F.greatest(F.col("polarity") * k, F.lit(-1.0)), F.lit(1.0))
+    pol = F.when(negated, pol * F.lit(-0.5)).otherwise(pol)
+    subj = F.least(F.lit(1.0), F.col("subjectivity") * k)
+    heads = ctx.where(is_head).select(
+        "_t", "pos", "word", "kind", negated.alias("negated"),
+        F.floor(pol * F.lit(1e6) + F.lit(0.5)).alias("pm"),
+        F.floor(subj * F.lit(1e6) + F.lit(0.5)).alias("sm"),
+    )
+    per_text = heads.groupBy("_t").agg(
+        F.sum("pm").alias("_pol_m"),
+        F.sum("sm").alias("_subj_m"),
+        F.count(F.lit(1)).cast("int").alias("_n_heads"),
+        F.sort_array(F.collect_list(F.struct("pos", "word", "kind", "negated"))).alias("_heads"),
+    )
+    out = df.join(per_text, df[cleaned_col] == per_text["_t"], "left")
+    null_text = F.col(cleaned_col).isNull()
+    n = F.when(null_text, F.lit(None)).otherwise(F.coalesce("_n_heads", F.lit(0)))
+    pol_m = F.when(null_text, F.lit(None)).otherwise(F.coalesce("_pol_m", F.lit(0).cast("bigint")))
+    cols = _score_columns(n, pol_m, F.coalesce("_subj_m", F.lit(0).cast("bigint")))
+    if keep_heads:
+        empty = F.array().cast("array<struct<pos:int,word:string,kind:string,negated:boolean>>")
+        cols.append(F.coalesce("_heads", empty).alias("heads"))
+    return out.select(*df.columns, *cols)
+
+
 def score_sentiment(corpus: DataFrame, lexicon: Lexicon, keep_heads: bool = False) -> DataFrame:
     """Clean and score every corpus row.
 

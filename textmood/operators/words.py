@@ -265,26 +265,33 @@ def label_collocations(
     )
 
 
-def unknown_frequent_words(token_rows: DataFrame, lexicon_words: list[str], k: int = 20) -> DataFrame:
+def unknown_frequent_words(token_rows: DataFrame, lexicon_words: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent content words per batch that the lexicon lacks.
 
-    ``token_rows`` has ``dataset_id, tokens`` (one row per corpus text).
-    Tokens must hold a letter. ``docs`` counts rows containing the token.
+    ``token_rows`` has ``dataset_id, tokens`` (one row per corpus text);
+    ``lexicon_words`` has a ``word`` column. Tokens must hold a letter.
+    ``docs`` counts rows containing the token. Each row contributes one
+    record per occurrence and one per distinct token, so one explode, one
+    anti-join with the lexicon and one aggregation give both counts.
     """
-    known = lexicon_words or [""]
 
-    def keep(t: Column) -> Column:
-        return ~t.isin(known) & t.rlike(r"\p{L}")
+    def has_letter(t: Column) -> Column:
+        return t.rlike(r"\p{L}")
 
-    occ = F.transform(F.filter("tokens", keep), lambda t: F.struct(t.alias("token"), F.lit(1).alias("n"), F.lit(0).alias("d")))
+    occ = F.transform(
+        F.filter("tokens", has_letter), lambda t: F.struct(t.alias("token"), F.lit(1).alias("n"), F.lit(0).alias("d"))
+    )
     docs = F.transform(
-        F.array_distinct(F.filter("tokens", keep)),
+        F.array_distinct(F.filter("tokens", has_letter)),
         lambda t: F.struct(t.alias("token"), F.lit(0).alias("n"), F.lit(1).alias("d")),
     )
+    known = lexicon_words.select(F.col("word").alias("token"))
     counts = (
         token_rows.select("dataset_id", F.explode(F.concat(occ, docs)).alias("e"))
-        .groupBy("dataset_id", F.col("e.token").alias("token"))
-        .agg(F.sum("e.n").cast("bigint").alias("n"), F.sum("e.d").cast("bigint").alias("docs"))
+        .select("dataset_id", "e.token", "e.n", "e.d")
+        .join(known, "token", "left_anti")
+        .groupBy("dataset_id", "token")
+        .agg(F.sum("n").cast("bigint").alias("n"), F.sum("d").cast("bigint").alias("docs"))
     )
     ranked = top_k(counts, ["dataset_id"], [F.col("n").desc(), F.col("token").asc()], k)
     return ranked.select("dataset_id", "rank", "token", "n", "docs")

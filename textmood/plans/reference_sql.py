@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from textmood.functions.text import CLEAN_TEXT_SQL
 from textmood.operators.corpus import (
+    CLEANED_COLLISIONS_SQL,
     DATASET_INGEST_STATS_SQL,
+    PREVIEW_SQL,
     PREPARE_CORPUS_SQL,
     QUARANTINE_INVALID_POSTS_SQL,
 )
@@ -21,4 +23,6 @@ QUERIES = {
     "latest_post_versions": LATEST_POST_VERSIONS_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "clean_text": CLEAN_TEXT_SQL,
+    "preview": PREVIEW_SQL,
+    "cleaned_collisions": CLEANED_COLLISIONS_SQL,
 }

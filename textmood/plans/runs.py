@@ -158,7 +158,7 @@ def label_collocations(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_frequent_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Frequent content words missing from the lexicon, per batch."""
     a = Analysis(spark, folder)
-    return words.unknown_frequent_words(a.corpus_tokens, a.lexicon.words, k)
+    return words.unknown_frequent_words(a.corpus_tokens, a.tables.lexicon.select("word"), k)
 
 
 def document_keywords(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
