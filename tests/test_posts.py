@@ -156,3 +156,19 @@ def test_late_arrival_report(data):
     got = {r.day: tuple(r) for r in posts.late_arrival_report(p).collect()}
     day = got[dt.date(2026, 3, 1)]
     assert day[1] == 12 and day[2] == 2 and day[3] == (3000 - 19) * 60
+
+
+def test_reupload_drift(spark):
+    ds = spark.createDataFrame(
+        [(1, "a", ts(0)), (2, "b", ts(1)), (3, "a", ts(2)), (4, "a", ts(3))], "dataset_id long, name string, uploaded_at timestamp"
+    )
+    scored = spark.createDataFrame(
+        [(1, "Positive")] * 3 + [(1, "Negative")] + [(3, "Negative")] * 2 + [(2, "Neutral")],
+        "dataset_id long, label string",
+    )
+    got = {r.dataset_id: r for r in reports.reupload_sentiment_drift(reports.sentiment_shares(scored, ds), ds).collect()}
+    assert got[1].previous_dataset_id is None and got[1].positive_change is None
+    assert got[3].previous_dataset_id == 1
+    assert got[3].positive_change == pytest.approx(-0.75) and got[3].negative_change == pytest.approx(0.75)
+    assert got[4].previous_dataset_id == 3 and got[4].total == 0 and got[4].positive_change is None
+    assert got[2].previous_dataset_id is None

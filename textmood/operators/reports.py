@@ -169,3 +169,32 @@ def run_summary(scored: DataFrame, datasets: DataFrame, vocabulary_sizes: DataFr
         "negative_share",
         F.coalesce(F.col("trained_words"), F.lit(0)).cast("bigint").alias("trained_words"),
     )
+
+
+def reupload_sentiment_drift(shares: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Each batch's label shares next to the previous upload of the same name.
+
+    Uploads that reuse a name are ordered by ``uploaded_at`` (then id); the
+    change columns are this batch's share minus the previous one, null for
+    a first upload or when either batch has no corpus rows. ``shares`` is
+    the output of ``sentiment_shares``.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("name").orderBy("uploaded_at", "dataset_id")
+    pos = ratio(F.col("positive"), F.col("total"))
+    neg = ratio(F.col("negative"), F.col("total"))
+    rows = datasets.select("dataset_id", "name", "uploaded_at").join(shares, "dataset_id", "left").select(
+        "dataset_id", "name", "uploaded_at", "total", pos.alias("positive_share"), neg.alias("negative_share")
+    )
+    return rows.select(
+        "dataset_id",
+        "name",
+        "uploaded_at",
+        "total",
+        "positive_share",
+        "negative_share",
+        F.lag("dataset_id").over(w).alias("previous_dataset_id"),
+        (F.col("positive_share") - F.lag("positive_share").over(w)).alias("positive_change"),
+        (F.col("negative_share") - F.lag("negative_share").over(w)).alias("negative_change"),
+    )

@@ -443,3 +443,9 @@ def heavy_hitter_words(spark: SparkSession, folder: str, k: int = 20) -> DataFra
         a.valid_current_posts.withColumn("cleaned_text", clean_expr(F.col("body"))), a.stopwords
     ).select("tokens")
     return words.heavy_hitter_lemmas(toks, a.lemmatizer, k)
+
+
+def reupload_sentiment_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Label shares of each batch against the previous upload of the same name."""
+    a = Analysis(spark, folder)
+    return reports.reupload_sentiment_drift(reports.sentiment_shares(a.scored, a.datasets), a.datasets)
