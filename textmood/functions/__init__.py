@@ -1,0 +1 @@
+"""Column expressions for cleaning, tokenising and formatting text."""

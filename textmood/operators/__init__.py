@@ -1,0 +1 @@
+"""DataFrame operators: corpus, scoring, reports, words, features, model, metrics, posts."""

@@ -114,15 +114,20 @@ def quarantine_invalid_posts(posts: DataFrame, datasets: DataFrame) -> DataFrame
     )
 
 
-def write_checked_posts(posts: DataFrame, datasets: DataFrame, clean_path: str, quarantine_path: str):
-    """Write passing rows to ``clean_path`` and failing rows to ``quarantine_path``.
+def write_checked_posts(posts: DataFrame, datasets: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write passing rows to ``clean_path`` and failing rows, with reason, to ``quarantine_path``.
 
-    The checked rows are written once to the quarantine path, partitioned
-    by pass/fail, so the two tables come from one scan of ``posts``.
+    The checked rows are kept (memory, spilling to disk) for the two
+    writes, so ``posts`` is scanned and checked once.
     """
-    checked = check_posts(posts, datasets)
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    from pyspark import StorageLevel
+
+    checked = check_posts(posts, datasets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def preview(corpus: DataFrame, n: int = 5) -> DataFrame:

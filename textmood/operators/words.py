@@ -124,6 +124,11 @@ class Lemmatizer:
         if is_within(nouns, max_inline) and is_within(exceptions, max_inline):
             self._inline = NounDictionary.from_tables(nouns, exceptions, max_inline)
 
+    @property
+    def dictionary(self) -> NounDictionary | None:
+        """The inlined dictionary, or None when lemmas are found by join."""
+        return self._inline
+
     def add_lemma(self, df: DataFrame, token_col: str = "token") -> DataFrame:
         if self._inline is not None:
             return df.withColumn("lemma", self._inline.lemma(F.col(token_col)))
@@ -335,8 +340,8 @@ def heavy_hitter_lemmas(
     ``T / (counters + 1)``); with a joined dictionary the lemmas are
     counted exactly.
     """
-    if lemmatizer._inline is not None:
-        lemma = lemmatizer._inline.lemma
+    if lemmatizer.dictionary is not None:
+        lemma = lemmatizer.dictionary.lemma
         stream = token_rows.select(F.explode(F.transform("tokens", lambda t: lemma(t))).alias("lemma"))
         counts = misra_gries_counts(stream, "lemma", counters).withColumnRenamed("value", "lemma")
     else:

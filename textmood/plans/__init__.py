@@ -1,0 +1 @@
+"""Analyses, per-report runs and whole-flow jobs over a folder of tables."""

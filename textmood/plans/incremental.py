@@ -78,6 +78,20 @@ class _Versioned:
         self.version = version
 
 
+class PostVersionStore(_Versioned):
+    """The current version of every post, upserted by ``post_id``."""
+
+    def versions(self) -> DataFrame:
+        return self._read("versions", VERSION_SCHEMA)
+
+    def merge(self, incoming: DataFrame) -> None:
+        """Upsert a load of posts rows; the newest ``received_at`` wins."""
+        merged = posts.merge_post_versions(self.versions(), incoming.select(*POSTS_COLUMNS))
+        version = self.version + 1
+        self._write("versions", merged, version)
+        self._commit(version)
+
+
 class ScoredPostStore(_Versioned):
     """Current posts with their sentiment, upserted by ``post_id``."""
 

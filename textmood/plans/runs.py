@@ -33,9 +33,18 @@ def dataset_ingest_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts rows that cannot be analysed, with the first failing reason."""
+    """Posts rows that cannot be analysed, with the first failing reason.
+
+    Writes the passing rows to a clean table and the failing rows to a
+    quarantine table, and returns the quarantine table.
+    """
+    from textmood.session import fresh_folder
+
     t = Analysis(spark, folder)
-    return corpus.quarantine_invalid_posts(t.posts, t.datasets)
+    out = fresh_folder(spark, "checked-posts")
+    corpus.write_checked_posts(t.posts, t.datasets, f"{out}/clean", f"{out}/quarantine")
+    schema = "post_id bigint, dataset_id bigint, received_at timestamp, reason string"
+    return spark.read.schema(schema).parquet(f"{out}/quarantine")
 
 
 def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -61,8 +70,13 @@ def cleaned_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_post_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of every post."""
-    return Analysis(spark, folder).current_posts
+    """The current version of every post, upserted into a stored table."""
+    from textmood.plans.incremental import PostVersionStore
+    from textmood.session import fresh_folder
+
+    store = PostVersionStore(spark, fresh_folder(spark, "post-versions"))
+    store.merge(Analysis(spark, folder).posts)
+    return store.versions()
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +360,12 @@ def word_report_job(spark: SparkSession, folder: str) -> DataFrame:
     from textmood.plans import jobs
     from textmood.session import fresh_folder
 
-    return jobs.word_report_job(Analysis(spark, folder), fresh_folder(spark, "word-report"))
+    a = Analysis(spark, folder)
+    a.persist_core()
+    try:
+        return jobs.word_report_job(a, fresh_folder(spark, "word-report"))
+    finally:
+        a.release()
 
 
 def classifier_job(spark: SparkSession, folder: str, reuse_model: bool = False) -> DataFrame:

@@ -1,0 +1 @@
+"""Input tables, CSV uploads, result tables and stored models."""

@@ -74,3 +74,27 @@ def write_text_csv(df: DataFrame, header: str, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_csv_uploads(spark: SparkSession, root: str, batches: DataFrame, **options: str) -> DataFrame:
+    """All uploads under ``root`` in one scan: ``dataset_id, text`` (repeats kept).
+
+    Uploads live in ``root/dataset_id=<id>/`` (one or more headed CSV files
+    each); partition discovery supplies ``dataset_id``, so the number of
+    uploads does not grow the plan. The first line of every file is its
+    header and is skipped; ``batches`` (``dataset_id, header``) gives each
+    upload's header text, and records equal to it, null or empty are
+    dropped. Uploads missing from ``batches`` are left out.
+    """
+    raw = (
+        spark.read.options(**{**CSV_OPTIONS, **options})
+        .schema("text string, dataset_id bigint")
+        .csv(root)
+    )
+    headers = batches.select("dataset_id", F.col("header").alias("_header"))
+    return (
+        raw.where(F.col("text").isNotNull() & (F.col("text") != ""))
+        .join(headers, "dataset_id")
+        .where(F.col("text") != F.col("_header"))
+        .select("dataset_id", "text")
+    )

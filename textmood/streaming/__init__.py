@@ -1,0 +1 @@
+"""Structured Streaming jobs that score posts as they arrive."""
