@@ -20,6 +20,22 @@ MIN_TRAIN_ROWS = 200
 MAX_TERMS = 500_000
 
 
+ROW_KEY = ["dataset_id", "_k1", "_k2"]
+
+
+def with_row_key(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_k1, _k2``: a 128-bit key of ``text_col`` within its batch.
+
+    Exploded per-term rows are shuffled and grouped by this key instead of
+    the text itself, so a long text is not copied once per distinct term.
+    Two independent 64-bit hashes make a collision between two texts of
+    one batch negligible even for billions of rows.
+    """
+    return df.withColumn("_k1", F.xxhash64(F.col(text_col))).withColumn(
+        "_k2", F.xxhash64(F.lit("textmood"), F.col(text_col))
+    )
+
+
 def training_set(scored: DataFrame) -> DataFrame:
     """Non-neutral scored rows with a binary target from their polarity.
 
@@ -159,13 +175,16 @@ def document_keywords(cleaned_corpus: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest TF-IDF terms of every corpus text.
 
     IDF is fitted on all corpus rows of the batch; rows without terms give
-    no output.
+    no output. Per-term rows carry only the row key; the text and doc_id
+    are joined back to the ``k`` kept terms of each row.
     """
-    keys = ["dataset_id", "text"]
-    rows = add_term_counts(cleaned_corpus.select("dataset_id", "doc_id", "text", "cleaned_text"), "cleaned_text")
+    base = with_row_key(cleaned_corpus.select("dataset_id", "doc_id", "text", "cleaned_text"), "text")
+    rows = add_term_counts(base.select(*ROW_KEY, "cleaned_text"), "cleaned_text").drop("cleaned_text")
     stats = term_stats(rows, ["dataset_id"]).drop("n")
     sizes = rows.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
     vocab = stats.join(sizes, "dataset_id").select("dataset_id", "term", _idf("df", "n_rows").alias("idf"))
-    weights = tfidf_weights(rows.select("dataset_id", "text", "doc_id", "tf"), vocab, ["dataset_id", "text", "doc_id"])
-    ranked = top_k(weights, keys, [F.col("weight").desc(), F.col("term").asc()], k)
-    return ranked.select("dataset_id", "doc_id", "text", "rank", "term", "weight")
+    weights = tfidf_weights(rows, vocab, ROW_KEY)
+    ranked = top_k(weights, ROW_KEY, [F.col("weight").desc(), F.col("term").asc()], k)
+    return ranked.join(base.select(*ROW_KEY, "doc_id", "text"), ROW_KEY).select(
+        "dataset_id", "doc_id", "text", "rank", "term", "weight"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmood.functions.arrays import let
-from textmood.functions.lookup import collect_bounded, is_within
+from textmood.functions.lookup import TableTooLarge, collect_bounded
 from textmood.functions.text import clean_text, content_tokens, word_tokens
 
 # Plural endings tried when a token has no irregular form:
@@ -121,8 +121,10 @@ class Lemmatizer:
         self._nouns = nouns
         self._exceptions = exceptions
         self._inline = None
-        if is_within(nouns, max_inline) and is_within(exceptions, max_inline):
+        try:
             self._inline = NounDictionary.from_tables(nouns, exceptions, max_inline)
+        except TableTooLarge:
+            self._inline = None
 
     @property
     def dictionary(self) -> NounDictionary | None:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.functions.lookup import word_list
+from textmood.functions.text import clean_text
 from textmood.operators import classifier, corpus, features, metrics, posts, reports, sentiment, words
 from textmood.sources.tables import Tables
 
@@ -105,8 +106,18 @@ class Analysis:
         self._persisted.clear()
 
     # ---- second flow: words ---------------------------------------------
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """Corpus rows with ``cleaned_text`` (no scores)."""
+        return self.corpus.withColumn("cleaned_text", clean_text(F.col("text")))
+
     @cached_property
     def corpus_tokens(self) -> DataFrame:
+        """``dataset_id, tokens`` of every corpus row (scores are not computed)."""
+        return words.with_tokens(self.cleaned, self.stopwords).select("dataset_id", "tokens")
+
+    @cached_property
+    def labelled_tokens(self) -> DataFrame:
         """``dataset_id, label, tokens`` of every scored corpus row."""
         return words.with_tokens(self.scored, self.stopwords).select("dataset_id", "label", "tokens")
 
@@ -151,6 +162,7 @@ class Analysis:
     def split(self) -> DataFrame:
         """Rows of passing batches with ``split`` and per-row term counts ``tf``."""
         rows = features.train_test_split(self.training, self.gate, self.seed, self.test_fraction)
+        rows = features.with_row_key(rows, "source_text")
         return self._cut(features.add_term_counts(rows, "text"))
 
     @cached_property
@@ -170,10 +182,18 @@ class Analysis:
         return classifier.fit_naive_bayes(self.train_rows, self.vocabulary)
 
     def predictions(self, model: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
-        """``dataset_id, source_text, actual, predicted, p_positive`` for ``rows``."""
+        """``dataset_id, source_text, actual, predicted, p_positive`` for ``rows``.
+
+        Scoring is keyed by the compact row key; the text is joined back once.
+        """
         rows = self.test_rows if rows is None else rows
-        pred = classifier.predict(rows, self.model if model is None else model, ROW_KEYS)
-        return rows.select(*ROW_KEYS, F.col("target").alias("actual")).join(pred, ROW_KEYS)
+        keys = features.ROW_KEY
+        pred = classifier.predict(rows.select(*keys, "tf"), self.model if model is None else model, keys)
+        return (
+            rows.select(*keys, "source_text", F.col("target").alias("actual"))
+            .join(pred, keys)
+            .select(*ROW_KEYS, "actual", "predicted", "p_positive")
+        )
 
     @cached_property
     def passing(self) -> DataFrame:

@@ -155,7 +155,7 @@ def top_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 def top_words_by_label(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The most frequent lemmas of each label in each batch."""
     a = Analysis(spark, folder)
-    lem = words.lemmatize(a.corpus_tokens, a.lemmatizer, ["dataset_id", "label"])
+    lem = words.lemmatize(a.labelled_tokens, a.lemmatizer, ["dataset_id", "label"])
     return words.top_lemmas(words.lemma_counts(lem, ["dataset_id", "label"]), ["dataset_id", "label"], k)
 
 
@@ -177,8 +177,7 @@ def unknown_frequent_words(spark: SparkSession, folder: str, k: int = 20) -> Dat
 
 def document_keywords(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The highest TF-IDF terms of every corpus text."""
-    c = Analysis(spark, folder).corpus.withColumn("cleaned_text", clean_expr(F.col("text")))
-    return features.document_keywords(c, k)
+    return features.document_keywords(Analysis(spark, folder).cleaned, k)
 
 
 # ---- classifier ---------------------------------------------------------------
@@ -205,7 +204,9 @@ def tfidf_vocabulary(spark: SparkSession, folder: str, max_terms: int = features
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """L2-normalised TF-IDF weights of every train and test row."""
     a = Analysis(spark, folder)
-    return features.tfidf_weights(a.split, a.vocabulary, ROW_KEYS + ["split"]).select(
+    keys = features.ROW_KEY
+    weights = features.tfidf_weights(a.split.select(*keys, "tf"), a.vocabulary, keys)
+    return weights.join(a.split.select(*keys, "source_text", "split"), keys).select(
         "dataset_id", "source_text", "split", "term", "weight"
     )
 
