@@ -188,3 +188,32 @@ def document_keywords(cleaned_corpus: DataFrame, k: int = 3) -> DataFrame:
     return ranked.join(base.select(*ROW_KEY, "doc_id", "text"), ROW_KEY).select(
         "dataset_id", "doc_id", "text", "rank", "term", "weight"
     )
+
+
+# Reference SQL (DuckDB) for the training rows and the gate.
+def _over_scored(body: str) -> str:
+    from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
+
+    return f"WITH scored AS ({SCORE_SENTIMENT_SQL}) {body}"
+
+
+TRAINING_SET_SQL = _over_scored("""
+SELECT dataset_id, text AS source_text, cleaned_text AS text, CAST(polarity > 0 AS INTEGER) AS target
+FROM scored WHERE polarity <> 0
+""")
+
+TRAINING_GATE_SQL = _over_scored("""
+SELECT d.dataset_id, CAST(count(s.text) AS BIGINT) AS non_neutral, count(s.text) > 200 AS passes
+FROM datasets d LEFT JOIN scored s ON s.dataset_id = d.dataset_id AND s.polarity <> 0
+GROUP BY d.dataset_id
+""")
+
+TRAIN_TEST_SPLIT_SQL = _over_scored("""
+SELECT s.dataset_id, s.text AS source_text,
+  CASE WHEN ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT < 0.05 * 4294967296
+       THEN 'test' ELSE 'train' END AS split
+FROM scored s
+JOIN (SELECT dataset_id FROM scored WHERE polarity <> 0 GROUP BY dataset_id HAVING count(*) > 200) g
+  ON s.dataset_id = g.dataset_id
+WHERE s.polarity <> 0
+""")

@@ -198,3 +198,36 @@ def reupload_sentiment_drift(shares: DataFrame, datasets: DataFrame) -> DataFram
         (F.col("positive_share") - F.lag("positive_share").over(w)).alias("positive_change"),
         (F.col("negative_share") - F.lag("negative_share").over(w)).alias("negative_change"),
     )
+
+
+# Reference SQL (DuckDB) for label reports, over the scored corpus SQL.
+def _over_scored(body: str) -> str:
+    from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
+
+    return f"WITH scored AS ({SCORE_SENTIMENT_SQL}) {body}"
+
+
+SENTIMENT_COUNTS_SQL = _over_scored("""
+SELECT dataset_id, label, n, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, label) AS INTEGER) AS rank
+FROM (
+  SELECT s.dataset_id, l.label, CAST(count(x.label) AS BIGINT) AS n
+  FROM (SELECT DISTINCT dataset_id FROM scored) s
+  CROSS JOIN (VALUES ('Positive'), ('Neutral'), ('Negative')) l(label)
+  LEFT JOIN scored x ON x.dataset_id = s.dataset_id AND x.label = l.label
+  GROUP BY s.dataset_id, l.label
+)
+""")
+
+SCORE_POINTS_SQL = _over_scored("""
+SELECT dataset_id, polarity, subjectivity, CAST(count(*) AS BIGINT) AS n FROM scored GROUP BY 1, 2, 3
+""")
+
+SCORE_POINT_BINS_SQL = _over_scored("""
+SELECT dataset_id,
+  CAST(least(floor(polarity * 10), 9) AS INTEGER) AS polarity_bin,
+  CAST(least(floor(subjectivity * 10), 9) AS INTEGER) AS subjectivity_bin,
+  CAST(count(*) AS BIGINT) AS n
+FROM scored GROUP BY 1, 2, 3
+""")
+
+TEXTS_BY_LABEL_SQL = _over_scored("SELECT dataset_id, doc_id, cleaned_text FROM scored WHERE label = 'Negative'")

@@ -14,7 +14,15 @@ from textmood.operators.corpus import (
     PREPARE_CORPUS_SQL,
     QUARANTINE_INVALID_POSTS_SQL,
 )
+from textmood.operators.features import TRAIN_TEST_SPLIT_SQL, TRAINING_GATE_SQL, TRAINING_SET_SQL
 from textmood.operators.posts import LATE_ARRIVAL_REPORT_SQL, LATEST_POST_VERSIONS_SQL
+from textmood.operators.reports import (
+    SCORE_POINT_BINS_SQL,
+    SCORE_POINTS_SQL,
+    SENTIMENT_COUNTS_SQL,
+    TEXTS_BY_LABEL_SQL,
+)
+from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
 
 QUERIES = {
     "prepare_corpus": PREPARE_CORPUS_SQL,
@@ -25,4 +33,12 @@ QUERIES = {
     "clean_text": CLEAN_TEXT_SQL,
     "preview": PREVIEW_SQL,
     "cleaned_collisions": CLEANED_COLLISIONS_SQL,
+    "score_sentiment": SCORE_SENTIMENT_SQL,
+    "sentiment_counts": SENTIMENT_COUNTS_SQL,
+    "score_points": SCORE_POINTS_SQL,
+    "score_point_bins": SCORE_POINT_BINS_SQL,
+    "texts_by_label": TEXTS_BY_LABEL_SQL,
+    "training_set": TRAINING_SET_SQL,
+    "training_gate": TRAINING_GATE_SQL,
+    "train_test_split": TRAIN_TEST_SPLIT_SQL,
 }
