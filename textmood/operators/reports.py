@@ -231,3 +231,42 @@ FROM scored GROUP BY 1, 2, 3
 """)
 
 TEXTS_BY_LABEL_SQL = _over_scored("SELECT dataset_id, doc_id, cleaned_text FROM scored WHERE label = 'Negative'")
+
+
+def _percent_sql(part: str, total: str, decimals: int) -> str:
+    scale, unit = 10 ** (decimals + 2), 10**decimals
+    q = f"(({part}) * {scale} // ({total}))"
+    r = f"(({part}) * {scale} - {q} * ({total}))"
+    rounded = f"({q} + CASE WHEN 2 * {r} > ({total}) OR (2 * {r} = ({total}) AND {q} % 2 = 1) THEN 1 ELSE 0 END)"
+    return (
+        f"CASE WHEN ({total}) > 0 THEN CAST({rounded} // {unit} AS VARCHAR) || '.' || "
+        f"lpad(CAST({rounded} % {unit} AS VARCHAR), {decimals}, '0') || '%' END"
+    )
+
+
+SENTIMENT_SHARES_SQL = _over_scored(f"""
+SELECT dataset_id, total, positive, negative,
+  CASE WHEN total > 0 THEN 100.0 * positive / total END AS positive_pct,
+  CASE WHEN total > 0 THEN 100.0 * negative / total END AS negative_pct,
+  {_percent_sql('positive', 'total', 1)} AS positive_share,
+  {_percent_sql('negative', 'total', 1)} AS negative_share
+FROM (
+  SELECT d.dataset_id, CAST(count(s.text) AS BIGINT) AS total,
+    CAST(count(*) FILTER (WHERE s.label = 'Positive') AS BIGINT) AS positive,
+    CAST(count(*) FILTER (WHERE s.label = 'Negative') AS BIGINT) AS negative
+  FROM datasets d LEFT JOIN scored s ON s.dataset_id = d.dataset_id
+  GROUP BY d.dataset_id
+)
+""")
+
+SENTIMENT_DISTRIBUTION_SQL = _over_scored(f"""
+SELECT dataset_id, label, n, n / total AS share, {_percent_sql('n', 'total', 1)} AS share_text
+FROM (
+  SELECT s.dataset_id, l.label, CAST(count(x.label) AS BIGINT) AS n,
+    CAST(sum(count(x.label)) OVER (PARTITION BY s.dataset_id) AS BIGINT) AS total
+  FROM (SELECT DISTINCT dataset_id FROM scored) s
+  CROSS JOIN (VALUES ('Positive'), ('Neutral'), ('Negative')) l(label)
+  LEFT JOIN scored x ON x.dataset_id = s.dataset_id AND x.label = l.label
+  GROUP BY s.dataset_id, l.label
+)
+""")

@@ -407,3 +407,17 @@ FROM cleaned c LEFT JOIN per_text t ON c.dataset_id = t.dataset_id AND c.text =
 
 # Reference SQL (DuckDB) for the scored corpus and reports built on it.
 SCORE_SENTIMENT_SQL = scored_corpus_sql()
+
+LEXICON_VALIDATION_SQL = f"""
+SELECT word, problem FROM (
+  SELECT word, unnest([
+    CASE WHEN word IS NULL OR word = '' OR word <> regexp_replace(lower(word), '^[{WS}]+|[{WS}]+$', '', 'g') THEN 'bad_word' END,
+    CASE WHEN word IS NOT NULL AND count(*) OVER (PARTITION BY regexp_replace(lower(word), '^[{WS}]+|[{WS}]+$', '', 'g')) > 1 THEN 'duplicate' END,
+    CASE WHEN kind IS NULL OR kind NOT IN ('word', 'modifier', 'negator') THEN 'bad_kind' END,
+    CASE WHEN polarity IS NULL OR polarity < -1 OR polarity > 1 THEN 'bad_polarity' END,
+    CASE WHEN subjectivity IS NULL OR subjectivity < 0 OR subjectivity > 1 THEN 'bad_subjectivity' END,
+    CASE WHEN intensity IS NULL OR intensity <= 0 THEN 'bad_intensity' END
+  ]) AS problem
+  FROM lexicon
+) WHERE problem IS NOT NULL
+"""

@@ -164,6 +164,20 @@ class CountStore(_Versioned):
         return classifier.model_from_counts(self.classes(), terms, vocabulary)
 
 
+def utc_micros(text: str) -> int:
+    """Microseconds since the epoch of a UTC date-time like ``2026-04-01 00:00:00``.
+
+    Parsed here rather than by Spark, whose parsing follows the session
+    time zone.
+    """
+    import datetime as dt
+
+    moment = dt.datetime.fromisoformat(text)
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return int(moment.timestamp()) * 1_000_000 + moment.microsecond
+
+
 def first_received(posts_rows: DataFrame) -> DataFrame:
     """Per (batch, body): the earliest arrival of that text."""
     return posts_rows.groupBy("dataset_id", F.col("body").alias("source_text")).agg(
@@ -178,7 +192,7 @@ def update_from_cutoff(analysis: Analysis, folder: str, cutoff: str) -> DataFram
     carrying its batch and text. Returns the merged model.
     """
     rows = analysis.train_rows.join(first_received(analysis.posts), ["dataset_id", "source_text"])
-    before = F.col("first_received") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("first_received") < F.timestamp_micros(F.lit(utc_micros(cutoff)))
     state = CountStore(analysis.spark, folder)
     state.merge(rows.where(before), f"before {cutoff}")
     state.merge(rows.where(~before), f"from {cutoff}")

@@ -20,9 +20,11 @@ from textmood.operators.reports import (
     SCORE_POINT_BINS_SQL,
     SCORE_POINTS_SQL,
     SENTIMENT_COUNTS_SQL,
+    SENTIMENT_DISTRIBUTION_SQL,
+    SENTIMENT_SHARES_SQL,
     TEXTS_BY_LABEL_SQL,
 )
-from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
+from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT_SQL
 
 QUERIES = {
     "prepare_corpus": PREPARE_CORPUS_SQL,
@@ -41,4 +43,7 @@ QUERIES = {
     "training_set": TRAINING_SET_SQL,
     "training_gate": TRAINING_GATE_SQL,
     "train_test_split": TRAIN_TEST_SPLIT_SQL,
+    "sentiment_shares": SENTIMENT_SHARES_SQL,
+    "sentiment_distribution": SENTIMENT_DISTRIBUTION_SQL,
+    "lexicon_validation": LEXICON_VALIDATION_SQL,
 }
