@@ -122,3 +122,19 @@ def test_log_odds_order(fitted):
     got = classifier.discriminative_terms(model, 2).orderBy("class", "rank").collect()
     assert [(r["class"], r.term) for r in got] == [(0, "bad"), (0, "day"), (1, "good"), (1, "film")]
     assert got[0].log_odds == pytest.approx(math.log((2 / 3) / (1 / 5)))
+
+
+def test_cap_terms_matches_sorting(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(d, f"t{i:04d}", rng.choice([1, 1, 1, 2, 2, 3, 5, 8])) for d in (1, 2) for i in range(300)]
+    rows += [(3, "only", 4)]
+    stats = spark.createDataFrame(rows, "dataset_id long, term string, n long").withColumn("df", F.lit(1))
+    for cap in (1, 50, 137, 299, 300, 1000):
+        got = {(r.dataset_id, r.term) for r in features.cap_terms(stats, cap).collect()}
+        want = set()
+        for d in (1, 2, 3):
+            mine = sorted((r for r in rows if r[0] == d), key=lambda r: (-r[2], r[1]))[:cap]
+            want |= {(r[0], r[1]) for r in mine}
+        assert got == want, cap

@@ -132,6 +132,35 @@ def _idf(df_col: str, n_col: str):
     return F.log((F.lit(1.0) + F.col(n_col)) / (F.lit(1.0) + F.col(df_col))) + F.lit(1.0)
 
 
+def cap_terms(stats: DataFrame, max_terms: int) -> DataFrame:
+    """Keep the ``max_terms`` terms of each batch with the highest ``n``, ties by term.
+
+    Exact, without ranking a whole vocabulary in one task: a histogram of
+    ``n`` per batch (one row per distinct count) gives the cutoff count
+    ``n*`` of the last kept term. Terms above it are kept as they are; only
+    the terms tied at ``n*`` are ranked by term to fill the remaining
+    places. Batches with at most ``max_terms`` terms keep all of them.
+    """
+    hist = stats.groupBy("dataset_id", "n").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("dataset_id").orderBy(F.col("n").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    hist = hist.withColumn("upto", F.sum("c").over(running))
+    first_full = Window.partitionBy("dataset_id").orderBy(F.col("upto").asc())
+    cut = (
+        hist.where(F.col("upto") >= max_terms)
+        .withColumn("_r", F.row_number().over(first_full))
+        .where(F.col("_r") == 1)
+        .select("dataset_id", F.col("n").alias("n_cut"), (F.lit(max_terms) - (F.col("upto") - F.col("c"))).alias("room"))
+    )
+    tagged = stats.join(cut, "dataset_id", "left")
+    clear = tagged.where(F.col("n_cut").isNull() | (F.col("n") > F.col("n_cut")))
+    ties = tagged.where(F.col("n") == F.col("n_cut"))
+    by_term = Window.partitionBy("dataset_id").orderBy("term")
+    kept_ties = ties.withColumn("_r", F.row_number().over(by_term)).where(F.col("_r") <= F.col("room")).drop("_r")
+    return clear.unionByName(kept_ties).drop("n_cut", "room")
+
+
 def fit_vocabulary(train_rows: DataFrame, max_terms: int | None = MAX_TERMS) -> DataFrame:
     """Vocabulary with IDF per batch from ``train_rows`` (which carry ``tf``).
 
@@ -141,7 +170,7 @@ def fit_vocabulary(train_rows: DataFrame, max_terms: int | None = MAX_TERMS) ->
     """
     stats = term_stats(train_rows, ["dataset_id"])
     if max_terms is not None:
-        stats = top_k(stats, ["dataset_id"], [F.col("n").desc(), F.col("term").asc()], max_terms).drop("rank")
+        stats = cap_terms(stats, max_terms)
     sizes = train_rows.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
     return stats.join(sizes, "dataset_id").select(
         "dataset_id", "term", "n", "df", _idf("df", "n_rows").alias("idf")
