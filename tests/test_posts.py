@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from textmood.operators import corpus, posts, reports
 from textmood.operators.sentiment import Lexicon
 from textmood.plans.incremental import CountStore, ScoredPostStore
-from textmood.sources.tables import POSTS_COLUMNS
 
 SCHEMA = (
     "post_id bigint, dataset_id bigint, body string, author string, topic string, lang string, "
