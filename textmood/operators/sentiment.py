@@ -142,29 +142,38 @@ class Lexicon:
 
 
 def _head(hits: Column):
-    """Lambda turning the hit at index ``i`` into a head record (or non-head)."""
-
-    def fn(h: Column, i: Column) -> Column:
-        prev = F.get(hits, i - 1)
-        prev2 = F.get(hits, i - 2)
-        nxt = F.get(hits, i + 1)
-        is_head = (h["kind"] == "word") | (
-            (h["kind"] == "modifier")
-            & ~F.coalesce(nxt["kind"].isin("word", "modifier"), F.lit(False))
+    """Lambda turning the ``j``-th hit of a text into a head record (or non-head).
+
+    ``hits`` holds only the lexicon hits of the text, each with its token
+    position ``pos`` and lexicon entry ``e``; two hits are adjacent when
+    their positions differ by one.
+    """
+
+    def fn(h: Column, j: Column) -> Column:
+        prev = F.get(hits, j - 1)
+        prev2 = F.get(hits, j - 2)
+        nxt = F.get(hits, j + 1)
+        pos, e = h["pos"], h["e"]
+        prev_adj = F.coalesce(prev["pos"] == pos - 1, F.lit(False))
+        prev_kind = F.when(prev_adj, prev["e"]["kind"])
+        prev2_kind = F.when(prev_adj & F.coalesce(prev2["pos"] == pos - 2, F.lit(False)), prev2["e"]["kind"])
+        next_kind = F.when(F.coalesce(nxt["pos"] == pos + 1, F.lit(False)), nxt["e"]["kind"])
+        is_head = (e["kind"] == "word") | (
+            (e["kind"] == "modifier") & ~F.coalesce(next_kind.isin("word", "modifier"), F.lit(False))
         )
-        mod_before = F.coalesce(prev["kind"] == "modifier", F.lit(False))
-        neg_direct = F.coalesce(prev["kind"] == "negator", F.lit(False))
-        neg_via_mod = mod_before & F.coalesce(prev2["kind"] == "negator", F.lit(False))
-        k0 = F.when(mod_before, prev["intensity"]).otherwise(F.lit(1.0))
+        mod_before = F.coalesce(prev_kind == "modifier", F.lit(False))
+        neg_direct = F.coalesce(prev_kind == "negator", F.lit(False))
+        neg_via_mod = mod_before & F.coalesce(prev2_kind == "negator", F.lit(False))
+        k0 = F.when(mod_before, prev["e"]["intensity"]).otherwise(F.lit(1.0))
         k = F.when(neg_via_mod, F.lit(1.0) / k0).otherwise(k0)
         negated = neg_direct | neg_via_mod
-        pol = F.least(F.greatest(h["polarity"] * k, F.lit(-1.0)), F.lit(1.0))
+        pol = F.least(F.greatest(e["polarity"] * k, F.lit(-1.0)), F.lit(1.0))
         pol = F.when(negated, pol * F.lit(-0.5)).otherwise(pol)
-        subj = F.least(F.lit(1.0), h["subjectivity"] * k)
+        subj = F.least(F.lit(1.0), e["subjectivity"] * k)
         return F.struct(
             F.coalesce(is_head, F.lit(False)).alias("is_head"),
-            i.alias("pos"),
-            h["kind"].alias("kind"),
+            pos.alias("pos"),
+            e["kind"].alias("kind"),
             negated.alias("negated"),
             F.floor(pol * F.lit(1e6) + F.lit(0.5)).alias("pol_m"),
             F.floor(subj * F.lit(1e6) + F.lit(0.5)).alias("subj_m"),
@@ -211,7 +220,11 @@ def sentiment_of(cleaned: Column, lexicon: Lexicon) -> Column:
 
             return let(heads, summarise)
 
-        return let(F.transform(toks, lambda t: lexicon.lookup(t)), with_hits)
+        hits = F.filter(
+            F.transform(toks, lambda t, i: F.struct(i.alias("pos"), lexicon.lookup(t).alias("e"))),
+            lambda x: x["e"].isNotNull(),
+        )
+        return let(hits, with_hits)
 
     return let(split_ws(F.lower(cleaned)), with_tokens)
 
