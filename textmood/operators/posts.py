@@ -251,3 +251,68 @@ SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day,
 FROM posts
 GROUP BY 1
 """
+
+
+def _scored_posts_sql() -> str:
+    from textmood.functions.text import clean_text_sql
+    from textmood.operators.sentiment import scores_sql
+
+    current = f"""
+  SELECT c.*, {clean_text_sql('c.body')} AS cleaned_text
+  FROM ({LATEST_POST_VERSIONS_SQL}) c LEFT JOIN datasets d ON c.dataset_id = d.dataset_id
+  WHERE c.body IS NOT NULL AND c.body <> '' AND (d.header IS NULL OR c.body <> d.header)"""
+    return scores_sql(current, ["post_id"])
+
+
+def _over_scored_posts(body: str) -> str:
+    return f"WITH scored AS ({_scored_posts_sql()}) {body}"
+
+
+TOPIC_SENTIMENT_SQL = _over_scored_posts("""
+SELECT topic, CAST(count(*) AS BIGINT) AS n_posts,
+  CAST(count(*) FILTER (WHERE label = 'Positive') AS BIGINT) AS n_positive,
+  CAST(count(*) FILTER (WHERE label = 'Neutral') AS BIGINT) AS n_neutral,
+  CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS n_negative,
+  avg(polarity) AS avg_polarity, avg(subjectivity) AS avg_subjectivity
+FROM scored GROUP BY topic
+""")
+
+DAILY_SENTIMENT_TREND_SQL = _over_scored_posts("""
+SELECT CAST(timezone('UTC', posted_at) AS DATE) AS day, label, CAST(count(*) AS BIGINT) AS n,
+  avg(polarity) AS avg_polarity, avg(subjectivity) AS avg_subjectivity
+FROM scored GROUP BY 1, 2
+""")
+
+AUTHOR_SENTIMENT_PROFILE_SQL = _over_scored_posts("""
+SELECT author, CAST(count(*) AS BIGINT) AS posts,
+  CAST(count(*) FILTER (WHERE label = 'Positive') AS BIGINT) AS n_positive,
+  CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS n_negative,
+  avg(polarity) AS avg_polarity, min(posted_at) AS first_posted, max(posted_at) AS last_posted
+FROM scored WHERE author IS NOT NULL GROUP BY author
+""")
+
+LANGUAGE_SENTIMENT_SQL = _over_scored_posts("""
+SELECT lang, CAST(count(*) AS BIGINT) AS posts,
+  CAST(count(*) FILTER (WHERE label = 'Positive') AS BIGINT) AS n_positive,
+  CAST(count(*) FILTER (WHERE label = 'Neutral') AS BIGINT) AS n_neutral,
+  CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS n_negative,
+  count(*) FILTER (WHERE n_heads = 0) / count(*) AS no_head_share
+FROM scored GROUP BY lang
+""")
+
+NEGATIVE_SPIKE_ALERTS_SQL = _over_scored_posts("""
+SELECT topic, day, posts, negatives, negatives / posts AS day_share, tn / tp AS overall_share
+FROM (
+  SELECT *, sum(posts) OVER (PARTITION BY topic) AS tp, sum(negatives) OVER (PARTITION BY topic) AS tn
+  FROM (
+    SELECT topic, CAST(timezone('UTC', posted_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS posts,
+      CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS negatives
+    FROM scored GROUP BY 1, 2
+  )
+)
+WHERE posts >= 20 AND tn > 0 AND negatives * tp >= 2 * tn * posts
+""")
+
+SCORED_POSTS_UPSERT_SQL = _over_scored_posts("""
+SELECT post_id, dataset_id, topic, posted_at, received_at, polarity, subjectivity, label FROM scored
+""")

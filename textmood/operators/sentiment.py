@@ -356,27 +356,22 @@ SCORED_COLUMNS = [
 ]
 
 
-def scored_corpus_sql() -> str:
-    """DuckDB SQL of the scored corpus (reference SQL for tests).
-
-    Written relationally: tokens are unnested with their positions, joined
-    to the lexicon, and neighbours come from ``lag``/``lead`` over a text's
-    hits, which checks the array-based scorer with a different method.
+def scores_sql(rows_sql: str, keys: list[str]) -> str:
+    """DuckDB SQL adding scores to ``rows_sql`` (reference SQL for tests).
+
+    ``rows_sql`` yields the ``keys`` columns (unique together), any other
+    columns and ``cleaned_text``. Written relationally: tokens are unnested
+    with their positions, joined to the lexicon, and neighbours come from
+    ``lag``/``lead`` over a row's hits, which checks the array-based scorer
+    with a different method.
     """
-    from textmood.functions.text import clean_text_sql
-
-    ws = WS
+    k = ", ".join(keys)
+    on = " AND ".join(f"r.{c} IS NOT DISTINCT FROM t.{c}" for c in keys)
     return f"""
-WITH corpus AS (
-  SELECT p.dataset_id, min(p.post_id) AS doc_id, p.body AS text
-  FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
-  WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
-  GROUP BY p.dataset_id, p.body
-),
-cleaned AS (SELECT dataset_id, doc_id, text, {clean_text_sql('text')} AS cleaned_text FROM corpus),
+WITH rows_ AS ({rows_sql}),
 toks AS (
-  SELECT dataset_id, text, unnest(t) AS word, generate_subscripts(t, 1) AS pos
-  FROM (SELECT dataset_id, text, regexp_extract_all(lower(cleaned_text), '[^{ws}]+') AS t FROM cleaned)
+  SELECT {k}, unnest(t) AS word, generate_subscripts(t, 1) AS pos
+  FROM (SELECT {k}, regexp_extract_all(lower(cleaned_text), '[^{WS}]+') AS t FROM rows_)
 ),
 hits AS (SELECT t.*, l.kind, l.polarity, l.subjectivity, l.intensity FROM toks t JOIN lexicon l ON t.word = l.word),
 ctx AS (
@@ -386,7 +381,7 @@ ctx AS (
     CASE WHEN lead(pos) OVER w = pos + 1 THEN lead(kind) OVER w END AS nk,
     lag(intensity) OVER w AS pint
   FROM hits
-  WINDOW w AS (PARTITION BY dataset_id, text ORDER BY pos)
+  WINDOW w AS (PARTITION BY {k} ORDER BY pos)
 ),
 flags AS (
   SELECT *,
@@ -396,28 +391,44 @@ flags AS (
   WHERE kind = 'word' OR (kind = 'modifier' AND NOT coalesce(nk IN ('word', 'modifier'), false))
 ),
 heads AS (
-  SELECT dataset_id, text,
+  SELECT {k},
     CASE WHEN negvia THEN 1.0 / (CASE WHEN modb THEN pint ELSE 1.0 END) ELSE (CASE WHEN modb THEN pint ELSE 1.0 END) END AS k,
     coalesce(pk = 'negator', false) OR negvia AS negated,
     polarity, subjectivity
   FROM flags
 ),
-per_text AS (
-  SELECT dataset_id, text,
+per_row AS (
+  SELECT {k},
     CAST(sum(floor(CASE WHEN negated THEN least(greatest(polarity * k, -1.0), 1.0) * -0.5
                         ELSE least(greatest(polarity * k, -1.0), 1.0) END * 1e6 + 0.5)) AS BIGINT) AS pm,
     CAST(sum(floor(least(1.0, subjectivity * k) * 1e6 + 0.5)) AS BIGINT) AS sm,
     count(*) AS n
-  FROM heads GROUP BY dataset_id, text
+  FROM heads GROUP BY {k}
 )
-SELECT c.dataset_id, c.doc_id, c.text, c.cleaned_text,
+SELECT r.*,
   CASE WHEN coalesce(n, 0) > 0 THEN pm / n / 1e6 ELSE 0.0 END AS polarity,
   CASE WHEN coalesce(n, 0) > 0 THEN sm / n / 1e6 ELSE 0.0 END AS subjectivity,
-  CASE WHEN coalesce(pm, 0) < 0 THEN 'Negative' WHEN coalesce(pm, 0) = 0 THEN 'Neutral' ELSE 'Positive' END AS label
-FROM cleaned c LEFT JOIN per_text t ON c.dataset_id = t.dataset_id AND c.text = t.text
+  CASE WHEN coalesce(pm, 0) < 0 THEN 'Negative' WHEN coalesce(pm, 0) = 0 THEN 'Neutral' ELSE 'Positive' END AS label,
+  CAST(coalesce(n, 0) AS INTEGER) AS n_heads
+FROM rows_ r LEFT JOIN per_row t ON {on}
 """
 
 
+def scored_corpus_sql() -> str:
+    """DuckDB SQL of the scored corpus (reference SQL for tests)."""
+    from textmood.functions.text import clean_text_sql
+
+    corpus = f"""
+  SELECT dataset_id, doc_id, text, {clean_text_sql('text')} AS cleaned_text FROM (
+    SELECT p.dataset_id, min(p.post_id) AS doc_id, p.body AS text
+    FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+    WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+    GROUP BY p.dataset_id, p.body
+  )"""
+    scored = scores_sql(corpus, ["dataset_id", "text"])
+    return f"SELECT dataset_id, doc_id, text, cleaned_text, polarity, subjectivity, label FROM ({scored})"
+
+
 # Reference SQL (DuckDB) for the scored corpus and reports built on it.
 SCORE_SENTIMENT_SQL = scored_corpus_sql()
 

@@ -15,7 +15,16 @@ from textmood.operators.corpus import (
     QUARANTINE_INVALID_POSTS_SQL,
 )
 from textmood.operators.features import TRAIN_TEST_SPLIT_SQL, TRAINING_GATE_SQL, TRAINING_SET_SQL
-from textmood.operators.posts import LATE_ARRIVAL_REPORT_SQL, LATEST_POST_VERSIONS_SQL
+from textmood.operators.posts import (
+    AUTHOR_SENTIMENT_PROFILE_SQL,
+    DAILY_SENTIMENT_TREND_SQL,
+    LANGUAGE_SENTIMENT_SQL,
+    LATE_ARRIVAL_REPORT_SQL,
+    LATEST_POST_VERSIONS_SQL,
+    NEGATIVE_SPIKE_ALERTS_SQL,
+    SCORED_POSTS_UPSERT_SQL,
+    TOPIC_SENTIMENT_SQL,
+)
 from textmood.operators.reports import (
     SCORE_POINT_BINS_SQL,
     SCORE_POINTS_SQL,
@@ -46,4 +55,10 @@ QUERIES = {
     "sentiment_shares": SENTIMENT_SHARES_SQL,
     "sentiment_distribution": SENTIMENT_DISTRIBUTION_SQL,
     "lexicon_validation": LEXICON_VALIDATION_SQL,
+    "topic_sentiment": TOPIC_SENTIMENT_SQL,
+    "daily_sentiment_trend": DAILY_SENTIMENT_TREND_SQL,
+    "author_sentiment_profile": AUTHOR_SENTIMENT_PROFILE_SQL,
+    "language_sentiment": LANGUAGE_SENTIMENT_SQL,
+    "negative_spike_alerts": NEGATIVE_SPIKE_ALERTS_SQL,
+    "scored_posts_upsert": SCORED_POSTS_UPSERT_SQL,
 }
