@@ -246,3 +246,53 @@ JOIN (SELECT dataset_id FROM scored WHERE polarity <> 0 GROUP BY dataset_id HAVI
   ON s.dataset_id = g.dataset_id
 WHERE s.polarity <> 0
 """)
+
+
+def _train_rows_sql() -> str:
+    from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
+
+    return f"""
+  SELECT s.dataset_id, s.text AS source_text, s.cleaned_text AS text, CAST(s.polarity > 0 AS INTEGER) AS target
+  FROM ({SCORE_SENTIMENT_SQL}) s
+  JOIN (SELECT dataset_id FROM ({SCORE_SENTIMENT_SQL}) WHERE polarity <> 0 GROUP BY dataset_id HAVING count(*) > 200) g
+    ON s.dataset_id = g.dataset_id
+  WHERE s.polarity <> 0
+    AND ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT >= 0.05 * 4294967296"""
+
+
+def _vocabulary_sql() -> str:
+    return f"""
+  WITH tr AS ({_train_rows_sql()}),
+  occ AS (
+    SELECT dataset_id, source_text, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM tr
+  ),
+  stats AS (
+    SELECT dataset_id, term, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT source_text) AS BIGINT) AS df
+    FROM occ GROUP BY 1, 2
+  ),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, term) AS r FROM stats),
+  sizes AS (SELECT dataset_id, count(*) AS nrows FROM tr GROUP BY 1)
+  SELECT r.dataset_id, r.term, r.n, r.df, ln((1.0 + s.nrows) / (1.0 + r.df)) + 1.0 AS idf
+  FROM ranked r JOIN sizes s ON r.dataset_id = s.dataset_id WHERE r.r <= 500000"""
+
+
+# Reference SQL (DuckDB) for the vocabulary and the naive Bayes model.
+TFIDF_VOCABULARY_SQL = _vocabulary_sql()
+
+NB_MODEL_SQL = f"""
+WITH tr AS ({_train_rows_sql()}),
+vocab AS ({_vocabulary_sql()}),
+classes AS (
+  SELECT dataset_id, target AS class, count(*) AS n_class, count(*) / sum(count(*)) OVER (PARTITION BY dataset_id) AS prior
+  FROM tr GROUP BY 1, 2
+),
+present AS (
+  SELECT DISTINCT dataset_id, source_text, target, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+  FROM tr
+),
+dfc AS (SELECT dataset_id, target AS class, term, count(*) AS df FROM present GROUP BY 1, 2, 3)
+SELECT v.dataset_id, CAST(c.class AS INTEGER) AS class, v.term, CAST(coalesce(d.df, 0) AS BIGINT) AS df,
+  CAST(c.n_class AS BIGINT) AS n_class, (coalesce(d.df, 0) + 1.0) / (c.n_class + 2.0) AS theta, c.prior
+FROM vocab v JOIN classes c ON v.dataset_id = c.dataset_id
+LEFT JOIN dfc d ON d.dataset_id = v.dataset_id AND d.class = c.class AND d.term = v.term
+"""

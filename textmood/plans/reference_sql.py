@@ -14,7 +14,13 @@ from textmood.operators.corpus import (
     PREPARE_CORPUS_SQL,
     QUARANTINE_INVALID_POSTS_SQL,
 )
-from textmood.operators.features import TRAIN_TEST_SPLIT_SQL, TRAINING_GATE_SQL, TRAINING_SET_SQL
+from textmood.operators.features import (
+    NB_MODEL_SQL,
+    TFIDF_VOCABULARY_SQL,
+    TRAIN_TEST_SPLIT_SQL,
+    TRAINING_GATE_SQL,
+    TRAINING_SET_SQL,
+)
 from textmood.operators.posts import (
     AUTHOR_SENTIMENT_PROFILE_SQL,
     DAILY_SENTIMENT_TREND_SQL,
@@ -61,4 +67,6 @@ QUERIES = {
     "language_sentiment": LANGUAGE_SENTIMENT_SQL,
     "negative_spike_alerts": NEGATIVE_SPIKE_ALERTS_SQL,
     "scored_posts_upsert": SCORED_POSTS_UPSERT_SQL,
+    "tfidf_vocabulary": TFIDF_VOCABULARY_SQL,
+    "nb_model": NB_MODEL_SQL,
 }
