@@ -248,7 +248,7 @@ WHERE s.polarity <> 0
 """)
 
 
-def _train_rows_sql() -> str:
+def _train_rows_sql(side: str = ">=") -> str:
     from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
 
     return f"""
@@ -257,7 +257,7 @@ def _train_rows_sql() -> str:
   JOIN (SELECT dataset_id FROM ({SCORE_SENTIMENT_SQL}) WHERE polarity <> 0 GROUP BY dataset_id HAVING count(*) > 200) g
     ON s.dataset_id = g.dataset_id
   WHERE s.polarity <> 0
-    AND ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT >= 0.05 * 4294967296"""
+    AND ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT {side} 0.05 * 4294967296"""
 
 
 def _vocabulary_sql() -> str:
@@ -296,3 +296,63 @@ SELECT v.dataset_id, CAST(c.class AS INTEGER) AS class, v.term, CAST(coalesce(d.
 FROM vocab v JOIN classes c ON v.dataset_id = c.dataset_id
 LEFT JOIN dfc d ON d.dataset_id = v.dataset_id AND d.class = c.class AND d.term = v.term
 """
+
+NB_PREDICT_SQL = f"""
+WITH te AS ({_train_rows_sql("<")}),
+model AS ({NB_MODEL_SQL}),
+const AS (SELECT dataset_id, class, ln(any_value(prior)) + sum(ln(1.0 - theta)) AS c FROM model GROUP BY 1, 2),
+present AS (
+  SELECT DISTINCT dataset_id, source_text, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term
+  FROM te
+),
+sums AS (
+  SELECT p.dataset_id, p.source_text, m.class, sum(ln(m.theta) - ln(1.0 - m.theta)) AS s
+  FROM present p JOIN model m ON p.dataset_id = m.dataset_id AND p.term = m.term
+  GROUP BY 1, 2, 3
+),
+scores AS (
+  SELECT te.dataset_id, te.source_text, te.target, c.class, c.c + coalesce(s.s, 0.0) AS score
+  FROM te JOIN const c ON te.dataset_id = c.dataset_id
+  LEFT JOIN sums s ON s.dataset_id = te.dataset_id AND s.source_text = te.source_text AND s.class = c.class
+)
+SELECT dataset_id, source_text, CAST(target AS INTEGER) AS actual, CAST(class AS INTEGER) AS predicted
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id, source_text ORDER BY score DESC, class) AS r FROM scores)
+WHERE r = 1
+"""
+
+# Reference SQL (DuckDB) for the evaluation built on the predictions above.
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({NB_PREDICT_SQL}),
+g AS (SELECT dataset_id FROM ({TRAINING_GATE_SQL}) WHERE passes),
+cells AS (SELECT * FROM (VALUES ('TN', 0, 0), ('FP', 0, 1), ('FN', 1, 0), ('TP', 1, 1)) v(cell, actual, predicted)),
+counts AS (
+  SELECT g.dataset_id, c.cell, CAST(c.actual AS INTEGER) AS actual, CAST(c.predicted AS INTEGER) AS predicted,
+    CAST(count(p.source_text) AS BIGINT) AS n
+  FROM g CROSS JOIN cells c
+  LEFT JOIN p ON p.dataset_id = g.dataset_id AND p.actual = c.actual AND p.predicted = c.predicted
+  GROUP BY 1, 2, 3, 4
+)
+SELECT dataset_id, cell, actual, predicted, n,
+  CASE WHEN total > 0 THEN n / total END AS share,
+  CASE WHEN total > 0 THEN
+    CAST(((n * 10000 // total) + CASE WHEN 2 * (n * 10000 - (n * 10000 // total) * total) > total
+      OR (2 * (n * 10000 - (n * 10000 // total) * total) = total AND (n * 10000 // total) % 2 = 1) THEN 1 ELSE 0 END) // 100 AS VARCHAR)
+    || '.' || lpad(CAST(((n * 10000 // total) + CASE WHEN 2 * (n * 10000 - (n * 10000 // total) * total) > total
+      OR (2 * (n * 10000 - (n * 10000 // total) * total) = total AND (n * 10000 // total) % 2 = 1) THEN 1 ELSE 0 END) % 100 AS VARCHAR), 2, '0') || '%'
+  END AS share_text
+FROM (SELECT *, sum(n) OVER (PARTITION BY dataset_id) AS total FROM counts)
+"""
+
+ROC_AUC_SQL = f"""
+WITH c AS (SELECT dataset_id, cell, n FROM ({CONFUSION_MATRIX_SQL})),
+w AS (
+  SELECT dataset_id,
+    sum(n) FILTER (WHERE cell = 'TP') AS tp, sum(n) FILTER (WHERE cell = 'FN') AS fn,
+    sum(n) FILTER (WHERE cell = 'FP') AS fp, sum(n) FILTER (WHERE cell = 'TN') AS tn
+  FROM c GROUP BY dataset_id
+)
+SELECT dataset_id,
+  CASE WHEN tp + fn > 0 AND fp + tn > 0 THEN (1.0 + tp / (tp + fn) - fp / (fp + tn)) / 2.0 END AS auc
+FROM w
+"""

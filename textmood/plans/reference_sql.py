@@ -15,7 +15,10 @@ from textmood.operators.corpus import (
     QUARANTINE_INVALID_POSTS_SQL,
 )
 from textmood.operators.features import (
+    CONFUSION_MATRIX_SQL,
     NB_MODEL_SQL,
+    NB_PREDICT_SQL,
+    ROC_AUC_SQL,
     TFIDF_VOCABULARY_SQL,
     TRAIN_TEST_SPLIT_SQL,
     TRAINING_GATE_SQL,
@@ -69,4 +72,7 @@ QUERIES = {
     "scored_posts_upsert": SCORED_POSTS_UPSERT_SQL,
     "tfidf_vocabulary": TFIDF_VOCABULARY_SQL,
     "nb_model": NB_MODEL_SQL,
+    "nb_predict": NB_PREDICT_SQL,
+    "confusion_matrix": CONFUSION_MATRIX_SQL,
+    "roc_auc": ROC_AUC_SQL,
 }
