@@ -11,7 +11,7 @@ import pytest
 
 from textmood.plans import reference_sql, runs
 
-TABLES = ["posts", "datasets", "lexicon", "stopwords", "nouns", "noun_exceptions"]
+TABLES = ["posts", "datasets", "lexicon", "stopwords", "nouns", "noun_exceptions", "documents", "conversations"]
 
 
 def _norm(v):

@@ -356,3 +356,25 @@ SELECT dataset_id,
   CASE WHEN tp + fn > 0 AND fp + tn > 0 THEN (1.0 + tp / (tp + fn) - fp / (fp + tn)) / 2.0 END AS auc
 FROM w
 """
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH c AS (SELECT dataset_id, cell, n FROM ({CONFUSION_MATRIX_SQL})),
+w AS (
+  SELECT dataset_id,
+    sum(n) FILTER (WHERE cell = 'TP') AS tp, sum(n) FILTER (WHERE cell = 'FN') AS fn,
+    sum(n) FILTER (WHERE cell = 'FP') AS fp, sum(n) FILTER (WHERE cell = 'TN') AS tn
+  FROM c GROUP BY dataset_id
+)
+SELECT dataset_id, CAST(tn + fp + fn + tp AS BIGINT) AS test_rows,
+  CASE WHEN tn + fp + fn + tp > 0 THEN (tn + tp) / (tn + fp + fn + tp) END AS accuracy,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+  CASE WHEN tp + fp > 0 AND tp + fn > 0 AND tp / (tp + fp) + tp / (tp + fn) > 0
+       THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / (tp / (tp + fp) + tp / (tp + fn)) END AS f1
+FROM w
+"""
+
+LABEL_ENCODING_SQL = f"""
+SELECT dataset_id, target, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY target) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT dataset_id, target FROM ({_train_rows_sql()}))
+"""

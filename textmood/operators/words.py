@@ -352,3 +352,22 @@ def heavy_hitter_lemmas(
     top = counts.orderBy(F.col("n_estimate").desc(), F.col("lemma").asc()).limit(k)
     ranked = Window.orderBy(F.col("n_estimate").desc(), F.col("lemma").asc())
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "lemma", "n_estimate")
+
+
+def _format_sql() -> str:
+    from textmood.functions.text import WS, clean_text_sql
+
+    return f"""
+  SELECT dataset_id, text, list_filter(
+      regexp_extract_all(lower(regexp_replace({clean_text_sql('text')}, '[[:punct:]]', '', 'g')), '[^{WS}]+'),
+      lambda t: NOT list_contains(sw, t)) AS tokens
+  FROM (
+    SELECT p.dataset_id, p.body AS text
+    FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+    WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+    GROUP BY p.dataset_id, p.body
+  ) CROSS JOIN (SELECT list(word) AS sw FROM stopwords)"""
+
+
+# Reference SQL (DuckDB) for the content tokens.
+FORMAT_TEXT_SQL = f"SELECT dataset_id, text, tokens, array_to_string(tokens, ' ') AS formatted FROM ({_format_sql()})"

@@ -15,7 +15,9 @@ from textmood.operators.corpus import (
     QUARANTINE_INVALID_POSTS_SQL,
 )
 from textmood.operators.features import (
+    CLASSIFICATION_METRICS_SQL,
     CONFUSION_MATRIX_SQL,
+    LABEL_ENCODING_SQL,
     NB_MODEL_SQL,
     NB_PREDICT_SQL,
     ROC_AUC_SQL,
@@ -43,6 +45,8 @@ from textmood.operators.reports import (
     TEXTS_BY_LABEL_SQL,
 )
 from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT_SQL
+from textmood.operators.words import FORMAT_TEXT_SQL
+from textmood.plans.runs import CONVERSATIONS_SENTIMENT_SQL, DOCUMENTS_ENTRY_SQL
 
 QUERIES = {
     "prepare_corpus": PREPARE_CORPUS_SQL,
@@ -75,4 +79,9 @@ QUERIES = {
     "nb_predict": NB_PREDICT_SQL,
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "roc_auc": ROC_AUC_SQL,
+    "classification_metrics": CLASSIFICATION_METRICS_SQL,
+    "label_encoding": LABEL_ENCODING_SQL,
+    "format_text": FORMAT_TEXT_SQL,
+    "documents_entry": DOCUMENTS_ENTRY_SQL,
+    "conversations_sentiment": CONVERSATIONS_SENTIMENT_SQL,
 }

@@ -469,3 +469,34 @@ def reupload_sentiment_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Label shares of each batch against the previous upload of the same name."""
     a = Analysis(spark, folder)
     return reports.reupload_sentiment_drift(reports.sentiment_shares(a.scored, a.datasets), a.datasets)
+
+
+def _shared_text_sql(source: str, keys: str) -> str:
+    from textmood.functions.text import clean_text_sql
+    from textmood.operators.sentiment import scores_sql
+
+    return scores_sql(f"SELECT *, {clean_text_sql('text')} AS cleaned_text FROM ({source})", keys.split(","))
+
+
+# Reference SQL (DuckDB) for the shared-text reports.
+DOCUMENTS_ENTRY_SQL = f"""
+WITH s AS ({_shared_text_sql("SELECT DISTINCT text FROM documents WHERE text IS NOT NULL", "text")}),
+t AS (SELECT count(*) AS total FROM s)
+SELECT l.label, CAST(count(s.label) AS BIGINT) AS n,
+  CASE WHEN any_value(t.total) > 0 THEN count(s.label) / any_value(t.total) END AS share
+FROM (VALUES ('Positive'), ('Neutral'), ('Negative')) l(label)
+CROSS JOIN t
+LEFT JOIN s ON s.label = l.label
+GROUP BY l.label
+"""
+
+CONVERSATIONS_SENTIMENT_SQL = f"""
+WITH s AS ({_shared_text_sql(
+    "SELECT row_number() OVER () AS rid, role, text FROM conversations WHERE text IS NOT NULL", "rid")})
+SELECT role, CAST(count(*) AS BIGINT) AS turns,
+  CAST(count(*) FILTER (WHERE label = 'Positive') AS BIGINT) AS n_positive,
+  CAST(count(*) FILTER (WHERE label = 'Neutral') AS BIGINT) AS n_neutral,
+  CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS n_negative,
+  avg(polarity) AS avg_polarity
+FROM s GROUP BY role
+"""
