@@ -211,3 +211,10 @@ FROM (SELECT dataset_id, doc_id, {clean_text_sql('text')} AS cleaned_text FROM (
 GROUP BY dataset_id, cleaned_text
 HAVING count(*) >= 2
 """
+
+# The uploads hold exactly the usable bodies of each batch, repeats kept.
+CSV_INGEST_SQL = """
+SELECT p.dataset_id, p.body AS text
+FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+"""

@@ -260,7 +260,7 @@ def _train_rows_sql(side: str = ">=") -> str:
     AND ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT {side} 0.05 * 4294967296"""
 
 
-def _vocabulary_sql() -> str:
+def _vocabulary_sql(max_terms: int | None = MAX_TERMS) -> str:
     return f"""
   WITH tr AS ({_train_rows_sql()}),
   occ AS (
@@ -273,15 +273,16 @@ def _vocabulary_sql() -> str:
   ranked AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, term) AS r FROM stats),
   sizes AS (SELECT dataset_id, count(*) AS nrows FROM tr GROUP BY 1)
   SELECT r.dataset_id, r.term, r.n, r.df, ln((1.0 + s.nrows) / (1.0 + r.df)) + 1.0 AS idf
-  FROM ranked r JOIN sizes s ON r.dataset_id = s.dataset_id WHERE r.r <= 500000"""
+  FROM ranked r JOIN sizes s ON r.dataset_id = s.dataset_id WHERE {'true' if max_terms is None else f'r.r <= {max_terms}'}"""
 
 
 # Reference SQL (DuckDB) for the vocabulary and the naive Bayes model.
 TFIDF_VOCABULARY_SQL = _vocabulary_sql()
 
-NB_MODEL_SQL = f"""
+def _model_sql(max_terms: int | None) -> str:
+    return f"""
 WITH tr AS ({_train_rows_sql()}),
-vocab AS ({_vocabulary_sql()}),
+vocab AS ({_vocabulary_sql(max_terms)}),
 classes AS (
   SELECT dataset_id, target AS class, count(*) AS n_class, count(*) / sum(count(*)) OVER (PARTITION BY dataset_id) AS prior
   FROM tr GROUP BY 1, 2
@@ -297,6 +298,12 @@ FROM vocab v JOIN classes c ON v.dataset_id = c.dataset_id
 LEFT JOIN dfc d ON d.dataset_id = v.dataset_id AND d.class = c.class AND d.term = v.term
 """
 
+
+NB_MODEL_SQL = _model_sql(MAX_TERMS)
+
+# The merged incremental model equals the model on all train rows without a term cap.
+INCREMENTAL_MODEL_UPDATE_SQL = _model_sql(None)
+
 NB_PREDICT_SQL = f"""
 WITH te AS ({_train_rows_sql("<")}),
 model AS ({NB_MODEL_SQL}),
@@ -378,3 +385,11 @@ LABEL_ENCODING_SQL = f"""
 SELECT dataset_id, target, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY target) - 1 AS INTEGER) AS code
 FROM (SELECT DISTINCT dataset_id, target FROM ({_train_rows_sql()}))
 """
+
+RUN_SUMMARY_SQL = f"""
+WITH sh AS ({{shares}}),
+v AS (SELECT dataset_id, count(*) AS trained_words FROM ({_vocabulary_sql()}) GROUP BY dataset_id)
+SELECT sh.dataset_id, sh.total AS total_rows, sh.positive_pct, sh.negative_pct, sh.positive_share, sh.negative_share,
+  CAST(coalesce(v.trained_words, 0) AS BIGINT) AS trained_words
+FROM sh LEFT JOIN v ON sh.dataset_id = v.dataset_id
+"""

@@ -270,3 +270,11 @@ FROM (
   GROUP BY s.dataset_id, l.label
 )
 """)
+
+SENTIMENT_BATCH_JOB_SQL = _over_scored("""
+SELECT dataset_id, CAST(count(*) AS BIGINT) AS total,
+  CAST(count(*) FILTER (WHERE label = 'Positive') AS BIGINT) AS positive,
+  CAST(count(*) FILTER (WHERE label = 'Neutral') AS BIGINT) AS neutral,
+  CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS negative
+FROM scored GROUP BY dataset_id
+""")

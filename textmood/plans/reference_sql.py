@@ -9,6 +9,7 @@ from __future__ import annotations
 from textmood.functions.text import CLEAN_TEXT_SQL
 from textmood.operators.corpus import (
     CLEANED_COLLISIONS_SQL,
+    CSV_INGEST_SQL,
     DATASET_INGEST_STATS_SQL,
     PREVIEW_SQL,
     PREPARE_CORPUS_SQL,
@@ -17,7 +18,9 @@ from textmood.operators.corpus import (
 from textmood.operators.features import (
     CLASSIFICATION_METRICS_SQL,
     CONFUSION_MATRIX_SQL,
+    INCREMENTAL_MODEL_UPDATE_SQL,
     LABEL_ENCODING_SQL,
+    RUN_SUMMARY_SQL,
     NB_MODEL_SQL,
     NB_PREDICT_SQL,
     ROC_AUC_SQL,
@@ -39,6 +42,7 @@ from textmood.operators.posts import (
 from textmood.operators.reports import (
     SCORE_POINT_BINS_SQL,
     SCORE_POINTS_SQL,
+    SENTIMENT_BATCH_JOB_SQL,
     SENTIMENT_COUNTS_SQL,
     SENTIMENT_DISTRIBUTION_SQL,
     SENTIMENT_SHARES_SQL,
@@ -48,6 +52,9 @@ from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT
 from textmood.operators.words import FORMAT_TEXT_SQL
 from textmood.plans.runs import CONVERSATIONS_SENTIMENT_SQL, DOCUMENTS_ENTRY_SQL
 
+# The summary reads the shares statement as its first part.
+_RUN_SUMMARY = RUN_SUMMARY_SQL.replace("{shares}", SENTIMENT_SHARES_SQL)
+
 QUERIES = {
     "prepare_corpus": PREPARE_CORPUS_SQL,
     "dataset_ingest_stats": DATASET_INGEST_STATS_SQL,
@@ -84,4 +91,10 @@ QUERIES = {
     "format_text": FORMAT_TEXT_SQL,
     "documents_entry": DOCUMENTS_ENTRY_SQL,
     "conversations_sentiment": CONVERSATIONS_SENTIMENT_SQL,
+    "csv_ingest": CSV_INGEST_SQL,
+    "sentiment_batch_job": SENTIMENT_BATCH_JOB_SQL,
+    "run_summary": _RUN_SUMMARY,
+    "report_roundtrip": _RUN_SUMMARY,
+    "full_analysis_job": _RUN_SUMMARY,
+    "incremental_model_update": INCREMENTAL_MODEL_UPDATE_SQL,
 }
