@@ -371,3 +371,48 @@ def _format_sql() -> str:
 
 # Reference SQL (DuckDB) for the content tokens.
 FORMAT_TEXT_SQL = f"SELECT dataset_id, text, tokens, array_to_string(tokens, ' ') AS formatted FROM ({_format_sql()})"
+
+
+def _lemma_sql(counts_sql: str, keys: str) -> str:
+    """Lemma of every token of ``counts_sql`` (``keys``, token, n) in DuckDB."""
+    rules = ", ".join(
+        f"CASE WHEN suffix(token, '{end}') THEN left(token, length(token) - {len(end)}) || '{rep}' END"
+        for end, rep in SUFFIX_RULES
+    )
+    return f"""
+  WITH counts AS ({counts_sql}),
+  tok AS (SELECT DISTINCT token FROM counts),
+  cands AS (
+    SELECT token, token AS cand FROM tok
+    UNION ALL SELECT t.token, e.lemma FROM tok t JOIN noun_exceptions e ON e.form = t.token
+    UNION ALL SELECT token, cand FROM (
+      SELECT token, unnest([{rules}]) AS cand FROM tok
+      WHERE token NOT IN (SELECT form FROM noun_exceptions)
+    ) WHERE cand IS NOT NULL
+  ),
+  best AS (
+    SELECT token, cand AS lemma FROM (
+      SELECT c.token, c.cand, row_number() OVER (PARTITION BY c.token ORDER BY length(c.cand), c.cand) AS r
+      FROM cands c JOIN nouns n ON n.lemma = c.cand
+    ) WHERE r = 1
+  )
+  SELECT {keys}, c.token, coalesce(b.lemma, c.token) AS lemma, c.n
+  FROM counts c LEFT JOIN best b ON b.token = c.token"""
+
+
+def _token_counts_sql(keys: str) -> str:
+    return f"SELECT {keys}, token, CAST(count(*) AS BIGINT) AS n FROM (SELECT {keys}, unnest(tokens) AS token FROM ({_format_sql()})) GROUP BY ALL"
+
+
+# Reference SQL (DuckDB) for lemmas and lemma counts.
+LEMMATIZE_SQL = _lemma_sql(_token_counts_sql("dataset_id"), "c.dataset_id")
+
+WORD_FREQUENCIES_SQL = f"""
+SELECT dataset_id, lemma, CAST(sum(n) AS BIGINT) AS n FROM ({LEMMATIZE_SQL}) GROUP BY dataset_id, lemma
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT dataset_id, CAST(rank AS INTEGER) AS rank, lemma, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, lemma) AS rank FROM ({WORD_FREQUENCIES_SQL})
+) WHERE rank <= 10
+"""

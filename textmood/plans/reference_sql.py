@@ -49,7 +49,7 @@ from textmood.operators.reports import (
     TEXTS_BY_LABEL_SQL,
 )
 from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT_SQL
-from textmood.operators.words import FORMAT_TEXT_SQL
+from textmood.operators.words import FORMAT_TEXT_SQL, LEMMATIZE_SQL, TOP_WORDS_SQL, WORD_FREQUENCIES_SQL
 from textmood.plans.runs import CONVERSATIONS_SENTIMENT_SQL, DOCUMENTS_ENTRY_SQL
 
 # The summary reads the shares statement as its first part.
@@ -97,4 +97,8 @@ QUERIES = {
     "report_roundtrip": _RUN_SUMMARY,
     "full_analysis_job": _RUN_SUMMARY,
     "incremental_model_update": INCREMENTAL_MODEL_UPDATE_SQL,
+    "lemmatize": LEMMATIZE_SQL,
+    "word_frequencies": WORD_FREQUENCIES_SQL,
+    "top_words": TOP_WORDS_SQL,
+    "word_report_job": TOP_WORDS_SQL,
 }
