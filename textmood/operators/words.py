@@ -416,3 +416,80 @@ SELECT dataset_id, CAST(rank AS INTEGER) AS rank, lemma, n FROM (
   SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, lemma) AS rank FROM ({WORD_FREQUENCIES_SQL})
 ) WHERE rank <= 10
 """
+
+
+def _tokens_of_sql(rows_sql: str, cols: str) -> str:
+    """``cols`` plus ``tokens`` (content tokens of ``cleaned_text``) in DuckDB."""
+    from textmood.functions.text import WS
+
+    return f"""
+  SELECT {cols}, list_filter(
+      regexp_extract_all(lower(regexp_replace(cleaned_text, '[[:punct:]]', '', 'g')), '[^{WS}]+'),
+      lambda t: NOT list_contains(sw, t)) AS tokens
+  FROM ({rows_sql}) CROSS JOIN (SELECT list(word) AS sw FROM stopwords)"""
+
+
+def _top_lemmas_sql(tokens_sql: str, keys: list[str], k: int = 10) -> str:
+    key_list = ", ".join(keys)
+    counts = f"SELECT {key_list}, token, CAST(count(*) AS BIGINT) AS n FROM (SELECT {key_list}, unnest(tokens) AS token FROM ({tokens_sql})) GROUP BY ALL"
+    lem = _lemma_sql(counts, ", ".join(f"c.{c}" for c in keys))
+    return f"""
+SELECT {key_list}, CAST(rank AS INTEGER) AS rank, lemma, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key_list} ORDER BY n DESC, lemma) AS rank
+  FROM (SELECT {key_list}, lemma, CAST(sum(n) AS BIGINT) AS n FROM ({lem}) GROUP BY ALL)
+) WHERE rank <= {k}
+"""
+
+
+def _scored_rows_sql() -> str:
+    from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
+
+    return SCORE_SENTIMENT_SQL
+
+
+TOP_WORDS_BY_LABEL_SQL = _top_lemmas_sql(_tokens_of_sql(_scored_rows_sql(), "dataset_id, label"), ["dataset_id", "label"])
+
+
+def _current_tokens_sql() -> str:
+    from textmood.functions.text import clean_text_sql
+    from textmood.operators.posts import LATEST_POST_VERSIONS_SQL
+
+    rows = f"""
+  SELECT c.topic, {clean_text_sql('c.body')} AS cleaned_text
+  FROM ({LATEST_POST_VERSIONS_SQL}) c LEFT JOIN datasets d ON c.dataset_id = d.dataset_id
+  WHERE c.body IS NOT NULL AND c.body <> '' AND (d.header IS NULL OR c.body <> d.header)"""
+    return _tokens_of_sql(rows, "topic")
+
+
+TOP_WORDS_BY_TOPIC_SQL = _top_lemmas_sql(_current_tokens_sql(), ["topic"])
+
+UNKNOWN_FREQUENT_WORDS_SQL = f"""
+WITH t AS (
+  SELECT dataset_id, rid, unnest(tokens) AS token
+  FROM (SELECT row_number() OVER () AS rid, * FROM ({_format_sql()}))
+),
+c AS (
+  SELECT dataset_id, token, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT rid) AS BIGINT) AS docs
+  FROM t WHERE regexp_matches(token, '\\p{{L}}') AND token NOT IN (SELECT word FROM lexicon)
+  GROUP BY 1, 2
+)
+SELECT dataset_id, CAST(rank AS INTEGER) AS rank, token, n, docs FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, token) AS rank FROM c
+) WHERE rank <= 20
+"""
+
+LABEL_TERM_WEIGHTS_SQL = f"""
+WITH tk AS ({_tokens_of_sql(_scored_rows_sql() + " WHERE label IN ('Positive', 'Negative')", "dataset_id, label")}),
+c AS (SELECT dataset_id, label, token, count(*) AS n FROM (SELECT dataset_id, label, unnest(tokens) AS token FROM tk) GROUP BY ALL),
+f AS (
+  SELECT c.dataset_id, c.label,
+    CASE WHEN suffix(c.token, 's') AND NOT suffix(c.token, 'ss') AND s.token IS NOT NULL THEN s.token ELSE c.token END AS term,
+    c.n
+  FROM c LEFT JOIN c s ON s.dataset_id = c.dataset_id AND s.label = c.label
+    AND suffix(c.token, 's') AND NOT suffix(c.token, 'ss') AND s.token = left(c.token, length(c.token) - 1)
+),
+t AS (SELECT dataset_id, label, term, CAST(sum(n) AS BIGINT) AS n FROM f GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_id, label ORDER BY n DESC, term) AS rank,
+             max(n) OVER (PARTITION BY dataset_id, label) AS top FROM t)
+SELECT dataset_id, label, CAST(rank AS INTEGER) AS rank, term, n, n / top AS weight FROM r WHERE rank <= 200
+"""

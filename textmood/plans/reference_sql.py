@@ -49,7 +49,16 @@ from textmood.operators.reports import (
     TEXTS_BY_LABEL_SQL,
 )
 from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT_SQL
-from textmood.operators.words import FORMAT_TEXT_SQL, LEMMATIZE_SQL, TOP_WORDS_SQL, WORD_FREQUENCIES_SQL
+from textmood.operators.words import (
+    FORMAT_TEXT_SQL,
+    LABEL_TERM_WEIGHTS_SQL,
+    LEMMATIZE_SQL,
+    TOP_WORDS_BY_LABEL_SQL,
+    TOP_WORDS_BY_TOPIC_SQL,
+    TOP_WORDS_SQL,
+    UNKNOWN_FREQUENT_WORDS_SQL,
+    WORD_FREQUENCIES_SQL,
+)
 from textmood.plans.runs import CONVERSATIONS_SENTIMENT_SQL, DOCUMENTS_ENTRY_SQL
 
 # The summary reads the shares statement as its first part.
@@ -101,4 +110,8 @@ QUERIES = {
     "word_frequencies": WORD_FREQUENCIES_SQL,
     "top_words": TOP_WORDS_SQL,
     "word_report_job": TOP_WORDS_SQL,
+    "top_words_by_label": TOP_WORDS_BY_LABEL_SQL,
+    "top_words_by_topic": TOP_WORDS_BY_TOPIC_SQL,
+    "unknown_frequent_words": UNKNOWN_FREQUENT_WORDS_SQL,
+    "label_term_weights": LABEL_TERM_WEIGHTS_SQL,
 }
