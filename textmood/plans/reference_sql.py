@@ -60,6 +60,11 @@ from textmood.operators.words import (
     WORD_FREQUENCIES_SQL,
 )
 from textmood.plans.runs import CONVERSATIONS_SENTIMENT_SQL, DOCUMENTS_ENTRY_SQL
+from textmood.streaming.scoring import (
+    STREAMING_LABEL_COUNTS_SQL,
+    STREAMING_SCORING_SINK_SQL,
+    WINDOWED_SENTIMENT_STREAM_SQL,
+)
 
 # The summary reads the shares statement as its first part.
 _RUN_SUMMARY = RUN_SUMMARY_SQL.replace("{shares}", SENTIMENT_SHARES_SQL)
@@ -114,4 +119,7 @@ QUERIES = {
     "top_words_by_topic": TOP_WORDS_BY_TOPIC_SQL,
     "unknown_frequent_words": UNKNOWN_FREQUENT_WORDS_SQL,
     "label_term_weights": LABEL_TERM_WEIGHTS_SQL,
+    "streaming_scoring_sink": STREAMING_SCORING_SINK_SQL,
+    "streaming_label_counts": STREAMING_LABEL_COUNTS_SQL,
+    "windowed_sentiment_stream": WINDOWED_SENTIMENT_STREAM_SQL,
 }

@@ -213,3 +213,33 @@ def finish_hourly_windows(spark: SparkSession, sink: str, out: str, lateness: st
         emitted.select("window_start").distinct(), "window_start", "left_anti"
     )
     return emitted.unionByName(remaining)
+
+
+def _first_arrivals_sql() -> str:
+    from textmood.functions.text import clean_text_sql
+    from textmood.operators.sentiment import scores_sql
+
+    first = f"""
+  SELECT post_id, dataset_id, topic, posted_at, received_at, {clean_text_sql('body')} AS cleaned_text FROM (
+    SELECT p.*, row_number() OVER (PARTITION BY p.post_id ORDER BY p.received_at, p.body) AS r
+    FROM posts p LEFT JOIN datasets d ON p.dataset_id = d.dataset_id
+    WHERE p.body IS NOT NULL AND p.body <> '' AND (d.header IS NULL OR p.body <> d.header)
+  ) WHERE r = 1"""
+    return scores_sql(first, ["post_id"])
+
+
+# Reference SQL (DuckDB): the final content of each stream equals these batch rules.
+STREAMING_SCORING_SINK_SQL = f"""
+SELECT post_id, dataset_id, topic, posted_at, received_at, polarity, subjectivity, label FROM ({_first_arrivals_sql()})
+"""
+
+STREAMING_LABEL_COUNTS_SQL = f"""
+SELECT topic, label, CAST(count(*) AS BIGINT) AS n FROM ({_first_arrivals_sql()}) GROUP BY topic, label
+"""
+
+WINDOWED_SENTIMENT_STREAM_SQL = f"""
+SELECT window_start, label, CAST(count(*) AS BIGINT) AS n, avg(polarity) AS avg_polarity
+FROM (SELECT *, time_bucket(INTERVAL 1 HOUR, posted_at) AS window_start FROM ({_first_arrivals_sql()}))
+WHERE received_at <= window_start + INTERVAL 3 HOUR
+GROUP BY window_start, label
+"""
