@@ -304,8 +304,9 @@ NB_MODEL_SQL = _model_sql(MAX_TERMS)
 # The merged incremental model equals the model on all train rows without a term cap.
 INCREMENTAL_MODEL_UPDATE_SQL = _model_sql(None)
 
-NB_PREDICT_SQL = f"""
-WITH te AS ({_train_rows_sql("<")}),
+def _predict_sql(rows_sql: str) -> str:
+    return f"""
+WITH te AS ({rows_sql}),
 model AS ({NB_MODEL_SQL}),
 const AS (SELECT dataset_id, class, ln(any_value(prior)) + sum(ln(1.0 - theta)) AS c FROM model GROUP BY 1, 2),
 present AS (
@@ -327,6 +328,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id, source_text ORDER BY
 WHERE r = 1
 """
 
+
+NB_PREDICT_SQL = _predict_sql(_train_rows_sql("<"))
+
 # Reference SQL (DuckDB) for the evaluation built on the predictions above.
 
 CONFUSION_MATRIX_SQL = f"""
@@ -393,3 +397,65 @@ SELECT sh.dataset_id, sh.total AS total_rows, sh.positive_pct, sh.negative_pct,
   CAST(coalesce(v.trained_words, 0) AS BIGINT) AS trained_words
 FROM sh LEFT JOIN v ON sh.dataset_id = v.dataset_id
 """
+
+
+def _split_rows_sql() -> str:
+    return f"""
+  SELECT *, CASE WHEN ('0x' || substr(md5('26105111:' || text), 1, 8))::UBIGINT < 0.05 * 4294967296
+                 THEN 'test' ELSE 'train' END AS split
+  FROM ({_train_rows_sql("<").replace("AND ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT < 0.05 * 4294967296", "")})"""
+
+
+MODEL_LEXICON_DISAGREEMENT_SQL = f"""
+WITH s AS ({_split_rows_sql()}),
+p AS ({_predict_sql(_split_rows_sql())})
+SELECT p.dataset_id, p.source_text, s.split, p.actual AS target, p.predicted
+FROM p JOIN s ON p.dataset_id = s.dataset_id AND p.source_text = s.source_text
+WHERE p.actual <> p.predicted
+"""
+
+DISCRIMINATIVE_TERMS_SQL = f"""
+WITH m AS ({NB_MODEL_SQL}),
+b AS (
+  SELECT z.dataset_id, z.term, z.theta AS t0, o.theta AS t1
+  FROM m z JOIN m o ON z.dataset_id = o.dataset_id AND z.term = o.term AND z.class = 0 AND o.class = 1
+),
+odds AS (
+  SELECT dataset_id, 0 AS class, term, ln(t0 / t1) AS log_odds FROM b
+  UNION ALL SELECT dataset_id, 1 AS class, term, ln(t1 / t0) AS log_odds FROM b
+)
+SELECT dataset_id, CAST(class AS INTEGER) AS class, CAST(rank AS INTEGER) AS rank, term, log_odds FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, class ORDER BY log_odds DESC, term) AS rank FROM odds
+) WHERE rank <= 20
+"""
+
+TFIDF_WEIGHTS_SQL = f"""
+WITH s AS ({_split_rows_sql()}),
+v AS ({_vocabulary_sql()}),
+occ AS (
+  SELECT dataset_id, source_text, split, term, count(*) AS tf
+  FROM (SELECT dataset_id, source_text, split, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM s)
+  GROUP BY ALL
+),
+raw AS (SELECT o.dataset_id, o.source_text, o.split, o.term, o.tf * v.idf AS raw FROM occ o JOIN v ON o.dataset_id = v.dataset_id AND o.term = v.term)
+SELECT dataset_id, source_text, split, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY dataset_id, source_text)) AS weight FROM raw
+"""
+
+ROC_CURVE_SQL = f"""
+WITH p AS ({NB_PREDICT_SQL}),
+g AS (SELECT dataset_id FROM ({TRAINING_GATE_SQL}) WHERE passes),
+tot AS (SELECT dataset_id, count(*) FILTER (WHERE actual = 1) AS pp, count(*) FILTER (WHERE actual = 0) AS qq FROM p GROUP BY 1),
+ps AS (
+  SELECT dataset_id, CAST(predicted AS DOUBLE) AS threshold,
+    count(*) FILTER (WHERE actual = 1) AS pos, count(*) FILTER (WHERE actual = 0) AS neg
+  FROM p GROUP BY 1, 2
+),
+pts AS (
+  SELECT ps.dataset_id, CAST(row_number() OVER (PARTITION BY ps.dataset_id ORDER BY threshold DESC) AS INTEGER) AS point, threshold,
+    CASE WHEN qq > 0 THEN sum(neg) OVER (PARTITION BY ps.dataset_id ORDER BY threshold DESC) / qq END AS fpr,
+    CASE WHEN pp > 0 THEN sum(pos) OVER (PARTITION BY ps.dataset_id ORDER BY threshold DESC) / pp END AS tpr
+  FROM ps JOIN tot ON ps.dataset_id = tot.dataset_id
+)
+SELECT dataset_id, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM g
+UNION ALL SELECT dataset_id, point, threshold, fpr, tpr FROM pts
+"""

@@ -18,7 +18,11 @@ from textmood.operators.corpus import (
 from textmood.operators.features import (
     CLASSIFICATION_METRICS_SQL,
     CONFUSION_MATRIX_SQL,
+    DISCRIMINATIVE_TERMS_SQL,
     INCREMENTAL_MODEL_UPDATE_SQL,
+    MODEL_LEXICON_DISAGREEMENT_SQL,
+    ROC_CURVE_SQL,
+    TFIDF_WEIGHTS_SQL,
     LABEL_ENCODING_SQL,
     RUN_SUMMARY_SQL,
     NB_MODEL_SQL,
@@ -122,4 +126,8 @@ QUERIES = {
     "streaming_scoring_sink": STREAMING_SCORING_SINK_SQL,
     "streaming_label_counts": STREAMING_LABEL_COUNTS_SQL,
     "windowed_sentiment_stream": WINDOWED_SENTIMENT_STREAM_SQL,
+    "model_lexicon_disagreement": MODEL_LEXICON_DISAGREEMENT_SQL,
+    "discriminative_terms": DISCRIMINATIVE_TERMS_SQL,
+    "tfidf_weights": TFIDF_WEIGHTS_SQL,
+    "roc_curve": ROC_CURVE_SQL,
 }
