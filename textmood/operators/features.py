@@ -331,6 +331,32 @@ WHERE r = 1
 
 NB_PREDICT_SQL = _predict_sql(_train_rows_sql("<"))
 
+
+def _probability_sql(rows_sql: str, keys: str) -> str:
+    return f"""
+WITH te AS ({rows_sql}),
+model AS ({NB_MODEL_SQL}),
+const AS (SELECT dataset_id, class, ln(any_value(prior)) + sum(ln(1.0 - theta)) AS c FROM model GROUP BY 1, 2),
+present AS (
+  SELECT DISTINCT {keys}, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM te
+),
+sums AS (
+  SELECT {", ".join("p." + k for k in keys.split(", "))}, m.class, sum(ln(m.theta) - ln(1.0 - m.theta)) AS s
+  FROM present p JOIN model m ON p.dataset_id = m.dataset_id AND p.term = m.term
+  GROUP BY ALL
+),
+scores AS (
+  SELECT {", ".join("te." + k for k in keys.split(", "))}, c.class, c.c + coalesce(s.s, 0.0) AS score
+  FROM te JOIN const c ON te.dataset_id = c.dataset_id
+  LEFT JOIN sums s ON {" AND ".join(f"s.{k} = te.{k}" for k in keys.split(", "))} AND s.class = c.class
+)
+SELECT {keys},
+  CAST(min(class) FILTER (WHERE score = top) AS INTEGER) AS predicted,
+  sum(CASE WHEN class = 1 THEN exp(score - top) ELSE 0 END) / sum(exp(score - top)) AS p_positive
+FROM (SELECT *, max(score) OVER (PARTITION BY {keys}) AS top FROM scores)
+GROUP BY {keys}
+"""
+
 # Reference SQL (DuckDB) for the evaluation built on the predictions above.
 
 CONFUSION_MATRIX_SQL = f"""
@@ -459,3 +485,17 @@ pts AS (
 SELECT dataset_id, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM g
 UNION ALL SELECT dataset_id, point, threshold, fpr, tpr FROM pts
 """
+
+NB_PROBABILITY_SQL = f"""
+SELECT dataset_id, source_text, p_positive FROM ({_probability_sql(_train_rows_sql("<"), "dataset_id, source_text")})
+"""
+
+SCORE_POSTS_WITH_MODEL_SQL = f"""
+SELECT post_id, predicted, p_positive FROM ({_probability_sql(f"""
+  SELECT c.post_id, m.dataset_id, {{clean}} AS text
+  FROM ({{current}}) c LEFT JOIN datasets d ON c.dataset_id = d.dataset_id
+  CROSS JOIN (
+    SELECT dataset_id FROM ({_train_rows_sql()}) GROUP BY dataset_id ORDER BY count(*) DESC, dataset_id LIMIT 1
+  ) m
+  WHERE c.body IS NOT NULL AND c.body <> '' AND (d.header IS NULL OR c.body <> d.header)""", "dataset_id, post_id")})
+"""

@@ -278,3 +278,53 @@ SELECT dataset_id, CAST(count(*) AS BIGINT) AS total,
   CAST(count(*) FILTER (WHERE label = 'Negative') AS BIGINT) AS negative
 FROM scored GROUP BY dataset_id
 """)
+
+def _heads_sql() -> str:
+    from textmood.functions.text import WS, clean_text_sql
+
+    corpus = f"""
+  SELECT dataset_id, text, {clean_text_sql('text')} AS cleaned_text FROM (
+    SELECT p.dataset_id, p.body AS text
+    FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+    WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+    GROUP BY p.dataset_id, p.body
+  )"""
+    return f"""
+  WITH toks AS (
+    SELECT dataset_id, text, unnest(t) AS word, generate_subscripts(t, 1) AS pos
+    FROM (SELECT dataset_id, text, regexp_extract_all(lower(cleaned_text), '[^{WS}]+') AS t FROM ({corpus}))
+  ),
+  hits AS (SELECT t.*, l.kind FROM toks t JOIN lexicon l ON t.word = l.word),
+  ctx AS (
+    SELECT *,
+      CASE WHEN lag(pos) OVER w = pos - 1 THEN lag(kind) OVER w END AS pk,
+      CASE WHEN lag(pos) OVER w = pos - 1 AND lag(pos, 2) OVER w = pos - 2 THEN lag(kind, 2) OVER w END AS ppk,
+      CASE WHEN lead(pos) OVER w = pos + 1 THEN lead(kind) OVER w END AS nk
+    FROM hits WINDOW w AS (PARTITION BY dataset_id, text ORDER BY pos)
+  )
+  SELECT dataset_id, text, word, kind,
+    coalesce(pk = 'negator', false) OR (coalesce(pk = 'modifier', false) AND coalesce(ppk = 'negator', false)) AS negated
+  FROM ctx
+  WHERE kind = 'word' OR (kind = 'modifier' AND NOT coalesce(nk IN ('word', 'modifier'), false))"""
+
+
+LEXICON_HITS_SQL = f"""
+SELECT dataset_id, word, any_value(kind) AS kind, CAST(count(*) AS BIGINT) AS heads,
+  CAST(count(*) FILTER (WHERE negated) AS BIGINT) AS negated, CAST(count(DISTINCT text) AS BIGINT) AS docs
+FROM ({_heads_sql()}) GROUP BY dataset_id, word
+"""
+
+REUPLOAD_SENTIMENT_DRIFT_SQL = f"""
+WITH sh AS ({SENTIMENT_SHARES_SQL}),
+r AS (
+  SELECT d.dataset_id, d.name, d.uploaded_at, sh.total,
+    CASE WHEN sh.total > 0 THEN sh.positive / sh.total END AS positive_share,
+    CASE WHEN sh.total > 0 THEN sh.negative / sh.total END AS negative_share
+  FROM datasets d LEFT JOIN sh ON sh.dataset_id = d.dataset_id
+)
+SELECT dataset_id, name, uploaded_at, total, positive_share, negative_share,
+  lag(dataset_id) OVER w AS previous_dataset_id,
+  positive_share - lag(positive_share) OVER w AS positive_change,
+  negative_share - lag(negative_share) OVER w AS negative_change
+FROM r WINDOW w AS (PARTITION BY name ORDER BY uploaded_at, dataset_id)
+"""

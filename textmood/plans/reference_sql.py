@@ -6,7 +6,7 @@ returns the same columns as the report of the same name.
 
 from __future__ import annotations
 
-from textmood.functions.text import CLEAN_TEXT_SQL
+from textmood.functions.text import CLEAN_TEXT_SQL, clean_text_sql
 from textmood.operators.corpus import (
     CLEANED_COLLISIONS_SQL,
     CSV_INGEST_SQL,
@@ -21,6 +21,8 @@ from textmood.operators.features import (
     DISCRIMINATIVE_TERMS_SQL,
     INCREMENTAL_MODEL_UPDATE_SQL,
     MODEL_LEXICON_DISAGREEMENT_SQL,
+    NB_PROBABILITY_SQL,
+    SCORE_POSTS_WITH_MODEL_SQL,
     ROC_CURVE_SQL,
     TFIDF_WEIGHTS_SQL,
     LABEL_ENCODING_SQL,
@@ -46,6 +48,8 @@ from textmood.operators.posts import (
 from textmood.operators.reports import (
     SCORE_POINT_BINS_SQL,
     SCORE_POINTS_SQL,
+    LEXICON_HITS_SQL,
+    REUPLOAD_SENTIMENT_DRIFT_SQL,
     SENTIMENT_BATCH_JOB_SQL,
     SENTIMENT_COUNTS_SQL,
     SENTIMENT_DISTRIBUTION_SQL,
@@ -130,4 +134,10 @@ QUERIES = {
     "discriminative_terms": DISCRIMINATIVE_TERMS_SQL,
     "tfidf_weights": TFIDF_WEIGHTS_SQL,
     "roc_curve": ROC_CURVE_SQL,
+    "nb_probability": NB_PROBABILITY_SQL,
+    "score_posts_with_model": SCORE_POSTS_WITH_MODEL_SQL.replace("{clean}", clean_text_sql("c.body")).replace(
+        "{current}", LATEST_POST_VERSIONS_SQL
+    ),
+    "lexicon_hits": LEXICON_HITS_SQL,
+    "reupload_sentiment_drift": REUPLOAD_SENTIMENT_DRIFT_SQL,
 }
