@@ -499,3 +499,23 @@ SELECT post_id, predicted, p_positive FROM ({_probability_sql(f"""
   ) m
   WHERE c.body IS NOT NULL AND c.body <> '' AND (d.header IS NULL OR c.body <> d.header)""", "dataset_id, post_id")})
 """
+
+CLASSIFIER_JOB_SQL = f"""
+WITH s AS ({_split_rows_sql()}),
+sizes AS (
+  SELECT dataset_id, CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) AS train_rows,
+    CAST(count(*) FILTER (WHERE split = 'test') AS BIGINT) AS test_rows
+  FROM s GROUP BY dataset_id
+),
+v AS (SELECT dataset_id, CAST(count(*) AS BIGINT) AS vocabulary FROM ({_vocabulary_sql()}) GROUP BY dataset_id),
+c AS (
+  SELECT dataset_id,
+    CAST(sum(n) FILTER (WHERE cell = 'TN') AS BIGINT) AS tn, CAST(sum(n) FILTER (WHERE cell = 'FP') AS BIGINT) AS fp,
+    CAST(sum(n) FILTER (WHERE cell = 'FN') AS BIGINT) AS fn, CAST(sum(n) FILTER (WHERE cell = 'TP') AS BIGINT) AS tp
+  FROM ({CONFUSION_MATRIX_SQL}) GROUP BY dataset_id
+)
+SELECT c.dataset_id, coalesce(sizes.train_rows, 0) AS train_rows, coalesce(sizes.test_rows, 0) AS test_rows,
+  coalesce(v.vocabulary, 0) AS vocabulary, c.tn, c.fp, c.fn, c.tp, a.auc
+FROM c LEFT JOIN sizes ON sizes.dataset_id = c.dataset_id LEFT JOIN v ON v.dataset_id = c.dataset_id
+LEFT JOIN ({ROC_AUC_SQL}) a ON a.dataset_id = c.dataset_id
+"""

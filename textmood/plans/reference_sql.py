@@ -17,6 +17,7 @@ from textmood.operators.corpus import (
 )
 from textmood.operators.features import (
     CLASSIFICATION_METRICS_SQL,
+    CLASSIFIER_JOB_SQL,
     CONFUSION_MATRIX_SQL,
     DISCRIMINATIVE_TERMS_SQL,
     INCREMENTAL_MODEL_UPDATE_SQL,
@@ -139,5 +140,7 @@ QUERIES = {
         "{current}", LATEST_POST_VERSIONS_SQL
     ),
     "lexicon_hits": LEXICON_HITS_SQL,
+    "classifier_job": CLASSIFIER_JOB_SQL,
+    "model_roundtrip": NB_PREDICT_SQL,
     "reupload_sentiment_drift": REUPLOAD_SENTIMENT_DRIFT_SQL,
 }
