@@ -519,3 +519,35 @@ SELECT c.dataset_id, coalesce(sizes.train_rows, 0) AS train_rows, coalesce(sizes
 FROM c LEFT JOIN sizes ON sizes.dataset_id = c.dataset_id LEFT JOIN v ON v.dataset_id = c.dataset_id
 LEFT JOIN ({ROC_AUC_SQL}) a ON a.dataset_id = c.dataset_id
 """
+
+
+def _corpus_cleaned_sql() -> str:
+    from textmood.functions.text import clean_text_sql
+
+    return f"""
+  SELECT dataset_id, doc_id, text, {clean_text_sql('text')} AS cleaned_text FROM (
+    SELECT p.dataset_id, min(p.post_id) AS doc_id, p.body AS text
+    FROM posts p JOIN datasets d ON p.dataset_id = d.dataset_id
+    WHERE p.body IS NOT NULL AND p.body <> '' AND p.body <> d.header
+    GROUP BY p.dataset_id, p.body
+  )"""
+
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH c AS ({_corpus_cleaned_sql()}),
+occ AS (
+  SELECT dataset_id, doc_id, text, term, count(*) AS tf
+  FROM (SELECT dataset_id, doc_id, text, unnest(regexp_extract_all(lower(cleaned_text), '[\\p{{L}}\\p{{N}}_]{{2,}}')) AS term FROM c)
+  GROUP BY ALL
+),
+n AS (SELECT dataset_id, count(*) AS nrows FROM c GROUP BY 1),
+df AS (SELECT dataset_id, term, count(*) AS df FROM occ GROUP BY 1, 2),
+raw AS (
+  SELECT o.dataset_id, o.doc_id, o.text, o.term, o.tf * (ln((1.0 + n.nrows) / (1.0 + df.df)) + 1.0) AS raw
+  FROM occ o JOIN df ON o.dataset_id = df.dataset_id AND o.term = df.term JOIN n ON o.dataset_id = n.dataset_id
+),
+w AS (SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY dataset_id, text)) AS weight FROM raw)
+SELECT dataset_id, doc_id, text, CAST(rank AS INTEGER) AS rank, term, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, text ORDER BY weight DESC, term) AS rank FROM w
+) WHERE rank <= 3
+"""

@@ -493,3 +493,54 @@ r AS (SELECT *, row_number() OVER (PARTITION BY dataset_id, label ORDER BY n DES
              max(n) OVER (PARTITION BY dataset_id, label) AS top FROM t)
 SELECT dataset_id, label, CAST(rank AS INTEGER) AS rank, term, n, n / top AS weight FROM r WHERE rank <= 200
 """
+
+
+def _llr_sql(k: str, n: str, x: str) -> str:
+    return f"(({k}) * ln(greatest({x}, 1e-10)) + (({n}) - ({k})) * ln(greatest(1.0 - ({x}), 1e-10)))"
+
+
+def _collocations_sql() -> str:
+    from textmood.functions.text import WS
+    from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
+
+    toks = f"""
+  SELECT dataset_id, label, regexp_extract_all(lower(regexp_replace(cleaned_text, '[[:punct:]]', '', 'g')), '[^{WS}]+') AS t
+  FROM ({SCORE_SENTIMENT_SQL}) WHERE label IN ('Positive', 'Negative')"""
+    p, p1, p2 = "(c2 / nw)", "(c12 / c1)", "((c2 - c12) / (nw - c1))"
+    g2 = (
+        f"2.0 * ({_llr_sql('c12', 'c1', p1)} + {_llr_sql('c2 - c12', 'nw - c1', p2)}"
+        f" - {_llr_sql('c12', 'c1', p)} - {_llr_sql('c2 - c12', 'nw - c1', p)})"
+    )
+    return f"""
+WITH tk AS ({toks}),
+sw AS (SELECT list(word) AS sw FROM stopwords),
+uni AS (
+  SELECT dataset_id, label, w AS word, count(*) AS c
+  FROM (SELECT dataset_id, label, unnest(t) AS w FROM tk) CROSS JOIN sw
+  WHERE NOT list_contains(sw.sw, w) GROUP BY ALL
+),
+tot AS (SELECT dataset_id, label, sum(c) AS nw FROM uni GROUP BY ALL),
+pairs AS (
+  SELECT dataset_id, label, t[i] AS word1, t[i + 1] AS word2
+  FROM (SELECT dataset_id, label, t, unnest(range(1, len(t))) AS i FROM tk)
+),
+bi AS (
+  SELECT dataset_id, label, word1, word2, count(*) AS n FROM pairs CROSS JOIN sw
+  WHERE NOT list_contains(sw.sw, word1) AND NOT list_contains(sw.sw, word2) GROUP BY ALL
+),
+j AS (
+  SELECT b.dataset_id, b.label, b.word1, b.word2, b.n, CAST(b.n AS DOUBLE) AS c12,
+    CAST(u1.c AS DOUBLE) AS c1, CAST(u2.c AS DOUBLE) AS c2, CAST(t.nw AS DOUBLE) AS nw
+  FROM bi b
+  JOIN uni u1 ON u1.dataset_id = b.dataset_id AND u1.label = b.label AND u1.word = b.word1
+  JOIN uni u2 ON u2.dataset_id = b.dataset_id AND u2.label = b.label AND u2.word = b.word2
+  JOIN tot t ON t.dataset_id = b.dataset_id AND t.label = b.label
+)
+SELECT dataset_id, label, word1, word2, CAST(n AS BIGINT) AS n, g2 FROM (
+  SELECT *, CASE WHEN nw = c1 OR nw = c2 THEN 0.0 ELSE {g2} END AS g2 FROM j
+) WHERE g2 > 30
+"""
+
+
+# Reference SQL (DuckDB) for significant phrases.
+LABEL_COLLOCATIONS_SQL = _collocations_sql()

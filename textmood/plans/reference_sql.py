@@ -18,6 +18,7 @@ from textmood.operators.corpus import (
 from textmood.operators.features import (
     CLASSIFICATION_METRICS_SQL,
     CLASSIFIER_JOB_SQL,
+    DOCUMENT_KEYWORDS_SQL,
     CONFUSION_MATRIX_SQL,
     DISCRIMINATIVE_TERMS_SQL,
     INCREMENTAL_MODEL_UPDATE_SQL,
@@ -60,6 +61,7 @@ from textmood.operators.reports import (
 from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT_SQL
 from textmood.operators.words import (
     FORMAT_TEXT_SQL,
+    LABEL_COLLOCATIONS_SQL,
     LABEL_TERM_WEIGHTS_SQL,
     LEMMATIZE_SQL,
     TOP_WORDS_BY_LABEL_SQL,
@@ -142,5 +144,7 @@ QUERIES = {
     "lexicon_hits": LEXICON_HITS_SQL,
     "classifier_job": CLASSIFIER_JOB_SQL,
     "model_roundtrip": NB_PREDICT_SQL,
+    "document_keywords": DOCUMENT_KEYWORDS_SQL,
+    "label_collocations": LABEL_COLLOCATIONS_SQL,
     "reupload_sentiment_drift": REUPLOAD_SENTIMENT_DRIFT_SQL,
 }
