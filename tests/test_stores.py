@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from textmood.plans.incremental import PostVersionStore
 from textmood.sources.results import store, write_table
 
@@ -59,3 +61,33 @@ def test_csv_uploads_round_trip(spark, scratch):
     assert got == want
     one, header = read_text_csv(spark, os.path.join(root, "dataset_id=8"))
     assert header == " body" and sorted(r.text for r in one.collect()) == sorted(bodies[:3])
+
+
+def test_csv_batches_per_file_reader(spark, scratch):
+    from textmood.sources.csv_text import read_csv_batches, write_text_csv
+
+    # made-up upload bodies for the test
+    a = os.path.join(scratch, "a")
+    b = os.path.join(scratch, "b")
+    write_text_csv(spark.createDataFrame([("x",), ("Text",), ("text",)], "text string"), "Text", a)
+    write_text_csv(spark.createDataFrame([("y",), ("y",)], "text string"), "tweet", b)
+    got = sorted(map(tuple, read_csv_batches(spark, {1: a, 2: b}).collect()))
+    assert got == [(1, "text"), (1, "x"), (2, "y"), (2, "y")]
+
+
+def test_checked_posts_split_every_row_once(spark, scratch):
+    import datetime as dt
+
+    from textmood.operators.corpus import write_checked_posts
+
+    t = dt.datetime(2026, 3, 1)
+    posts = spark.createDataFrame(
+        [(1, 10, "ok"), (2, 10, None), (3, 10, "h"), (4, 99, "ok"), (5, 10, " "), (5, 10, " ")],
+        "post_id long, dataset_id long, body string",
+    ).withColumn("received_at", F.lit(t))
+    datasets = spark.createDataFrame([(10, "h")], "dataset_id long, header string")
+    clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "q")
+    write_checked_posts(posts, datasets, clean, quarantine)
+    assert sorted(r.post_id for r in spark.read.parquet(clean).collect()) == [1]
+    q = sorted((r.post_id, r.reason) for r in spark.read.parquet(quarantine).collect())
+    assert q == [(2, "null_body"), (3, "header_repeat"), (4, "unknown_dataset"), (5, "blank_body"), (5, "blank_body")]
