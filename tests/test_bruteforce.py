@@ -108,3 +108,23 @@ def test_lemmas_match_python(spark, folder):
     lem = words.lemmatize(toks, words.Lemmatizer(nouns_df, exc_df), ["dataset_id"])
     for r in lem.collect():
         assert r.lemma == py_lemma(r.token, nouns, exc), r.token
+
+
+def test_join_fallbacks_agree_with_inlined_paths(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    posts = spark.read.parquet(f"{folder}/posts.parquet")
+    lex_df = spark.read.parquet(f"{folder}/lexicon.parquet")
+    cleaned = posts.where(F.col("body").isNotNull()).select("body").distinct().withColumn("c", clean_text(F.col("body")))
+    cols = ["body", "polarity", "subjectivity", "label", "n_heads", "heads"]
+    inline = sentiment.add_scores(cleaned, "c", sentiment.Lexicon.from_table(lex_df), keep_heads=True).select(*cols)
+    joined = sentiment.add_scores(cleaned, "c", sentiment.Lexicon.from_table(lex_df, max_entries=10), keep_heads=True).select(*cols)
+    assert sorted(map(tuple, inline.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
+
+    nouns_df = spark.read.parquet(f"{folder}/nouns.parquet")
+    exc_df = spark.read.parquet(f"{folder}/noun_exceptions.parquet")
+    stop = [r.word for r in spark.read.parquet(f"{folder}/stopwords.parquet").collect()]
+    c = corpus.prepare_corpus(posts, spark.read.parquet(f"{folder}/datasets.parquet"))
+    toks = words.format_text(c, stop)
+    a = words.lemmatize(toks, words.Lemmatizer(nouns_df, exc_df), ["dataset_id"])
+    b = words.lemmatize(toks, words.Lemmatizer(nouns_df, exc_df, max_inline=10), ["dataset_id"])
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
