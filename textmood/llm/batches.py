@@ -1,4 +1,4 @@
-"""Helpers for functions that read texts in Arrow batches."""
+"""Helpers for operators that read whole texts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def text_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
@@ -27,3 +29,19 @@ def text_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[in
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings; null is the empty text."""
     return [text or "" for text in texts.to_pylist()]
+
+
+def matched_once(docs: DataFrame, chosen: DataFrame, text: str, key: str) -> DataFrame:
+    """Join ``docs`` with the rows of ``chosen`` that name them by ``_key`` and ``_hash``.
+
+    ``_hash`` is ``xxhash64`` of the text. Rows of ``docs`` that repeat key and
+    text count as one, so each row of ``chosen`` gives one row. The texts are
+    shuffled once.
+    """
+    same = Window.partitionBy("_key", "_hash").orderBy("_key")
+    once = docs.withColumns({"_key": F.col(key), "_hash": F.xxhash64(text)}).withColumn("_copy", F.row_number().over(same))
+    names = {name: f"_chosen{name}" for name in ("_key", "_hash")}
+    other = chosen.withColumnsRenamed(names)
+    return once.where("_copy = 1").join(
+        other, F.col("_key").eqNullSafe(F.col("_chosen_key")) & (F.col("_hash") == F.col("_chosen_hash"))
+    )

@@ -21,6 +21,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmood.llm.batches import matched_once
+
 #: Words are separated by ASCII white space.
 WORD = "[^ \\t-\\r]+"
 #: Places in a text where a word begins behind white space.
@@ -124,6 +126,29 @@ def mix_sources(
     )
 
 
+def mixed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", **settings: str) -> DataFrame:
+    """The mix as rows with the columns of ``docs``: a document's text once for each time it is taken.
+
+    Where the mix takes only some blocks of a document, the text consists of
+    these, in order. ``n_chars``, if there is such a column, follows the text.
+    """
+    mix = mix_sources(docs, text, key, **settings)
+    parts = mix.pieces.groupBy("source_number", "place", "epoch").agg(
+        F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_parts"), F.sum("words").alias("_taken")
+    )
+    chosen = mix.documents.join(parts, ["source_number", "place"]).select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), "_parts", "_taken"
+    )
+    words = F.split(F.regexp_replace(text, "^[ \\t-\\r]+", ""), WORD_START)
+    cut = F.transform("_parts", lambda part: F.array_join(F.slice("_words", part.first_word + 1, part.words), ""))
+    whole = F.col("_taken") == F.col("_size")
+    taken = matched_once(docs, chosen, text, key).withColumn("_words", F.when(~whole, words))
+    taken = taken.withColumn(text, F.when(whole, F.col(text)).otherwise(F.array_join(cut, "")))
+    if "n_chars" in docs.columns:
+        taken = taken.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return taken.select(*docs.columns)
+
+
 def _placed(docs: DataFrame, buckets: int) -> DataFrame:
     """Give every document its ``place`` and the words ``before`` it in its source."""
     docs = docs.withColumn("bucket", F.pmod(F.xxhash64("key", "text_hash"), F.lit(buckets)))

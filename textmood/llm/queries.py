@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.llm import mixing, packing, secret_scan, simhash, token_counts, toxicity, url_filter, warc
+from textmood.llm import graph_links, mixing, packing, secret_scan, simhash, token_counts, toxicity, url_filter, warc
 from textmood.llm.url_filter import Rule
 from textmood.session import fresh_folder
 from textmood.sources.tables import read_table
@@ -112,7 +112,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed, by rule or by the model learned from ruled URLs."""
+    """Whether each page's URL is allowed, by rule or else by the model."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
@@ -125,3 +125,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_index(spark, archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding within its label, and which one of each component to keep."""
+    found = graph_links.link_embeddings(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

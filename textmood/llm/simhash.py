@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmood.llm.batches import strings
+from textmood.llm.batches import matched_once, strings
 from textmood.llm.components import connected_components
 
 BITS = 64
@@ -128,18 +128,33 @@ def near_duplicates(
 ) -> DataFrame:
     """Every row's fingerprint and the component of near copies it belongs to.
 
-    Returns ``key``, ``fingerprint`` (signed long) and ``component_id``: the
-    smallest key that is reached over links of ``most_bits`` or fewer
-    differing bits, null only if all keys there are null. Rows with repeated
-    or null keys keep a row each. Rows are matched by fingerprint alone, so
-    a group of equal texts is one entry however large it is.
+    Returns ``key``, ``text_hash``, ``fingerprint`` (signed long),
+    ``component_id`` and ``kept``. A component is what links of ``most_bits``
+    or fewer differing bits connect; its id is its smallest key, null only
+    if all its keys are. ``kept`` marks the document with that key, and of
+    several the one with the smallest ``text_hash``; rows that repeat both
+    are all marked. Rows are matched by fingerprint alone, so a group of
+    equal texts is one entry however large it is.
     """
-    marked = docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
-    first = marked.groupBy("fingerprint").agg(F.min("key").alias("first")).checkpoint()
+    row = F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash")
+    marked = docs.select(
+        F.col(key).alias("key"),
+        F.xxhash64(text).alias("text_hash"),
+        fingerprint(F.col(text), shingle_words).alias("fingerprint"),
+    ).checkpoint()
+    first = marked.groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
     roots = connected_components(close_fingerprints(first.select("fingerprint"), most_bits))
     rooted = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("lowest"))
+    groups = rooted.join(lowest, "root").select("fingerprint", "lowest")
+    return marked.join(groups, "fingerprint").select(
+        F.col("key").alias(key), "text_hash", "fingerprint", F.col("lowest.key").alias("component_id"), (row == F.col("lowest")).alias("kept")
+    )
+
+
+def without_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", **settings: int) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of each component is kept."""
+    kept = near_duplicates(docs, text, key, **settings).where("kept").select(F.col(key).alias("_key"), F.col("text_hash").alias("_hash")).distinct()
+    return matched_once(docs, kept, text, key).select(*docs.columns)

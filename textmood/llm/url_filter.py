@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.llm.batches import strings, text_slices
@@ -24,7 +24,23 @@ GRAMS = (3, 4, 5)
 FEATURES = 1 << 16
 #: Labelled URLs that the model is trained on, at most.
 SAMPLE = 5_000
-STEPS, RATE, PENALTY = 150, 0.5, 1e-4
+STEPS, RATE, PENALTY = 300, 0.5, 1e-4
+
+#: Words in the names of sites whose pages are no use as training text: gambling, pills, adults only, advertising, spam.
+UNWANTED = """
+casino poker slots jackpot roulette bets betting gamble lottery win prize pills pharmacy viagra cialis steroids
+diet adult porn xxx sex escort webcam ads adserver adclick banner popup track tracker affiliate clickbait spam
+linkfarm farm seo backlinks replica payday loans crypto-doubler free cheap
+""".split()
+#: Words in the names of ordinary sites.
+WANTED = """
+news weather library school university museum recipes garden science history travel music sports football wiki docs
+forum health hospital city council parliament court law economy finance energy railway airport hotel restaurant
+bakery cinema theatre gallery photo design software research physics chemistry biology medicine astronomy geology
+ocean forest mountain river village market books journal magazine radio television people family children teachers
+students engineers farmers nature animals birds plants water climate archive museum-shop open-data north south east
+west river-side old-town new-town market-hall reading-room
+""".split()
 
 
 @dataclass(frozen=True)
@@ -36,6 +52,18 @@ class Rule:
     path: str = "/"
 
 
+def example_urls(spark: SparkSession) -> DataFrame:
+    """A small labelled table, ``host``, ``path`` and ``verdict``, made from the words above."""
+    rows = []
+    for verdict, words in ((BLOCK, UNWANTED), (ALLOW, WANTED)):
+        for i, word in enumerate(words):
+            other = words[(7 * i + 3) % len(words)]
+            end, lang = ("com", "org", "net")[i % 3], ("en", "de", "fr", "es")[i % 4]
+            sites = [f"{word}.{end}", *(f"{part}.{word}-{other}.{end}" for part in ("www", "m", "blog"))]
+            rows += [(site, f"/{lang}/{i}", verdict) for site in sites]
+    return spark.createDataFrame(rows, "host string, path string, verdict string")
+
+
 def url_host(url: Column) -> Column:
     """The part between the first ``://`` and ``/``, ``?``, ``#`` or the end, A-Z in lower case; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -118,8 +146,8 @@ def block_score(host: Column, path: Column, weights: np.ndarray) -> Column:
 def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None = None, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to the rows of ``pages``.
 
-    ``labelled`` has ``host``, ``path`` and ``verdict`` of known URLs; by
-    default these are the pages that the rules decide. ``rule`` is null
+    ``labelled`` has ``host``, ``path`` and ``verdict`` of known URLs; the
+    default is ``example_urls``. ``rule`` is null
     where the model decides. Null URLs and those without ``://`` have an
     empty host and path and are judged like others.
     """
@@ -127,7 +155,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None =
     split = pages.select(*columns, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     ruled = split.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
     if labelled is None:
-        labelled = ruled.where("fitting is not null").select("host", "path", "fitting.verdict")
+        labelled = example_urls(pages.sparkSession)
     score = block_score(F.col("host"), F.col("path"), train(labelled))
     return ruled.withColumn("score", score).select(
         *columns,
