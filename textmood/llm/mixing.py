@@ -119,7 +119,8 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = source_targets(sizes, weights, amount, most).checkpoint()
     placed = _placed(sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))), isqrt(sized.count()) + 1)
-    pieces = _pieces(placed).join(_slots(sources, seed), ["number", "block"])
+    # There are more slots than the optimizer expects, so it must not broadcast them.
+    pieces = _pieces(placed).join(_slots(sources, seed).hint("merge"), ["number", "block"])
     return Mix(
         placed.select(F.col("key").alias(key), "text_hash", F.col("number").alias("source_number"), "place", "size", "source_size", "target"),
         pieces.select(F.col("number").alias("source_number"), "place", "epoch", "first_word", "words", "shard", "slot"),
@@ -191,7 +192,8 @@ def _slots(sources: DataFrame, seed: int) -> DataFrame:
     # Slots are numbered in runs, which are spread before they are written out.
     runs = counted.withColumn("shards", shards).select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_SLOTS))).alias("run"))
     last = F.least(F.col("slots"), (F.col("run") + 1) * SHARD_SLOTS) - 1
-    slots = runs.repartition("number", "run").select("*", F.explode(F.sequence(F.col("run") * SHARD_SLOTS, last)).alias("slot"))
+    parts = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = runs.repartition(parts, "number", "run").select("*", F.explode(F.sequence(F.col("run") * SHARD_SLOTS, last)).alias("slot"))
     key = F.xxhash64(F.lit(seed), "number")
     return slots.select(
         "number",
