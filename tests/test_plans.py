@@ -32,3 +32,13 @@ def test_corpus_scan_is_pruned_and_filtered(spark, data_dir):
     plan = _plan(runs.prepare_corpus(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<post_id:bigint,dataset_id:bigint,body:string>" in plan
     assert "IsNotNull(body)" in plan
+
+
+def test_split_covers_batches_that_are_too_small_to_train_on(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    rows, split = runs.training_set(spark, folder), runs.train_test_split(spark, folder)
+    keys = ["dataset_id", "source_text"]
+    assert split.count() == rows.count() and split.select(keys).exceptAll(rows.select(keys)).isEmpty()
+    small = runs.training_gate(spark, folder).where("not passes and non_neutral > 0").select("dataset_id")
+    assert split.join(small, "dataset_id", "left_semi").count() > 0
+    assert runs.nb_predict(spark, folder).join(small, "dataset_id", "left_semi").isEmpty()

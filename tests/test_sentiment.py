@@ -101,6 +101,12 @@ def test_validation_lists_every_problem(spark):
         Lexicon.from_table(spark.createDataFrame(rows, SCHEMA))
 
 
+def test_many_problems_are_still_reported_as_problems(spark):
+    rows = [(f"word{i}", 5.0, 0.5, 1.0, "word") for i in range(21)]
+    with pytest.raises(LexiconError, match="and more"):
+        Lexicon.from_table(spark.createDataFrame(rows, "word string, polarity double, subjectivity double, intensity double, kind string"))
+
+
 def test_clean_lexicon_has_no_problems(spark):
     assert validate_lexicon(spark.createDataFrame(LEXICON, SCHEMA)).count() == 0
 

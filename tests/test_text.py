@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmood.functions.numbers import percent_text
-from textmood.functions.text import clean_text, content_tokens, terms
+from textmood.functions.text import clean_text, content_tokens, terms, word_tokens
 
 CLEANING = [
     ("RT @bob_1: I love #Spark 3!", "I love Spark"),
@@ -74,3 +74,8 @@ def test_percent_text_rounds_half_even_on_exact_fraction(spark):
     assert got == ["6.2%", "18.8%", "33.3%", "100.0%", None, "0.0%", "12.5%"]
     got2 = [r[0] for r in df.select(percent_text("k", "n", 2)).collect()]
     assert got2[0] == "6.25%" and got2[2] == "33.33%" and got2[6] == "12.50%"
+
+
+def test_lower_case_goes_character_by_character(spark):
+    row = spark.createDataFrame([("İZMİR ΟΔΟΣ",)], "t string").select(word_tokens(F.col("t")).alias("w")).first()
+    assert row.w == ["izmir", "οδοσ"]

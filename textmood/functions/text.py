@@ -68,9 +68,14 @@ def strip_ascii_punct(text: Column) -> Column:
     return F.regexp_replace(text, r"\p{Punct}", "")
 
 
+def lower_simple(text: Column) -> Column:
+    """Lower case, character by character: ``İ`` gives ``i``, and ``Σ`` gives ``σ`` at word ends too."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))
+
+
 def word_tokens(cleaned: Column) -> Column:
     """Lower-cased tokens of cleaned text, punctuation removed, stopwords kept."""
-    return split_ws(F.lower(strip_ascii_punct(cleaned)))
+    return split_ws(lower_simple(strip_ascii_punct(cleaned)))
 
 
 def content_tokens(cleaned: Column, stopwords: list[str]) -> Column:
@@ -87,7 +92,7 @@ def content_tokens(cleaned: Column, stopwords: list[str]) -> Column:
 
 def terms(text: Column) -> Column:
     """Model terms: lower-cased maximal runs of 2+ letters, numbers or ``_``."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[{WORD_CHARS}]{{2,}}"), 0)
+    return F.regexp_extract_all(lower_simple(text), F.lit(f"[{WORD_CHARS}]{{2,}}"), 0)
 
 
 def has_word_char(text: Column) -> Column:

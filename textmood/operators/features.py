@@ -242,8 +242,6 @@ SELECT s.dataset_id, s.text AS source_text,
   CASE WHEN ('0x' || substr(md5('26105111:' || s.cleaned_text), 1, 8))::UBIGINT < 0.05 * 4294967296
        THEN 'test' ELSE 'train' END AS split
 FROM scored s
-JOIN (SELECT dataset_id FROM scored WHERE polarity <> 0 GROUP BY dataset_id HAVING count(*) > 200) g
-  ON s.dataset_id = g.dataset_id
 WHERE s.polarity <> 0
 """)
 

@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 
 from textmood.functions.arrays import let
 from textmood.functions.lookup import TableTooLarge, collect_bounded, is_within
-from textmood.functions.text import WS, clean_text, split_ws
+from textmood.functions.text import WS, clean_text, lower_simple, split_ws
 
 KINDS = ("word", "modifier", "negator")
 
 # Largest lexicon inlined into expressions.
+LISTED_PROBLEMS = 20
 MAX_LEXICON_ENTRIES = 50_000
 
 
@@ -53,7 +54,7 @@ def validate_lexicon(lexicon: DataFrame) -> DataFrame:
     or outside [0, 1]) and ``bad_intensity`` (null or not above 0).
     """
     word = F.col("word")
-    norm = F.regexp_replace(F.lower(word), f"^[{WS}]+|[{WS}]+\\z", "")
+    norm = F.regexp_replace(lower_simple(word), f"^[{WS}]+|[{WS}]+\\z", "")
     checked = lexicon.withColumn("_norm", norm).withColumn(
         "_dups", F.count("*").over(_by_norm())
     )
@@ -103,10 +104,10 @@ class Lexicon:
     @classmethod
     def from_table(cls, lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> "Lexicon":
         """Validate the lexicon table and load it; refuse to score on problems."""
-        bad = collect_bounded(validate_lexicon(lexicon), 20, "problem list")
+        bad = validate_lexicon(lexicon).limit(LISTED_PROBLEMS + 1).collect()
         if bad:
-            listed = ", ".join(f"{r['word']!r}: {r['problem']}" for r in bad)
-            raise LexiconError(f"lexicon has problems: {listed}")
+            listed = ", ".join(f"{r['word']!r}: {r['problem']}" for r in bad[:LISTED_PROBLEMS])
+            raise LexiconError(f"lexicon has problems: {listed}{' and more' * (len(bad) > LISTED_PROBLEMS)}")
         table = lexicon.select(*LEXICON_COLUMNS)
         if not is_within(table, max_entries):
             return cls((), table)
@@ -226,7 +227,7 @@ def sentiment_of(cleaned: Column, lexicon: Lexicon) -> Column:
         )
         return let(hits, with_hits)
 
-    return let(split_ws(F.lower(cleaned)), with_tokens)
+    return let(split_ws(lower_simple(cleaned)), with_tokens)
 
 
 def add_scores(
@@ -288,7 +289,7 @@ def _add_scores_by_join(df: DataFrame, cleaned_col: str, lexicon: DataFrame, kee
     from pyspark.sql import Window
 
     texts = df.select(F.col(cleaned_col).alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    toks = texts.select("_t", F.posexplode(split_ws(F.lower(F.col("_t")))).alias("pos", "word"))
+    toks = texts.select("_t", F.posexplode(split_ws(lower_simple(F.col("_t")))).alias("pos", "word"))
     hits = toks.join(lexicon, "word")
     w = Window.partitionBy("_t").orderBy("pos")
     prev_adj = F.lag("pos").over(w) == F.col("pos") - 1

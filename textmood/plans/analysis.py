@@ -158,6 +158,11 @@ class Analysis:
     def gate(self) -> DataFrame:
         return features.training_gate(self.training, self.datasets, self.min_rows)
 
+    @cached_property
+    def all_split(self) -> DataFrame:
+        """Every training row with its ``split``; the gate applies to the model stages only."""
+        return features.train_test_split(self.training, None, self.seed, self.test_fraction)
+
     @cached_property
     def split(self) -> DataFrame:
         """Rows of passing batches with ``split`` and per-row term counts ``tf``."""

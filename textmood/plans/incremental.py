@@ -22,7 +22,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.functions.lookup import collect_bounded
 from textmood.operators import classifier, posts
 from textmood.operators.sentiment import Lexicon
 from textmood.plans.analysis import Analysis
@@ -49,7 +48,9 @@ class _Versioned:
     def _latest_version(self) -> int:
         try:
             row = self.spark.read.parquet(f"{self.folder}/_versions").agg(F.max("v")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return 0
         return int(row[0] or 0)
 
@@ -135,13 +136,12 @@ class CountStore(_Versioned):
     def terms(self) -> DataFrame:
         return self._read("terms", TERM_SCHEMA)
 
-    def merged_batches(self) -> set[str]:
-        rows = collect_bounded(self._read("merged", MERGED_SCHEMA), 1_000_000, "merged batch list")
-        return {r[0] for r in rows}
+    def has_merged(self, batch: str) -> bool:
+        return not self._read("merged", MERGED_SCHEMA).where(F.col("batch") == batch).isEmpty()
 
     def merge(self, train_rows: DataFrame, batch: str) -> bool:
         """Add the counts of ``train_rows`` (with ``tf``); False if ``batch`` was merged before."""
-        if batch in self.merged_batches():
+        if self.has_merged(batch):
             return False
         new_classes = classifier.class_counts(train_rows)
         new_terms = classifier.term_class_counts(train_rows)

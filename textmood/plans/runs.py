@@ -192,8 +192,8 @@ def training_gate(spark: SparkSession, folder: str, min_rows: int = features.MIN
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Seeded 95/5 split of the training rows of passing batches."""
-    return Analysis(spark, folder).split.select("dataset_id", "source_text", "split")
+    """Seeded 95/5 split of every training row, also of batches too small to train on."""
+    return Analysis(spark, folder).all_split.select("dataset_id", "source_text", "split")
 
 
 def tfidf_vocabulary(spark: SparkSession, folder: str, max_terms: int = features.MAX_TERMS) -> DataFrame:
