@@ -105,6 +105,11 @@ def links_back(kept: np.ndarray, nearest: np.ndarray, degree: int = DEGREE) -> n
     return back
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """The pairs of two lists of numbers below ``count``, in order and without repeats."""
+    return np.column_stack(np.divmod(np.unique(left * count + right), count))
+
+
 def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
     """Pairs (query, other) with a cosine of ``least`` or more, as found from the medoid."""
     medoid = int((units @ units.mean(axis=0)).argmax())
@@ -137,7 +142,8 @@ def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: flo
     while len(front):
         part, front = front[:CHUNK], front[CHUNK:]
         ask, to = np.repeat(part[:, 0], graph.shape[1]), graph[part[:, 1]].ravel()
-        pairs = np.unique(np.column_stack([ask, to])[~seen[ask, to]], axis=0)
+        fresh = ~seen[ask, to]
+        pairs = distinct_pairs(ask[fresh], to[fresh], len(units))
         seen[pairs[:, 0], pairs[:, 1]] = True
         near = np.einsum("nd,nd->n", units[queries[pairs[:, 0]]], units[pairs[:, 1]])
         found.append(pairs[near >= least])
@@ -155,8 +161,8 @@ def audited_search(units: np.ndarray, graph: np.ndarray, least: float) -> np.nda
         beam *= 2
     parts = [search(units, graph, np.arange(at, min(at + 512, len(units))), least, beam) for at in range(0, len(units), 512)]
     pairs = np.concatenate(parts)
-    pairs = np.concatenate([pairs, pairs[:, ::-1]])
-    return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    return distinct_pairs(pairs.ravel(), pairs[:, ::-1].ravel(), len(units))
 
 
 def _local_roots(count: int, pairs: np.ndarray) -> np.ndarray:
