@@ -7,7 +7,7 @@ they lie in different directions. A vector's adjacency lists from all its
 shards are united. From a shard's medoid a greedy search walks towards each
 of its vectors and, once near enough, expands over everything in range. All
 links are verified by cosines in double precision. Each search audits its
-recall against brute force on a few members and widens its beam if it falls
+recall against brute force on a few members and expands further if it falls
 short.
 
 Equal vectors are one node. A shard with more nodes than fit one task is
@@ -35,14 +35,14 @@ OVERLAP = 3
 DEGREE, CANDIDATES, SLACK = 24, 64, 1.2
 #: Vectors that should keep a link to each vector.
 LEAST_KNOWN = 8
-#: Nodes that a search keeps in view at first.
+#: Nodes that a search keeps in view.
 BEAM = 16
 #: Members whose links are audited, and the share that must be found.
 AUDITED, RECALL = 16, 0.97
-#: Range expansion also passes through nodes that are out of range by this much.
+#: Range expansion also passes through nodes that are out of range by this much at first.
 MARGIN = 0.01
-#: Pairs whose cosines are computed at once.
-CHUNK = 1 << 14
+#: Queries that are searched for, and pairs that are looked up, at once.
+QUERIES, PAIRS = 512, 1 << 18
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -105,20 +105,21 @@ def links_back(kept: np.ndarray, nearest: np.ndarray, degree: int = DEGREE) -> n
     return back
 
 
-def distinct_pairs(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
-    """The pairs of two lists of numbers below ``count``, in order and without repeats."""
-    return np.column_stack(np.divmod(np.unique(left * count + right), count))
+def search(
+    units: np.ndarray, graph: np.ndarray, linked: np.ndarray, queries: np.ndarray, least: float, margin: float
+) -> np.ndarray:
+    """Which vectors each query finds from the medoid with a cosine of ``least`` or more: a row per query.
 
-
-def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-    """Pairs (query, other) with a cosine of ``least`` or more, as found from the medoid."""
+    ``linked`` has a one where ``graph`` links two vectors, in either direction.
+    Expansion follows it, also through vectors out of range by up to ``margin``.
+    """
     medoid = int((units @ units.mean(axis=0)).argmax())
     count, rows = len(queries), np.arange(len(queries))
     seen = np.zeros((count, len(units) + 1), bool)
     seen[:, [medoid, -1]] = True
-    view = np.full((count, beam), -1)
-    score = np.full((count, beam), -np.inf)
-    done = np.ones((count, beam), bool)
+    view = np.full((count, BEAM), -1)
+    score = np.full((count, BEAM), -np.inf)
+    done = np.ones((count, BEAM), bool)
     view[:, 0], done[:, 0] = medoid, False
     score[:, 0] = units[queries] @ units[medoid]
     while not done.all():
@@ -131,38 +132,42 @@ def search(units: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: flo
         near = np.where(fresh >= 0, np.einsum("qnd,qd->qn", units[fresh], units[queries]), -np.inf)
         view, score = np.hstack([view, fresh]), np.hstack([score, near])
         done = np.hstack([done, fresh < 0])
-        best = np.argsort(-score, axis=1, kind="stable")[:, :beam]
+        best = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
         view, score, done = (np.take_along_axis(table, best, axis=1) for table in (view, score, done))
-    # Expansion starts from what is in view and passes through all that is in range, or nearly.
-    ask, to = np.nonzero(score >= least - MARGIN)
-    front = np.column_stack([ask, view[ask, to]])
-    seen[:, :-1] = False
-    seen[front[:, 0], front[:, 1]] = True
-    found = [front[score[ask, to] >= least]]
-    while len(front):
-        part, front = front[:CHUNK], front[CHUNK:]
-        ask, to = np.repeat(part[:, 0], graph.shape[1]), graph[part[:, 1]].ravel()
-        fresh = ~seen[ask, to]
-        pairs = distinct_pairs(ask[fresh], to[fresh], len(units))
-        seen[pairs[:, 0], pairs[:, 1]] = True
-        near = np.einsum("nd,nd->n", units[queries[pairs[:, 0]]], units[pairs[:, 1]])
-        found.append(pairs[near >= least])
-        front = np.concatenate([front, pairs[near >= least - MARGIN]])
-    pairs = np.concatenate(found)
-    return np.column_stack([queries[pairs[:, 0]], pairs[:, 1]])
+    # All queries expand together: one step leads from their fronts to all neighbours at once.
+    front, found = (np.zeros((count, len(units)), bool) for _ in range(2))
+    for table, bound in ((front, least - margin), (found, least)):
+        ask, to = np.nonzero(score >= bound)
+        table[ask, view[ask, to]] = True
+    seen = front.copy()
+    while front.any():
+        through = np.flatnonzero(front.any(axis=0))
+        fresh = (front[:, through].astype(np.float32) @ linked[through] > 0) & ~seen
+        seen |= fresh
+        reached = np.flatnonzero(fresh.any(axis=0))
+        near = units[queries] @ units[reached].T
+        found[:, reached] |= fresh[:, reached] & (near >= least)
+        front = np.zeros_like(front)
+        front[:, reached] = fresh[:, reached] & (near >= least - margin)
+    return found
 
 
 def audited_search(units: np.ndarray, graph: np.ndarray, least: float) -> np.ndarray:
-    """Search for every vector, with a beam that is wide enough for the audited ones."""
-    audited = np.unique(np.linspace(0, len(units) - 1, AUDITED).astype(np.int64))
+    """Pairs found by a search for every vector, as wide as the audited ones need it."""
+    count = len(units)
+    linked = np.zeros((count, count + 1), np.float32)
+    linked[np.arange(count)[:, None], graph] = 1
+    linked = np.maximum(linked[:, :-1], linked[:, :-1].T)
+    audited = np.unique(np.linspace(0, count - 1, AUDITED).astype(np.int64))
     truth = int((units[audited] @ units.T >= least).sum())
-    beam = BEAM
-    while beam < len(units) and len(search(units, graph, audited, least, beam)) < RECALL * truth:
-        beam *= 2
-    parts = [search(units, graph, np.arange(at, min(at + 512, len(units))), least, beam) for at in range(0, len(units), 512)]
-    pairs = np.concatenate(parts)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    return distinct_pairs(pairs.ravel(), pairs[:, ::-1].ravel(), len(units))
+    margin = MARGIN
+    while margin < 2 and search(units, graph, linked, audited, least, margin).sum() < RECALL * truth:
+        margin *= 2
+    parts = [np.arange(at, min(at + QUERIES, count)) for at in range(0, count, QUERIES)]
+    found = np.concatenate([search(units, graph, linked, part, least, margin) for part in parts])
+    found |= found.T
+    np.fill_diagonal(found, False)
+    return np.argwhere(found)
 
 
 def _local_roots(count: int, pairs: np.ndarray) -> np.ndarray:
@@ -225,7 +230,7 @@ def link_embeddings(
     nodes = given.where("node is not null").groupBy("node").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("first")
     ).checkpoint()
-    tasks = _tasks(nodes.withColumn("centres", nearest_centres(nodes))).checkpoint()
+    tasks = _tasks(nodes.withColumn("centres", nearest_centres(nodes)).checkpoint()).checkpoint()
     shard = ["label", "dims", "shard", "one", "two"]
     lists = tasks.groupBy(*shard).applyInArrow(_adjacent, "node long, near array<long>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
@@ -275,7 +280,8 @@ def _linker(least: float) -> Callable[[pa.Table], pa.Table]:
         graph = np.full((len(nodes), int(place.max(initial=0)) + 1), -1)
         graph[owner, place] = at
         pairs = audited_search(_unit(shard["vector"]), graph, least)
-        pairs = pairs[_counted_here(shard, pairs)]
+        parts = [pairs[at : at + PAIRS] for at in range(0, len(pairs), PAIRS)]
+        pairs = np.concatenate([pairs[:0], *(part[_counted_here(shard, part)] for part in parts)])
         links = np.bincount(pairs[:, 0], copies[pairs[:, 1]], len(nodes)).astype(np.int64)
         return pa.table({"node": nodes, "links": links, "root": nodes[_local_roots(len(nodes), pairs)]})
 
