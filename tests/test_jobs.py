@@ -51,3 +51,13 @@ def test_report_round_trip_equals_summary(spark, folder):
 def test_word_report_returns_top_words(spark, folder):
     got = sorted(map(tuple, runs.word_report_job(spark, folder).collect()))
     assert got == sorted(map(tuple, runs.top_words(spark, folder).collect()))
+
+
+def test_word_tables_come_from_the_uploaded_records(spark, folder, scratch):
+    batch = spark.read.parquet(f"{folder}/datasets.parquet").first().dataset_id
+    # Texts made up for the test; no stored post has these words.
+    records = spark.createDataFrame([(batch, "qqzebra qqzebra good"), (batch, "qqzebra bad")], "dataset_id bigint, text string")
+    jobs.full_analysis_job(spark, folder, records, scratch)
+    counts = {r.lemma: r.n for r in spark.read.parquet(f"{scratch}/word_frequencies").collect()}
+    assert counts == {"qqzebra": 3, "good": 1, "bad": 1}
+    assert runs.nb_model(spark, folder).columns == Analysis(spark, folder).model.columns

@@ -42,3 +42,12 @@ def test_split_covers_batches_that_are_too_small_to_train_on(spark, data_dir):
     small = runs.training_gate(spark, folder).where("not passes and non_neutral > 0").select("dataset_id")
     assert split.join(small, "dataset_id", "left_semi").count() > 0
     assert runs.nb_predict(spark, folder).join(small, "dataset_id", "left_semi").isEmpty()
+
+
+def test_corpus_is_spread_between_the_batch_join_and_scoring(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(runs.clean_text(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("regexp_replace") < plan.index("REBALANCE_PARTITIONS") < plan.index("SortMergeJoin")

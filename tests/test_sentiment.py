@@ -120,3 +120,11 @@ def test_join_path_for_large_lexicons_agrees(spark, lexicon):
     a = {r.i: (r.polarity, r.subjectivity, r.label, r.n_heads, r.heads) for r in add_scores(df, "t", lexicon, keep_heads=True).collect()}
     b = {r.i: (r.polarity, r.subjectivity, r.label, r.n_heads, r.heads) for r in add_scores(df, "t", joined, keep_heads=True).collect()}
     assert a == b
+
+
+def test_large_lexicon_scores_like_a_small_one(spark):
+    words = [(f"w{i}", (i % 21 - 10) / 10, 0.5, 1.0, "word") for i in range(5_000)]
+    lexicon = Lexicon.from_table(spark.createDataFrame(words, SCHEMA))
+    texts = spark.createDataFrame([("w0 w20",), ("w4999",), ("w5000",)], "text string")
+    got = {r.text: r.polarity for r in add_scores(texts, "text", lexicon).collect()}
+    assert got == {"w0 w20": 0.0, "w4999": -0.9, "w5000": 0.0}

@@ -38,6 +38,8 @@ def prepare_corpus(posts: DataFrame, datasets: DataFrame) -> DataFrame:
 
     Rows whose ``dataset_id`` is not in ``datasets`` are left out.
     Comparison is exact: case, white space and Unicode form all count.
+    The texts are spread evenly afterwards: a join on ``dataset_id`` alone
+    would leave a large batch, and all later work on it, to one task.
     """
     usable = posts.where(F.col("body").isNotNull() & (F.col("body") != ""))
     groups = body_groups(usable)
@@ -45,6 +47,7 @@ def prepare_corpus(posts: DataFrame, datasets: DataFrame) -> DataFrame:
         groups.join(_headers(datasets), "dataset_id")
         .where(F.col("body") != F.col("header"))
         .select("dataset_id", "doc_id", F.col("body").alias("text"))
+        .hint("rebalance")
     )
 
 

@@ -24,6 +24,7 @@ literal map after a size check (see ``Lexicon.from_table``).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +84,7 @@ def _by_norm():
 
 
 LEXICON_COLUMNS = ["word", "polarity", "subjectivity", "intensity", "kind"]
+ENTRY_TYPE = "struct<kind:string,polarity:double,subjectivity:double,intensity:double>"
 
 
 @dataclass(frozen=True)
@@ -123,22 +125,13 @@ class Lexicon:
     def lookup(self, token: Column) -> Column:
         """Struct (kind, polarity, subjectivity, intensity) for a hit, else null."""
         if not self.entries:
-            return F.lit(None).cast(
-                "struct<kind:string,polarity:double,subjectivity:double,intensity:double>"
-            )
-        keys = F.array(*[F.lit(e[0]) for e in self.entries])
-        values = F.array(
-            *[
-                F.struct(
-                    F.lit(e[4]).alias("kind"),
-                    F.lit(float(e[1])).alias("polarity"),
-                    F.lit(float(e[2])).alias("subjectivity"),
-                    F.lit(float(e[3])).alias("intensity"),
-                )
-                for e in self.entries
-            ]
-        )
-        table = F.map_from_arrays(keys, values)
+            return F.lit(None).cast(ENTRY_TYPE)
+        # One literal for the whole lexicon: the plan is built in one step however many words it has.
+        entries = {
+            word: {"kind": kind, "polarity": float(pol), "subjectivity": float(subj), "intensity": float(k)}
+            for word, pol, subj, k, kind in self.entries
+        }
+        table = F.from_json(F.lit(json.dumps(entries)), f"map<string,{ENTRY_TYPE}>")
         return F.when(token.isin(self.words), table[token])
 
 

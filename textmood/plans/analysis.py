@@ -92,8 +92,8 @@ class Analysis:
         return kept
 
     def use_scored(self, scored: DataFrame) -> None:
-        """Start the later stages from an already scored (e.g. stored) corpus."""
-        self.__dict__["scored"] = scored
+        """Start the later stages, word tables included, from an already scored (e.g. stored) corpus."""
+        self.__dict__["scored"] = self.__dict__["cleaned"] = scored
 
     def persist_core(self) -> None:
         """Keep the scored corpus for the several reports a job writes."""

@@ -132,8 +132,11 @@ def lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One summary row per batch."""
-    return Analysis(spark, folder).run_summary
+    """One summary row per batch, written to a result folder and read back."""
+    from textmood.session import fresh_folder
+    from textmood.sources.results import store
+
+    return store(Analysis(spark, folder).run_summary, f"{fresh_folder(spark, 'summary')}/run_summary")
 
 
 # ---- words ------------------------------------------------------------------
@@ -217,8 +220,13 @@ def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nb_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Bernoulli naive Bayes term probabilities per batch and class."""
-    return Analysis(spark, folder).model
+    """Bernoulli naive Bayes term probabilities per batch and class, as the stored model has them."""
+    from textmood.session import fresh_folder
+    from textmood.sources.models import save_model
+
+    a = Analysis(spark, folder)
+    _, stored = save_model(a.vocabulary, a.model, fresh_folder(spark, "model"))
+    return stored.select(*a.model.columns)
 
 
 def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,12 +377,18 @@ def word_report_job(spark: SparkSession, folder: str) -> DataFrame:
         a.release()
 
 
-def classifier_job(spark: SparkSession, folder: str, reuse_model: bool = False) -> DataFrame:
-    """Train, evaluate and store a classifier per passing batch."""
+def classifier_job(
+    spark: SparkSession, folder: str, reuse_model: bool = False, out: str | None = None
+) -> DataFrame:
+    """Train, evaluate and store a classifier per passing batch.
+
+    Results go to ``out``, by default a new folder. With ``reuse_model`` a
+    model that an earlier run left in ``out`` is used instead of training.
+    """
     from textmood.plans import jobs
     from textmood.session import fresh_folder
 
-    return jobs.classifier_job(Analysis(spark, folder), fresh_folder(spark, "classifier"), reuse_model)
+    return jobs.classifier_job(Analysis(spark, folder), out or fresh_folder(spark, "classifier"), reuse_model)
 
 
 def report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
