@@ -79,3 +79,19 @@ def test_embedding_links_equal_brute_force(spark):
     want, got = close.sum(axis=1) - 1, np.array([found[i].n_links for i in range(len(units))])
     assert (got <= want).all() and got.sum() >= 0.97 * want.sum() > 500
     assert all((found[i].n_links, found[i].component_id) == (0, i) for i in range(9001, 9006))
+
+
+def test_a_large_group_with_many_centres_keeps_its_links(spark, monkeypatch):
+    # Small shards give the group as many centres as a far larger one has.
+    monkeypatch.setattr(graph_links, "SHARD", 40)
+    monkeypatch.setattr(graph_links, "BLOCK", 300)
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=64) + 0.12 * rng.normal(size=(600, 64))
+    pairs = np.repeat(rng.normal(size=(300, 64)), 2, axis=0) + 0.05 * rng.normal(size=(600, 64))
+    vectors = np.concatenate([group, pairs]).astype(np.float32)
+    frame = spark.createDataFrame([(i, vector.tolist(), 1) for i, vector in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = {row.vec_id: row.n_links for row in graph_links.link_embeddings(frame).collect()}
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert want[:600].sum() > 100_000 and [got[i] for i in range(600)] == want[:600].tolist()
+    assert sum(got[i] for i in range(600, 1200)) >= 0.9 * want[600:].sum() > 500

@@ -1,14 +1,18 @@
 """Near-duplicate embeddings by a robust-pruned neighbour graph.
 
-Every vector goes to the few cluster centres nearest to it, so the clusters'
-shards overlap. In each shard a flat graph is built as in DiskANN
+Every vector goes to the few clusters nearest to it, so the clusters'
+shards overlap. Centres that lie close together share one cluster: a large
+group of near copies, which has many of them, stays whole. A sample of
+vectors is compared with all others, and if too many of its links lie
+between shards, vectors go to more of them. In each shard a flat graph is built as in DiskANN
 (Subramanya et al., 2019): a vector keeps few neighbours, pruned so that
 they lie in different directions. A vector's adjacency lists from all its
 shards are united. From a shard's medoid a greedy search walks towards each
 of its vectors and, once near enough, expands over everything in range. All
 links are verified by cosines in double precision. Each search audits its
 recall against brute force on a few members and expands further if it falls
-short.
+short. Vectors that the found links join are then all compared with each
+other.
 
 Equal vectors are one node. A shard with more nodes than fit one task is
 dealt into blocks, and every two blocks meet in a task of their own.
@@ -16,10 +20,11 @@ dealt into blocks, and every two blocks meet in a task of their own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +34,10 @@ from textmood.llm.components import connected_components
 SHARD, BLOCK = 1_000, 2_000
 #: Cluster centres, at most; they are sent to every worker.
 MOST_CENTRES = 4_096
-#: Centres that a vector is assigned to.
+#: Clusters that a vector is assigned to at first.
 OVERLAP = 3
+#: Vectors that are compared with all others to see whether linked ones share a shard.
+SAMPLE = 512
 #: Neighbours that a vector keeps, of how many candidates, and how much closer a kept one must be to drop another.
 DEGREE, CANDIDATES, SLACK = 24, 64, 1.2
 #: Vectors that should keep a link to each vector.
@@ -43,6 +50,8 @@ AUDITED, RECALL = 16, 0.97
 MARGIN = 0.01
 #: Queries that are searched for, and pairs that are looked up, at once.
 QUERIES, PAIRS = 512, 1 << 18
+#: Stands for the shard of two vectors that share none.
+NOWHERE = np.iinfo(np.int64).max
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -165,11 +174,24 @@ def audited_search(units: np.ndarray, graph: np.ndarray, least: float) -> np.nda
         margin *= 2
     parts = [np.arange(at, min(at + QUERIES, count)) for at in range(0, count, QUERIES)]
     found = np.concatenate([search(units, graph, linked, part, least, margin) for part in parts])
+    ask, to = np.nonzero(graph >= 0)
+    to = graph[ask, to]
+    close = np.einsum("nd,nd->n", units[ask], units[to]) >= least
+    found[ask[close], to[close]] = True
+    for group in _joined(_local_roots(count, np.argwhere(found))):
+        found[np.ix_(group, group)] = units[group] @ units[group].T >= least
     found |= found.T
     np.fill_diagonal(found, False)
     return np.argwhere(found)
 
 
+def _joined(roots: np.ndarray) -> list[np.ndarray]:
+    """The rows of each root that has several."""
+    order = np.argsort(roots, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(roots[order])) + 1)
+    return [group for group in groups if len(group) > 1]
+
+
 def _local_roots(count: int, pairs: np.ndarray) -> np.ndarray:
     """Smallest row that each row reaches over ``pairs``."""
     roots = np.arange(count)
@@ -182,32 +204,102 @@ def _local_roots(count: int, pairs: np.ndarray) -> np.ndarray:
         roots = lower
 
 
-def nearest_centres(nodes: DataFrame) -> Column:
-    """Ids of the centres of its own label and dimension that a node is assigned to."""
+def merged_centres(units: np.ndarray, least: float) -> np.ndarray:
+    """The cluster of each centre, as the row of its first centre.
+
+    With r the distance of two vectors whose cosine is ``least``, centres up
+    to 4 r apart are merged. So if a vector lies within r of a centre, all
+    vectors linked to it have their nearest centre in the same cluster.
+    """
+    return _local_roots(len(units), np.argwhere(units @ units.T >= 1 - 16 * (1 - least) - 1e-9))
+
+
+def nearest_clusters(units: np.ndarray, centres: np.ndarray, clusters: np.ndarray, least: float, overlap: int) -> list[np.ndarray]:
+    """Clusters that each vector is assigned to, nearest first: one where that is sure to be enough, else ``overlap``."""
+    order = np.argsort(clusters, kind="stable")
+    ids, starts = np.unique(clusters[order], return_index=True)
+    likeness = units @ centres[order].T
+    likeness = np.maximum.reduceat(likeness, starts, axis=1)
+    best = np.argsort(-likeness, axis=1, kind="stable")[:, :overlap]
+    sure = likeness.max(axis=1) >= least
+    return [ids[row[:1] if alone else row] for row, alone in zip(best, sure)]
+
+
+def _by_kind(labels: pa.Array, vectors: pa.Array) -> dict[tuple[int, int], list[int]]:
+    """Rows of each label and dimension."""
+    kinds: dict[tuple[int, int], list[int]] = {}
+    for i, kind in enumerate(zip(labels.to_pylist(), pc.list_value_length(vectors).to_pylist())):
+        kinds.setdefault(kind, []).append(i)
+    return kinds
+
+
+def with_shards(nodes: DataFrame, least: float) -> DataFrame:
+    """``nodes`` with ``centres``: ids of the clusters of its own label and dimension that each is assigned to."""
     wanted = min(MOST_CENTRES, nodes.count() * OVERLAP // SHARD + 1)
-    rows = nodes.orderBy("node").limit(wanted).select("label", "vector").collect()
-    groups: dict[tuple[int, int], list[int]] = {}
-    for i, row in enumerate(rows):
-        groups.setdefault((row.label, len(row.vector)), []).append(i)
-    centres = {key: (np.array(ids), _unit(pa.array([rows[i].vector for i in ids]))) for key, ids in groups.items()}
+    rows = nodes.orderBy("node").limit(wanted).select("label", "vector").toArrow()
+    labels, vectors = rows["label"].combine_chunks(), rows["vector"].combine_chunks()
+    centres = {}
+    for kind, own in _by_kind(labels, vectors).items():
+        units = _unit(vectors.take(pa.array(own)))
+        centres[kind] = units, np.array(own)[merged_centres(units, least)]
+    most = max((len(np.unique(clusters)) for _, clusters in centres.values()), default=1)
+    overlap = OVERLAP
+    while True:
+        placed = nodes.withColumn("centres", _assigned(centres, least, overlap)).checkpoint()
+        if overlap >= most or shared_links(placed, least) >= RECALL:
+            return placed
+        overlap *= 2
 
+
+def _assigned(centres: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]], least: float, overlap: int) -> Column:
     @F.arrow_udf("array<int>")
     def assign(labels: pa.Array, vectors: pa.Array) -> pa.Array:
         found: list[list[int]] = [[-1]] * len(labels)
-        keys: dict[tuple[int, int], list[int]] = {}
-        for i, key in enumerate(zip(labels.to_pylist(), (len(vector) for vector in vectors))):
-            keys.setdefault(key, []).append(i)
-        for key, own in keys.items():
-            if key in centres:
-                ids, units = centres[key]
-                likeness = _unit(vectors.take(pa.array(own))) @ units.T
-                for i, best in zip(own, np.argsort(-likeness, axis=1, kind="stable")[:, :OVERLAP]):
-                    found[i] = ids[best].tolist()
+        for kind, own in _by_kind(labels, vectors).items():
+            if kind in centres:
+                for i, best in zip(own, nearest_clusters(_unit(vectors.take(pa.array(own))), *centres[kind], least, overlap)):
+                    found[i] = best.tolist()
         return pa.array(found, pa.list_(pa.int32()))
 
     return assign("label", "vector")
 
 
+def shared_links(placed: DataFrame, least: float) -> float:
+    """Share of a sample's links, to all vectors of their labels, whose two ends have a shard in common.
+
+    The lower one of the share of all links and the mean share of a vector,
+    so that neither large nor small groups decide alone.
+    """
+    sample = placed.orderBy(F.desc("node")).limit(SAMPLE).select("node", "label", "vector", "centres").toArrow().combine_chunks()
+    if not len(sample):
+        return 1.0
+    labels, vectors, centres = (sample[name].combine_chunks() for name in ("label", "vector", "centres"))
+    kinds = {kind: (np.array(own), _unit(vectors.take(pa.array(own)))) for kind, own in _by_kind(labels, vectors).items()}
+    names, table = sample["node"].to_numpy(), _shard_table(centres)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, shared = np.zeros((2, len(names)), np.int64)
+        for batch in batches:
+            nodes, own_table = batch["node"].to_numpy(), _shard_table(batch["centres"])
+            for kind, own in _by_kind(batch["label"], batch["vector"]).items():
+                if kind not in kinds:
+                    continue
+                asked, units = kinds[kind]
+                pairs = np.argwhere(_unit(batch["vector"].take(pa.array(own))) @ units.T >= least)
+                pairs = np.column_stack([np.array(own)[pairs[:, 0]], asked[pairs[:, 1]]])
+                pairs = pairs[nodes[pairs[:, 0]] != names[pairs[:, 1]]]
+                together = first_shared(own_table, table, pairs) != NOWHERE
+                links += np.bincount(pairs[:, 1], minlength=len(names))
+                shared += np.bincount(pairs[together, 1], minlength=len(names))
+        some = np.flatnonzero(links)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(links[some]), pa.array(shared[some])], ["asked", "links", "shared"])
+
+    counts = placed.select("node", "label", "vector", "centres").mapInArrow(compare, "asked long, links long, shared long")
+    counts = counts.groupBy("asked").agg(F.sum("links").alias("links"), F.sum("shared").alias("shared"))
+    found = counts.agg(F.sum("shared") / F.sum("links"), F.avg(F.col("shared") / F.col("links"))).first()
+    return min(found) if found[0] is not None else 1.0
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: not null, not zero, all components finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -230,7 +322,7 @@ def link_embeddings(
     nodes = given.where("node is not null").groupBy("node").agg(
         F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("first")
     ).checkpoint()
-    tasks = _tasks(nodes.withColumn("centres", nearest_centres(nodes)).checkpoint()).checkpoint()
+    tasks = _tasks(with_shards(nodes, least)).checkpoint()
     shard = ["label", "dims", "shard", "one", "two"]
     lists = tasks.groupBy(*shard).applyInArrow(_adjacent, "node long, near array<long>")
     united = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
@@ -280,22 +372,33 @@ def _linker(least: float) -> Callable[[pa.Table], pa.Table]:
         graph = np.full((len(nodes), int(place.max(initial=0)) + 1), -1)
         graph[owner, place] = at
         pairs = audited_search(_unit(shard["vector"]), graph, least)
-        parts = [pairs[at : at + PAIRS] for at in range(0, len(pairs), PAIRS)]
-        pairs = np.concatenate([pairs[:0], *(part[_counted_here(shard, part)] for part in parts)])
+        pairs = pairs[_counted_here(shard, pairs)]
         links = np.bincount(pairs[:, 0], copies[pairs[:, 1]], len(nodes)).astype(np.int64)
         return pa.table({"node": nodes, "links": links, "root": nodes[_local_roots(len(nodes), pairs)]})
 
     return link
 
 
+def _shard_table(centres: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A row of shards for each vector, filled up with -2."""
+    rows = centres.to_pylist()
+    width = max(map(len, rows), default=1)
+    return np.array([row + [-2] * (width - len(row)) for row in rows]).reshape(-1, width)
+
+
+def first_shared(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Lowest shard that both rows of each pair have, ``NOWHERE`` if there is none."""
+    found = np.full(len(pairs), NOWHERE)
+    step = max(1, 9 * PAIRS // (left.shape[1] * right.shape[1]))
+    for at in range(0, len(pairs), step):
+        one, two = left[pairs[at : at + step, 0]], right[pairs[at : at + step, 1]]
+        common = (one[:, :, None] == two[:, None, :]).any(axis=2) & (one != -2)
+        found[at : at + step] = np.where(common, one, NOWHERE).min(axis=1)
+    return found
+
+
 def _counted_here(shard: pa.Table, pairs: np.ndarray) -> np.ndarray:
     """Two nodes may meet in several shards and tasks; their link counts in one of them."""
-    centres = shard["centres"].to_pylist()
-    width = max(map(len, centres))
-    table = np.array([sorted(row) + [-2] * (width - len(row)) for row in centres])
-    left, right = table[pairs[:, 0]], table[pairs[:, 1]]
-    common = (left[:, :, None] == right[:, None, :]) & (left[:, :, None] != -2)
-    first = np.where(common.any(axis=2), left, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-    block = shard["block"].to_numpy()
+    table, block = _shard_table(shard["centres"]), shard["block"].to_numpy()
     together = (shard["one"][0].as_py() == shard["two"][0].as_py()) | (block[pairs[:, 0]] != block[pairs[:, 1]])
-    return (first == shard["shard"][0].as_py()) & together
+    return (first_shared(table, table, pairs) == shard["shard"][0].as_py()) & together
