@@ -2,7 +2,8 @@
 
 Three patterns catch assigned secrets, cloud access keys and long runs of
 hex digits. Secrets of other forms show by their context and by how little
-they repeat: each string near a sensitive word is compressed together with
+they repeat: each string near a sensitive word, or near a secret found so
+(as the lines of a private key are), is compressed together with
 the text around it, primed with a dictionary of common identifiers. The
 bytes that it adds per character are few for names and words, and many for
 random strings, which are reported.
@@ -10,9 +11,12 @@ random strings, which are reported.
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -30,13 +34,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
 
-#: Words that make the strings behind them suspicious, and how far they reach.
+#: Words that make the strings around them suspicious, and how far they reach.
 SENSITIVE = re.compile(
-    r"passw(?:or)?d|secret|token|credential|api[_-]?key|private[_-]?key|authorization|bearer|signature|connection[_-]?string",
+    r"passw(?:or)?d|secret|token|credential|api[ _-]?key|private[ _-]?key|authorization|bearer|signature|connection[ _-]?string",
     re.ASCII | re.IGNORECASE,
 )
 REACH = 80
+LEAST_CANDIDATE = 12
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=~$!@%^&*-]{12,}")
+#: A sensitive name that the candidate behind it is assigned to.
+NAME = re.compile(rf"[\w.-]*?(?:{SENSITIVE.pattern})[\w.-]*=", re.ASCII | re.IGNORECASE)
+#: The last line of a key block, which can be shorter than a candidate.
+LAST_LINE = re.compile(r"\s{1,2}[A-Za-z0-9+/]+={0,2}(?=\s{1,2}-----END)")
 #: Text on each side that a candidate is compressed with.
 AROUND = 200
 #: Added bytes per character from which a string counts as random.
@@ -97,20 +106,60 @@ def _patterns(text: str) -> Iterator[tuple[int, int, int]]:
         yield match.start(), 2, match.end()
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    for match in CANDIDATE.finditer(text):
+        name = NAME.match(text, *match.span())
+        yield name.end() if name and match.end() - name.end() >= LEAST_CANDIDATE else match.start(), match.end()
+
+
+def _follow(words: list[tuple[int, int]], candidates: list[tuple[int, int]], secret: Callable[[int], bool]) -> None:
+    """Ask ``secret`` about each candidate behind a word, or behind another one that is secret."""
+    reach, at = -math.inf, 0
+    for i, (start, end) in enumerate(candidates):
+        while at < len(words) and words[at][0] < end:
+            reach = max(reach, words[at][1] + REACH)
+            at += 1
+        if start < reach and secret(i):
+            reach = max(reach, end + REACH)
+
+
+def _mirrored(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    return [(-end, -start) for start, end in reversed(spans)]
+
+
+def _novel(text: str, words: list[tuple[int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans of random strings around sensitive words, on both sides, that no known span covers."""
+    candidates = list(_candidates(text))
+    starts = [start for start, _, _ in known]
+    ends = list(accumulate((end for _, _, end in known), max))
+    spans = []
+
+    @cache
+    def secret(i: int) -> bool:
+        start, end = candidates[i]
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            return True
+        word = SENSITIVE.search(text, start, end)
+        for begin in [start, word.end()] if word else [start]:
+            around = text[max(0, begin - AROUND) : begin], text[end : end + AROUND]
+            if end - begin >= LEAST_CANDIDATE and novelty(text[begin:end], *around) >= NOVELTY:
+                last = LAST_LINE.match(text, end)
+                spans.append((begin, 3, last.end() if last else end))
+                return True
+        return False
+
+    _follow(words, candidates, secret)
+    _follow(_mirrored(words), _mirrored(candidates), lambda i: secret(len(candidates) - 1 - i))
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start, in characters."""
     spans = sorted(_patterns(text))
-    seen = 0
-    for word in SENSITIVE.finditer(text):
-        at = max(seen, word.end())
-        stop = word.end() + REACH
-        while (match := CANDIDATE.search(text, at)) and match.start() < stop:
-            at = seen = match.end()
-            if any(start < match.end() and match.start() < end for start, _, end in spans):
-                continue
-            before, after = text[max(0, match.start() - AROUND) : match.start()], text[match.end() : match.end() + AROUND]
-            if novelty(match[0], before, after) >= NOVELTY:
-                spans.append((match.start(), 3, match.end()))
+    words = [word.span() for word in SENSITIVE.finditer(text)]
+    if words:
+        spans += _novel(text, words, spans)
     return [(KINDS[kind], start, end) for start, kind, end in sorted(spans)]
 
 
