@@ -30,6 +30,8 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
 )
+#: What an assigned value goes on with behind the characters of the pattern.
+REST = re.compile(r"[A-Za-z0-9+/_.=~$!@%^&*-]+")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED, LEAST_ACCESS = 12, 18
@@ -99,6 +101,8 @@ def _patterns(text: str) -> Iterator[tuple[int, int, int]]:
     for match in ASSIGN.finditer(text):
         if match.end(1) - match.start(1) >= LEAST_ASSIGNED:
             yield match.start(), 0, match.end()
+            if rest := REST.match(text, match.end()):
+                yield match.start(1), 3, rest.end()
     for match in ACCESS.finditer(text):
         if match.end() - match.start() >= LEAST_ACCESS:
             yield match.start(), 1, match.end()
