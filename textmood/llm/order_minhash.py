@@ -22,8 +22,6 @@ TUPLES = 64
 KMER = 8
 #: Hex digits of a tuple in the fingerprint.
 DIGITS = 4
-#: Of the k-mers, those without these bits in their hash are preferred to all others when the smallest are selected.
-PREFERRED = np.uint64(3)
 #: Fills texts that are shorter than a k-mer; no character has this code point.
 FILLER = "\U0010ffff"
 #: K-mers that are hashed by all functions at once.
@@ -96,11 +94,7 @@ def order_minhashes(texts: list[str], chosen: int = 2) -> list[str]:
     kmers = kmer_hashes(points)
     owner = np.repeat(np.arange(len(texts)), lengths)[: len(kmers)]
     inside = np.arange(len(kmers)) <= (ends - KMER)[owner]
-    preferred = inside & (kmers & PREFERRED == 0)
-    # With enough preferred k-mers in a text, the others can't be among the smallest.
-    enough = np.bincount(owner[preferred], minlength=len(texts)) >= chosen
-    kept = np.flatnonzero(preferred | inside & ~enough[owner])
-    kmers, owner = kmers[kept], owner[kept]
+    kmers, owner = kmers[inside], owner[inside]
     values = numbered(kmers, owner)
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
     places = np.array([smallest(values[a:b], chosen) + a for a, b in zip(bounds, bounds[1:])])
