@@ -26,8 +26,6 @@ from textmood.llm.batches import strings
 
 #: Labelled documents that are read to learn from, at most. They are chosen by a hash of their keys.
 SAMPLE = 20_000
-#: Word beginnings that are considered as insults, at most: the most frequent ones.
-CANDIDATES = 2_000
 #: Lengths of a word beginning.
 SHORTEST, LONGEST = 4, 12
 #: How much likelier a learned beginning makes a toxic document, as a natural logarithm.
@@ -185,18 +183,17 @@ def learn(labelled: DataFrame) -> Model:
         stems.select("stem", "bad", weight.alias("weight"))
         .where((F.col("bad") >= enough) & (F.col("weight") >= LEAST_WEIGHT))
         .orderBy(F.desc("bad"), F.desc(F.length("stem")), "stem")
-        .limit(CANDIDATES)
         .collect()
     )
     candidates = tuple((row.stem, row.weight) for row in best)
-    insults = tuple(sorted(candidates[i] for i in _covering(_found_in(docs.where("toxic = 1"), candidates), enough)))
+    insults = tuple(sorted(candidates[i] for i in _covering(*_found_in(docs.where("toxic = 1"), candidates), enough)))
     scored = docs.select("toxic", F.log1p(_weight(F.col("text"), insults)).alias("x"))
     rounded = scored.groupBy(F.round("x", 2).alias("x")).agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect()
     return Model(insults, *_logistic(*(np.array(column, float) for column in zip(*rounded))))
 
 
-def _found_in(docs: DataFrame, candidates: tuple[tuple[str, float], ...]) -> np.ndarray:
-    """Which candidates occur in which document of the sample: a row per document."""
+def _found_in(docs: DataFrame, candidates: tuple[tuple[str, float], ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of documents, and of the candidates that occur in them: one pair for each occurrence."""
 
     @F.arrow_udf("array<int>")
     def found(texts: pa.Array) -> pa.Array:
@@ -208,29 +205,35 @@ def _found_in(docs: DataFrame, candidates: tuple[tuple[str, float], ...]) -> np.
             rows.append(sorted(number[start] for start in starts & number.keys()))
         return pa.array(rows, pa.list_(pa.int32()))
 
-    rows = docs.select(found(F.col("text")).alias("found")).collect()
-    table = np.zeros((len(rows), len(candidates)), bool)
-    for row, own in zip(table, rows):
-        row[own.found] = True
-    return table
+    rows = docs.select(found(F.col("text")).alias("found")).toArrow()["found"].combine_chunks()
+    return np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy()), rows.flatten().to_numpy()
 
 
-def _covering(table: np.ndarray, enough: float) -> list[int]:
+def _covering(docs: np.ndarray, found: np.ndarray, enough: float) -> list[int]:
     """Pick candidates one by one, each for the documents that those before it explain least.
 
     A document counts half as much with each candidate found in it. Word
-    beginnings that merely come with a few copied documents stay out.
+    beginnings that merely come with a few copied documents stay out. Of
+    candidates that occur in the same documents, the first one stands for all.
     """
-    counts, picked = np.ones(len(table)), []
-    while table.size:
-        gains = counts @ table
+    if not len(found):
+        return []
+    marks = np.random.default_rng(1).integers(0, 1 << 64, docs.max() + 1, np.uint64)
+    sets = np.zeros(found.max() + 1, np.uint64)
+    np.add.at(sets, found, marks[docs])
+    first = np.zeros(len(sets), bool)
+    first[np.unique(sets, return_index=True)[1]] = True
+    docs, found = docs[first[found]], found[first[found]]
+    counts, picked = np.ones(len(marks)), []
+    while len(found):
+        gains = np.bincount(found, counts[docs])
         best = int(gains.argmax())
-        if gains[best] < enough or len(picked) == table.shape[1]:
+        if gains[best] < enough:
             break
         picked.append(best)
-        counts[table[:, best]] /= 2
-        # Shorter and longer forms of the same words add nothing.
-        table = table & ~(table == table[:, [best]]).all(axis=0)
+        own = found == best
+        counts[docs[own]] /= 2
+        docs, found = docs[~own], found[~own]
     return picked
 
 
