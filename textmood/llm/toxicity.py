@@ -4,7 +4,8 @@ Isolated words say little: what matters is what a clause does with them.
 Small weighted finite-state transducers each follow one aspect of a clause
 (insults, threats, who is meant, negation, reported speech) and pass a
 factor on; composed, they are one machine that reads a clause once and
-gives its weight. A document's clauses add up to its score.
+gives its weight. A document is as toxic as its strongest clause, however
+long it is.
 
 The function words of the grammar are fixed. The insults are learned: word
 beginnings that set toxic from other documents in a table of labels.
@@ -104,9 +105,9 @@ class Model:
 
 @cache
 def _matcher(insults: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
-    """Finds the beginnings of insults and threats in a lower-case text."""
+    """Finds the beginnings of insults and threats in a lower-case text. Only whole words are threats, so their beginnings weigh nothing."""
     found = ahocorasick.Automaton()
-    for stem, weight in [*((word, 1.0) for word in THREATS), *insults]:
+    for stem, weight in [*((word, 0.0) for word in THREATS), *insults]:
         found.add_word(stem, (len(stem), weight))
     found.make_automaton()
     return found
@@ -125,14 +126,14 @@ def clause_weight(clause: str, weights: dict[int, float], at: int = 0) -> float:
 
 
 def document_weight(text: str, insults: tuple[tuple[str, float], ...]) -> float:
-    """Sum of the weights of a text's clauses. Clauses without insult or threat weigh nothing."""
+    """Weight of a text's strongest clause. Clauses without insult or threat weigh nothing."""
     text = text.lower()
     hits: dict[int, float] = {}
     for end, (length, weight) in _matcher(insults).iter(text):
         start = end - length + 1
         if not (start and (text[start - 1].isalnum() or text[start - 1] == "_")):
             hits[start] = max(weight, hits.get(start, 0.0))
-    total, done = 0.0, 0
+    most, done = 0.0, 0
     for hit in sorted(hits):
         if hit < done:
             continue
@@ -141,8 +142,8 @@ def document_weight(text: str, insults: tuple[tuple[str, float], ...]) -> float:
             begin = mark.end()
         mark = CLAUSE_END.search(text, hit, hit + CLAUSE_REACH)
         done = mark.start() if mark else min(len(text), hit + CLAUSE_REACH)
-        total += clause_weight(text[begin:done], hits, begin)
-    return total
+        most = max(most, clause_weight(text[begin:done], hits, begin))
+    return most
 
 
 def _weight(text: Column, insults: tuple[tuple[str, float], ...]) -> Column:
