@@ -11,15 +11,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.llm import graph_links, mixing, packing, secret_scan, simhash, token_counts, toxicity, url_filter, warc
+from textmood.llm import (
+    filter_audit,
+    graph_links,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+    whitening,
+)
 from textmood.llm.url_filter import Rule
 from textmood.session import fresh_folder
 from textmood.sources.tables import read_table
 
 #: Documents whose key has this remainder are kept from the toxicity model, to measure it.
 HELD_OUT, PARTS = 2, 4
+#: The same for the quality model.
+QUALITY_HELD_OUT, QUALITY_PARTS = 0, 5
 #: Score from which a document counts as toxic.
 TOXIC = 0.3
+#: Score from which a document counts as good.
+GOOD = 0.3
 #: Sequences longer than this don't fit one training example.
 TOKEN_LIMIT = 2048
 #: Verdicts that are known beforehand: host and beginning of the path.
@@ -84,9 +101,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def held_out(key: Column) -> Column:
+def held_out(key: Column, part: int = HELD_OUT, parts: int = PARTS) -> Column:
     """Whether a document is kept from training, by a checksum of its key."""
-    return F.coalesce(F.crc32(key.cast("string")) % PARTS == HELD_OUT, F.lit(False))
+    return F.coalesce(F.crc32(key.cast("string")) % parts == part, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
@@ -131,3 +148,41 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every embedding within its label, and which one of each component to keep."""
     found = graph_links.link_embeddings(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, with the held-out part marked."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    apart = held_out(F.col("doc_id"), QUALITY_HELD_OUT, QUALITY_PARTS)
+    model = quality.learn(docs, labels.where(~apart))
+    scored = docs.select("doc_id", apart.alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions of most variance, in standard deviations."""
+    return whitening.whiten_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of applying them.
+
+    A: under 200 words. B: under half of the words are distinct. C: over 2% of
+    the characters are capitals. D: holds special marks. E: a document with a
+    smaller id has the same text.
+    """
+    text = F.col("text")
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "source", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("text_hash"), filter_audit.text_measures(text).alias("of")
+    )
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    rows = filter_audit.with_earlier_copies(docs, "text_hash", "doc_id").join(labels, "doc_id", "left")
+    fails = {
+        "A": F.col("of.words") < 200,
+        "B": 100 * F.col("of.distinct_words") < 50 * F.col("of.words"),
+        "C": 100 * F.col("of.capitals") > 2 * F.col("of.characters"),
+        "D": F.col("of.marks") > 0,
+        "E": F.col("repeats"),
+    }
+    found = filter_audit.audit(rows, fails, F.col("source"), F.col("quality") == 1, F.col("toxic") == 1)
+    return found.select("part", "filter_order", "step", *filter_audit.MEASURES)
