@@ -21,6 +21,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmood.functions.arrays import let
 from textmood.llm.batches import matched_once
 
 #: Words are separated by ASCII white space.
@@ -130,26 +131,48 @@ def mix_sources(
 def mixed_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", **settings: str) -> DataFrame:
     """The mix as rows with the columns of ``docs``: a document's text once for each time it is taken.
 
-    Where the mix takes only some blocks of a document, the text consists of
-    these, in order. ``n_chars``, if there is such a column, follows the text.
+    Where the mix takes only some blocks of a document, each run of
+    neighbouring blocks is a row of its own, so every text is a contiguous
+    part of its document. ``n_chars``, if there is such a column, follows the
+    text. Rows that repeat key and text are taken one by one, like others;
+    documents without words aren't taken, and an empty table gives no rows.
     """
     mix = mix_sources(docs, text, key, **settings)
-    parts = mix.pieces.groupBy("source_number", "place", "epoch").agg(
-        F.array_sort(F.collect_list(F.struct("first_word", "words"))).alias("_parts"), F.sum("words").alias("_taken")
+    runs = mix.pieces.groupBy("source_number", "place", "epoch").agg(
+        neighbour_runs(F.array_sort(F.collect_list(F.struct("first_word", "words")))).alias("runs")
     )
-    chosen = mix.documents.join(parts, ["source_number", "place"]).select(
-        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), "_parts", "_taken"
+    chosen = mix.documents.join(runs, ["source_number", "place"]).select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"), F.col("size").alias("_size"), F.explode("runs").alias("_run")
     )
     words = F.split(F.regexp_replace(text, "^[ \\t-\\r]+", ""), WORD_START)
-    cut = F.transform("_parts", lambda part: F.array_join(F.slice("_words", part.first_word + 1, part.words), ""))
-    whole = F.col("_taken") == F.col("_size")
-    taken = matched_once(docs, chosen, text, key).withColumn("_words", F.when(~whole, words))
-    taken = taken.withColumn(text, F.when(whole, F.col(text)).otherwise(F.array_join(cut, "")))
+    part = F.array_join(F.slice(words, F.col("_run.first_word").cast("int") + 1, F.col("_run.words").cast("int")), "")
+    whole = F.col("_run.words") == F.col("_size")
+    taken = matched_once(docs, chosen, text, key).withColumn(text, F.when(whole, F.col(text)).otherwise(part))
     if "n_chars" in docs.columns:
         taken = taken.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return taken.select(*docs.columns)
 
 
+def neighbour_runs(pieces: Column) -> Column:
+    """Join the (``first_word``, ``words``) pieces of a sorted list that follow each other without a gap."""
+
+    def end(at: Column) -> Column:
+        return F.get(pieces, at)["first_word"] + F.get(pieces, at)["words"]
+
+    indexes = F.sequence(F.lit(0), F.size(pieces) - 1)
+    first = F.filter(indexes, lambda i: (i == 0) | (F.get(pieces, i)["first_word"] != end(i - 1)))
+
+    def joined(first: Column) -> Column:
+        def run(at: Column, i: Column) -> Column:
+            start = F.get(pieces, at)["first_word"]
+            last = F.coalesce(F.get(first, i + 1), F.size(pieces)) - 1
+            return F.struct(start.alias("first_word"), (end(last) - start).alias("words"))
+
+        return F.transform(first, run)
+
+    return let(first, joined)
+
+
 def _placed(docs: DataFrame, buckets: int) -> DataFrame:
     """Give every document its ``place`` and the words ``before`` it in its source."""
     docs = docs.withColumn("bucket", F.pmod(F.xxhash64("key", "text_hash"), F.lit(buckets)))

@@ -2,9 +2,8 @@
 
 Isolated words say little: what matters is what a clause does with them.
 Small weighted finite-state transducers each follow one aspect of a clause
-(insults, threats, who is meant, negation, reported speech) and pass a
-factor on; composed, they are one machine that reads a clause once and
-gives its weight. A document is as toxic as its strongest clause, however
+(insults, threats, who is meant, negation, reported speech); composed, they
+are one machine that reads a clause once and gives its weight. A document is as toxic as its strongest clause, however
 long it is.
 
 The function words of the grammar are fixed. The insults are learned: word
@@ -14,8 +13,10 @@ beginnings that set toxic from other documents in a table of labels.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from functools import cache, reduce
+from itertools import product
 
 import ahocorasick
 import numpy as np
@@ -33,61 +34,92 @@ SHORTEST, LONGEST = 4, 12
 LEAST_WEIGHT = 3.0
 
 WORD = re.compile(r"\w+")
-CLAUSE_END = re.compile(r"[.!?;:,\n]")
-#: Characters on each side of an insult that can belong to its clause.
-CLAUSE_REACH = 300
+#: Characters that end a clause.
+CLAUSE_ENDS = ".!?;:,\n"
+CLAUSE_END = re.compile(f"[{CLAUSE_ENDS}]")
 
 # Function words of the grammar in English, German, French and Spanish.
 THREATS = "kill hurt destroy shoot stab töten verletzen umbringen tuer frapper matar golpear".split()
 TARGETS = "you your youre they them he she du dich dein ihr euch tu toi vous ton usted ustedes vosotros".split()
 NEGATIONS = "not never no isnt arent nicht nie kein keine pas jamais nunca".split()
 REPORTS = "said says called wrote quoted claimed sagte schrieb nannte disait écrivait dijo escribió llamó".split()
+INTENTIONS = "will gonna going shall werde werden vais va voy vamos".split()
 
-#: A transducer: from (state, symbol) to (next state, factor on the clause's weight from here on).
-#: Pairs without an entry keep their state and the factor 1.
-Transducer = dict[tuple[int, str], tuple[int, float]]
-
-#: An insult or threat right behind a negation says little.
-NEGATION: Transducer = {
-    (0, "negation"): (1, 1.0),
-    (1, "other"): (2, 1.0),
-    (2, "other"): (0, 1.0),
-    (1, "insult"): (0, 0.5),
-    (2, "insult"): (0, 0.5),
-    (1, "threat"): (0, 0.2),
-    (2, "threat"): (0, 0.2),
-}
-#: What a clause reports is weaker than what it says itself.
-REPORTED: Transducer = {(0, "report"): (1, 1.0), (1, "insult"): (1, 0.6), (1, "threat"): (1, 0.3)}
-#: An insult aimed at somebody is stronger; a threat needs somebody.
-TARGETED: Transducer = {
-    (0, "target"): (1, 1.0),
-    (0, "threat"): (2, 0.0),
-    (1, "insult"): (1, 1.5),
-    (1, "threat"): (1, 1.0),
-}
+#: What a word can be to the grammar. A path through a clause weighs one insult or threat of it, the hit;
+#: the clause's weight is the sum over all paths.
+CONTEXT = ("other", "target", "negation", "report", "intention", "insult", "threat")
+HITS = {"insult": "insult hit", "threat": "threat hit"}
+SYMBOLS = (*CONTEXT, *HITS.values())
 
 
-def compose(first: Transducer, second: Transducer) -> Transducer:
-    """One transducer that runs both on the same symbols and multiplies their factors."""
-    symbols = {symbol for _, symbol in [*first, *second]}
-    width = 1 + max(max(state, to) for (state, _), (to, _) in second.items())
-    states = 1 + max(max(state, to) for (state, _), (to, _) in first.items())
-    joined = {}
-    for a in range(states):
-        for b in range(width):
-            for symbol in symbols:
-                (to_a, x), (to_b, y) = first.get((a, symbol), (a, 1.0)), second.get((b, symbol), (b, 1.0))
-                joined[a * width + b, symbol] = (to_a * width + to_b, x * y)
-    return joined
+@dataclass(frozen=True)
+class Transducer:
+    """Follows one aspect of a clause and multiplies the weight of the path it reads.
 
+    ``moves`` leads from (state, symbol) to (next state, factor); pairs without
+    an entry keep their state and the factor 1. ``ends`` are the factors for
+    ending in a state, 1 if not given. State 0 is the start.
+    """
 
-GRAMMAR = reduce(compose, [NEGATION, REPORTED, TARGETED])
-SYMBOLS = {
+    states: int
+    moves: dict[tuple[int, str], tuple[int, float]]
+    ends: dict[int, float] = field(default_factory=dict)
+
+    def __matmul__(self, other: Transducer) -> Transducer:
+        """One transducer that runs both on the same symbols and multiplies their factors."""
+        moves, ends = {}, {}
+        for a, b in product(range(self.states), range(other.states)):
+            ends[a * other.states + b] = self.ends.get(a, 1.0) * other.ends.get(b, 1.0)
+            for symbol in SYMBOLS:
+                (to_a, x), (to_b, y) = self.moves.get((a, symbol), (a, 1.0)), other.moves.get((b, symbol), (b, 1.0))
+                moves[a * other.states + b, symbol] = (to_a * other.states + to_b, x * y)
+        return Transducer(self.states * other.states, moves, ends)
+
+
+#: An insult or threat says little within two words of a negation. The state counts down these words.
+NEGATION = Transducer(
+    3,
+    {(state, symbol): (max(0, state - 1), 1.0) for state in range(3) for symbol in SYMBOLS}
+    | {(state, "negation"): (2, 1.0) for state in range(3)}
+    | {(state, "insult hit"): (state - 1, 0.5) for state in (1, 2)}
+    | {(state, "threat hit"): (state - 1, 0.2) for state in (1, 2)},
+)
+#: What a clause reports is weaker than what it says itself.
+REPORTED = Transducer(2, {(0, "report"): (1, 1.0), (1, "insult hit"): (1, 0.6), (1, "threat hit"): (1, 0.3)})
+#: An insult right behind another one adds to it.
+INSULT = Transducer(
+    2,
+    {(1, symbol): (0, 1.0) for symbol in SYMBOLS}
+    | {(state, symbol): (1, 1.0) for state in range(2) for symbol in ("insult", "insult hit")}
+    | {(1, "insult hit"): (1, 1.25)},
+)
+#: A threat is stronger if it is announced.
+THREAT = Transducer(2, {(0, "intention"): (1, 1.0), (1, "threat hit"): (1, 1.5)})
+#: An insult aimed at somebody is stronger; a threat needs somebody, and is strongest if it names them behind it.
+#: States: nothing yet, somebody; an insult alone, aimed; a threat alone, behind somebody, followed by somebody.
+TARGET = Transducer(
+    7,
+    {
+        (0, "target"): (1, 1.0),
+        (0, "insult hit"): (2, 1.0),
+        (1, "insult hit"): (3, 1.0),
+        (2, "target"): (3, 1.0),
+        (0, "threat hit"): (4, 1.0),
+        (1, "threat hit"): (5, 1.0),
+        (4, "target"): (6, 1.0),
+        (5, "target"): (6, 1.0),
+    }
+    | {(state, hit): (state, 0.0) for state in range(2, 7) for hit in HITS.values()},
+    {0: 0.0, 1: 0.0, 2: 1.0, 3: 1.5, 4: 0.0, 5: 1.0, 6: 2.0},
+)
+
+GRAMMAR = reduce(Transducer.__matmul__, [INSULT, THREAT, TARGET, NEGATION, REPORTED])
+MEANINGS = {
     **dict.fromkeys(THREATS, "threat"),
     **dict.fromkeys(TARGETS, "target"),
     **dict.fromkeys(NEGATIONS, "negation"),
     **dict.fromkeys(REPORTS, "report"),
+    **dict.fromkeys(INTENTIONS, "intention"),
 }
 
 
@@ -113,16 +145,26 @@ def _matcher(insults: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     return found
 
 
+def path_weight(symbols: Iterable[tuple[str, float]]) -> float:
+    """Sum of the weights of all paths of the grammar over (symbol, weight as a hit) pairs."""
+    paths = {0: 1.0}
+    for symbol, weight in symbols:
+        moved: dict[int, float] = {}
+        for state, so_far in paths.items():
+            to, factor = GRAMMAR.moves[state, symbol]
+            moved[to] = moved.get(to, 0.0) + so_far * factor
+            if symbol in HITS:
+                to, factor = GRAMMAR.moves[state, HITS[symbol]]
+                if factor:
+                    moved[to] = moved.get(to, 0.0) + so_far * factor * weight
+        paths = moved
+    return sum(weight * GRAMMAR.ends[state] for state, weight in paths.items())
+
+
 def clause_weight(clause: str, weights: dict[int, float], at: int = 0) -> float:
     """Run the grammar over one clause; ``weights`` has its insults by position, ``at`` is its start."""
-    state, total = 0, 0.0
-    for word in WORD.finditer(clause):
-        weight = weights.get(at + word.start())
-        symbol = SYMBOLS.get(word[0]) or ("insult" if weight else "other")
-        state, factor = GRAMMAR.get((state, symbol), (state, 1.0))
-        if symbol in ("insult", "threat"):
-            total += factor * (weight or 1.0)
-    return total
+    words = ((word[0], weights.get(at + word.start())) for word in WORD.finditer(clause))
+    return path_weight((MEANINGS.get(word) or ("insult" if weight else "other"), weight or 1.0) for word, weight in words)
 
 
 def document_weight(text: str, insults: tuple[tuple[str, float], ...]) -> float:
@@ -135,14 +177,11 @@ def document_weight(text: str, insults: tuple[tuple[str, float], ...]) -> float:
             hits[start] = max(weight, hits.get(start, 0.0))
     most, done = 0.0, 0
     for hit in sorted(hits):
-        if hit < done:
-            continue
-        begin = max(done, hit - CLAUSE_REACH)
-        for mark in CLAUSE_END.finditer(text, begin, hit):
-            begin = mark.end()
-        mark = CLAUSE_END.search(text, hit, hit + CLAUSE_REACH)
-        done = mark.start() if mark else min(len(text), hit + CLAUSE_REACH)
-        most = max(most, clause_weight(text[begin:done], hits, begin))
+        if hit >= done:
+            begin = max(done, *(text.rfind(mark, done, hit) + 1 for mark in CLAUSE_ENDS))
+            end = CLAUSE_END.search(text, hit)
+            done = end.start() if end else len(text)
+            most = max(most, clause_weight(text[begin:done], hits, begin))
     return most
 
 
