@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from textmood.plans import jobs, runs
 from textmood.plans.analysis import ROW_KEYS, Analysis
 from textmood.sources.models import load_or_train, model_exists
+from textmood.sources.results import Run, read_published
 
 
 @pytest.fixture(scope="module")
@@ -20,13 +21,15 @@ def folder(data_dir):
 def test_classifier_job_is_consistent(spark, folder, scratch):
     a = Analysis(spark, folder, min_rows=20)
     out = os.path.join(scratch, "cls")
-    got = {r.dataset_id: r for r in jobs.classifier_job(a, out).collect()}
+    with Run(spark, out) as results:
+        got = {r.dataset_id: r for r in jobs.classifier_job(a, results).collect()}
     assert got, "lowered gate should let a batch train"
     vocab = {r.dataset_id: r.n for r in a.vocabulary.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     for d, r in got.items():
         assert r.tn + r.fp + r.fn + r.tp == r.test_rows
         assert r.vocabulary == vocab[d]
-    again = {r.dataset_id: r for r in jobs.classifier_job(Analysis(spark, folder, min_rows=20), out, reuse_model=True).collect()}
+    with Run(spark, out) as results:
+        again = {r.dataset_id: r for r in jobs.classifier_job(Analysis(spark, folder, min_rows=20), results, reuse_model=True).collect()}
     assert again == got
 
 
@@ -34,12 +37,12 @@ def test_model_round_trip_predicts_the_same(spark, folder, scratch):
     a = Analysis(spark, folder, min_rows=20)
     path = os.path.join(scratch, "model")
     assert not model_exists(spark, path)
-    _, model, loaded = load_or_train(spark, path, lambda: (a.vocabulary, a.model), reuse=True)
-    assert not loaded and model_exists(spark, path)
-    _, model2, loaded2 = load_or_train(spark, path, lambda: (a.vocabulary, a.model), reuse=True)
-    assert loaded2
+    for number in range(2):
+        with Run(spark, path) as results:
+            _, model, loaded = load_or_train(results, lambda: (a.vocabulary, a.model), reuse=True)
+        assert loaded == bool(number) and model_exists(spark, path)
     fresh = sorted(map(tuple, a.predictions().select(*ROW_KEYS, "actual", "predicted").collect()))
-    stored = sorted(map(tuple, a.predictions(model=model2).select(*ROW_KEYS, "actual", "predicted").collect()))
+    stored = sorted(map(tuple, a.predictions(model=model).select(*ROW_KEYS, "actual", "predicted").collect()))
     assert fresh == stored and fresh
 
 
@@ -58,6 +61,6 @@ def test_word_tables_come_from_the_uploaded_records(spark, folder, scratch):
     # Texts made up for the test; no stored post has these words.
     records = spark.createDataFrame([(batch, "qqzebra qqzebra good"), (batch, "qqzebra bad")], "dataset_id bigint, text string")
     jobs.full_analysis_job(spark, folder, records, scratch)
-    counts = {r.lemma: r.n for r in spark.read.parquet(f"{scratch}/word_frequencies").collect()}
+    counts = {r.lemma: r.n for r in read_published(spark, scratch, "word_frequencies").collect()}
     assert counts == {"qqzebra": 3, "good": 1, "bad": 1}
     assert runs.nb_model(spark, folder).columns == Analysis(spark, folder).model.columns

@@ -1,4 +1,4 @@
-"""Result tables: overwrite semantics and per-batch partitions."""
+"""Stored tables that are merged or read back: versions, CSV uploads, checked posts."""
 
 from __future__ import annotations
 
@@ -7,27 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from textmood.plans.incremental import PostVersionStore
-from textmood.sources.results import store, write_table
-
-
-def test_writing_twice_keeps_one_copy(spark, scratch):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "dataset_id long, x string")
-    path = os.path.join(scratch, "t")
-    write_table(df, path)
-    write_table(df, path)
-    assert sorted(map(tuple, spark.read.parquet(path).select("dataset_id", "x").collect())) == [(1, "a"), (2, "b")]
-
-
-def test_rewriting_one_batch_leaves_the_others(spark, scratch):
-    path = os.path.join(scratch, "t")
-    store(spark.createDataFrame([(1, "a"), (2, "b")], "dataset_id long, x string"), path)
-    got = store(spark.createDataFrame([(2, "c")], "dataset_id long, x string"), path)
-    assert sorted(map(tuple, got.collect())) == [(1, "a"), (2, "c")]
-
-
-def test_empty_result_reads_back_empty(spark, scratch):
-    got = store(spark.createDataFrame([], "dataset_id long, x string"), os.path.join(scratch, "e"))
-    assert got.count() == 0 and got.columns == ["dataset_id", "x"]
 
 
 def test_version_store_rerun_changes_nothing(spark, scratch):

@@ -95,7 +95,7 @@ def test_collocations_match_brute_force(spark):
     texts = ["new york is big", "new york new york", "the new york", "big apple"] * 20 + ["york new"]
     stop = ["is", "the"]
     rows = spark.createDataFrame([(1, "Positive", t) for t in texts], "dataset_id long, label string, cleaned_text string")
-    got = {(r.word1, r.word2): (r.n, r.g2) for r in words.label_collocations(rows, stop, min_g2=0.0).collect()}
+    got = {(r.word1, r.word2): (r.n, r.g2) for r in words.label_collocations(words.pair_counts(rows, stop), min_g2=0.0).collect()}
     toks = [t.split() for t in texts]
     uni = Counter(w for t in toks for w in t if w not in stop)
     pairs = Counter((a, b) for t in toks for a, b in zip(t, t[1:]) if a not in stop and b not in stop)

@@ -18,6 +18,8 @@ SEED = "26105111"
 TEST_FRACTION = 0.05
 MIN_TRAIN_ROWS = 200
 MAX_TERMS = 500_000
+# Characters by which tied terms are told apart before the few with the same beginning are ranked.
+TIE_PREFIX = 6
 
 
 ROW_KEY = ["dataset_id", "_k1", "_k2"]
@@ -67,6 +69,12 @@ def passing(gate: DataFrame) -> DataFrame:
     return gate.where("passes").select("dataset_id")
 
 
+def text_hash(text: Column, seed: str = SEED) -> Column:
+    """First 8 hex digits of the MD5 of ``seed:text``, as an unsigned integer."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), text))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
 def split_column(text_col: str = "text", seed: str = SEED, test_fraction: float = TEST_FRACTION):
     """``'test'`` or ``'train'`` from the MD5 of ``seed:text``.
 
@@ -75,9 +83,7 @@ def split_column(text_col: str = "text", seed: str = SEED, test_fraction: float
     the text only, so it does not depend on row order or partitioning, and
     equal texts land on the same side.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(text_col)))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.when(bucket < F.lit(test_fraction * 2**32), F.lit("test")).otherwise(F.lit("train"))
+    return F.when(text_hash(F.col(text_col), seed) < F.lit(test_fraction * 2**32), F.lit("test")).otherwise(F.lit("train"))
 
 
 def train_test_split(
@@ -132,33 +138,51 @@ def _idf(df_col: str, n_col: str):
     return F.log((F.lit(1.0) + F.col(n_col)) / (F.lit(1.0) + F.col(df_col))) + F.lit(1.0)
 
 
-def cap_terms(stats: DataFrame, max_terms: int) -> DataFrame:
+def cap_terms(stats: DataFrame, max_terms: int, keys: list[str] | None = None) -> DataFrame:
     """Keep the ``max_terms`` terms of each batch with the highest ``n``, ties by term.
 
     Exact, without ranking a whole vocabulary in one task: a histogram of
     ``n`` per batch (one row per distinct count) gives the cutoff count
-    ``n*`` of the last kept term. Terms above it are kept as they are; only
-    the terms tied at ``n*`` are ranked by term to fill the remaining
-    places. Batches with at most ``max_terms`` terms keep all of them.
+    ``n*`` of the last kept term. Terms above it are kept as they are; the
+    terms tied at ``n*`` fill the remaining places, see ``_first_ties``.
+    Batches with at most ``max_terms`` terms keep all of them. ``keys`` name a
+    batch, ``dataset_id`` by default.
     """
-    hist = stats.groupBy("dataset_id", "n").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("dataset_id").orderBy(F.col("n").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    keys = keys or ["dataset_id"]
+    hist = stats.groupBy(*keys, "n").agg(F.count(F.lit(1)).alias("c"))
+    cut = _cut(hist, keys, F.col("n").desc(), F.lit(max_terms)).select(*keys, F.col("n").alias("n_cut"), "room")
+    tagged = stats.join(cut, keys, "left")
+    clear = tagged.where(F.col("n_cut").isNull() | (F.col("n") > F.col("n_cut")))
+    ties = tagged.where(F.col("n") == F.col("n_cut")).drop("n_cut")
+    return clear.drop("n_cut", "room").unionByName(_first_ties(ties, keys))
+
+
+def _cut(hist: DataFrame, keys: list[str], order: Column, room: Column) -> DataFrame:
+    """The value of each group at which its running count ``c`` reaches ``room``, and the ``room`` left for that value."""
+    running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = hist.withColumn("upto", F.sum("c").over(running)).withColumn("room", room)
+    return reached.where((F.col("upto") >= F.col("room")) & (F.col("upto") - F.col("c") < F.col("room"))).withColumn(
+        "room", F.col("room") - (F.col("upto") - F.col("c"))
     )
-    hist = hist.withColumn("upto", F.sum("c").over(running))
-    first_full = Window.partitionBy("dataset_id").orderBy(F.col("upto").asc())
-    cut = (
-        hist.where(F.col("upto") >= max_terms)
-        .withColumn("_r", F.row_number().over(first_full))
-        .where(F.col("_r") == 1)
-        .select("dataset_id", F.col("n").alias("n_cut"), (F.lit(max_terms) - (F.col("upto") - F.col("c"))).alias("room"))
+
+
+def _first_ties(ties: DataFrame, keys: list[str], step: int = TIE_PREFIX) -> DataFrame:
+    """The first ``room`` terms of each group in code point order.
+
+    A histogram of the terms' beginnings shows where the last place falls.
+    Terms before it are in, those behind it are out, and only terms with that
+    very beginning are ranked, so a group's ties are never ranked in one task.
+    """
+    ties = ties.withColumn("_start", F.left("term", F.lit(step)))
+    hist = ties.groupBy(*keys, "_start", "room").agg(F.count(F.lit(1)).alias("c"))
+    cut = _cut(hist, keys, F.col("_start").asc(), F.col("room")).select(*keys, F.col("_start").alias("_last"), F.col("room").alias("_left"))
+    placed = ties.join(cut, keys, "left")
+    inside = placed.where(F.col("_last").isNull() | (F.col("_start") < F.col("_last")))
+    ranked = placed.where(F.col("_start") == F.col("_last")).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*keys, "_start").orderBy("term"))
     )
-    tagged = stats.join(cut, "dataset_id", "left")
-    clear = tagged.where(F.col("n_cut").isNull() | (F.col("n") > F.col("n_cut")))
-    ties = tagged.where(F.col("n") == F.col("n_cut"))
-    by_term = Window.partitionBy("dataset_id").orderBy("term")
-    kept_ties = ties.withColumn("_r", F.row_number().over(by_term)).where(F.col("_r") <= F.col("room")).drop("_r")
-    return clear.unionByName(kept_ties).drop("n_cut", "room")
+    added = ["_start", "_last", "_left", "room"]
+    return inside.drop(*added).unionByName(ranked.where(F.col("_rank") <= F.col("_left")).drop("_rank", *added))
 
 
 def fit_vocabulary(train_rows: DataFrame, max_terms: int | None = MAX_TERMS) -> DataFrame:

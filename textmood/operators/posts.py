@@ -146,6 +146,34 @@ def language_sentiment(scored_posts: DataFrame) -> DataFrame:
     )
 
 
+def repost_amplification(scored_posts: DataFrame) -> DataFrame:
+    """Per original post: its reposts, how many merely repeat its text, and the reposts' labels.
+
+    A repost is a copy if its body, without a leading ``RT @handle: ``, is a
+    non-empty beginning of the original's body. Reposts are first counted per
+    original and body, so a post that was repeated a million times meets its
+    original as a few rows.
+    """
+    own_words = F.regexp_replace("body", r"\ART @[A-Za-z0-9_]+: ", "")
+    bodies = (
+        scored_posts.where(F.col("retweet_of").isNotNull())
+        .groupBy(F.col("retweet_of").alias("original_id"), own_words.alias("words"))
+        .agg(F.count(F.lit(1)).alias("reposts"), *_label_counts())
+    )
+    originals = scored_posts.select(F.col("post_id").alias("original_id"), F.col("label").alias("original_label"), "body")
+    copied = (F.col("words") != "") & F.startswith("body", "words")
+    return (
+        bodies.join(originals, "original_id", "left")
+        .groupBy("original_id")
+        .agg(
+            F.first("original_label").alias("original_label"),
+            F.sum("reposts").alias("reposts"),
+            F.sum(F.when(copied, F.col("reposts")).otherwise(0)).alias("copies"),
+            *[F.sum(name).alias(name) for name in ("n_positive", "n_neutral", "n_negative")],
+        )
+    )
+
+
 def approx_distinct_authors(current_posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic: exact post count and a HyperLogLog++ distinct-author estimate.
 

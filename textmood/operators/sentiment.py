@@ -189,7 +189,7 @@ def sentiment_of(cleaned: Column, lexicon: Lexicon) -> Column:
     """Struct of the integer score sums, head count and head records of a text.
 
     Fields: ``pol_m`` and ``subj_m`` (sums of head values in millionths),
-    ``n_heads`` and ``heads`` (pos, word, kind, negated per head).
+    ``n_heads`` and ``heads`` (pos, word, kind, negated, pol_m per head).
     """
 
     def with_tokens(toks: Column) -> Column:
@@ -208,6 +208,7 @@ def sentiment_of(cleaned: Column, lexicon: Lexicon) -> Column:
                             F.get(toks, h["pos"]).alias("word"),
                             h["kind"].alias("kind"),
                             h["negated"].alias("negated"),
+                            h["pol_m"].alias("pol_m"),
                         ),
                     ).alias("heads"),
                 )
@@ -231,8 +232,8 @@ def add_scores(
 ) -> DataFrame:
     """Add ``polarity``, ``subjectivity``, ``label`` and ``n_heads`` columns.
 
-    With ``keep_heads`` the array ``heads`` of (pos, word, kind, negated)
-    records is kept for per-word reports.
+    With ``keep_heads`` the array ``heads`` of (pos, word, kind, negated,
+    pol_m) records is kept for per-word reports.
     """
     if not lexicon.inline:
         return _add_scores_by_join(df, cleaned_col, lexicon.table, keep_heads)
@@ -246,7 +247,7 @@ def add_scores(
             sentiment_of(F.col(cleaned_col), lexicon).alias("s")
         ).cast(
             "array<struct<_pol_m:bigint,_subj_m:bigint,_n_heads:int,"
-            "_heads:array<struct<pos:int,word:string,kind:string,negated:boolean>>>>"
+            "_heads:array<struct<pos:int,word:string,kind:string,negated:boolean,pol_m:bigint>>>>"
         )
     )
     out = df.select("*", fields)
@@ -315,7 +316,7 @@ def _add_scores_by_join(df: DataFrame, cleaned_col: str, lexicon: DataFrame, kee
         F.sum("pm").alias("_pol_m"),
         F.sum("sm").alias("_subj_m"),
         F.count(F.lit(1)).cast("int").alias("_n_heads"),
-        F.sort_array(F.collect_list(F.struct("pos", "word", "kind", "negated"))).alias("_heads"),
+        F.sort_array(F.collect_list(F.struct("pos", "word", "kind", "negated", F.col("pm").alias("pol_m")))).alias("_heads"),
     )
     out = df.join(per_text, df[cleaned_col] == per_text["_t"], "left")
     null_text = F.col(cleaned_col).isNull()
@@ -323,7 +324,7 @@ def _add_scores_by_join(df: DataFrame, cleaned_col: str, lexicon: DataFrame, kee
     pol_m = F.when(null_text, F.lit(None)).otherwise(F.coalesce("_pol_m", F.lit(0).cast("bigint")))
     cols = _score_columns(n, pol_m, F.coalesce("_subj_m", F.lit(0).cast("bigint")))
     if keep_heads:
-        empty = F.array().cast("array<struct<pos:int,word:string,kind:string,negated:boolean>>")
+        empty = F.array().cast("array<struct<pos:int,word:string,kind:string,negated:boolean,pol_m:bigint>>")
         cols.append(F.coalesce("_heads", empty).alias("heads"))
     return out.select(*df.columns, *cols)
 

@@ -62,7 +62,11 @@ class NounDictionary:
         return cls(tuple(sorted(r[0] for r in rows if r[0] is not None)), tuple(sorted(tuple(r) for r in exc)))
 
     def lemma(self, token: Column) -> Column:
-        """Noun lemma of a lower-case token; the token itself when none fits.
+        """Noun lemma of a lower-case token; the token itself when none fits."""
+        return F.coalesce(self.noun(token), token)
+
+    def noun(self, token: Column) -> Column:
+        """The noun that a lower-case token is a form of; null when none fits.
 
         Candidates are the token plus its irregular lemmas, or, without an
         irregular entry, the plural-ending rewrites. Candidates found in the
@@ -84,7 +88,7 @@ class NounDictionary:
         nouns = list(self.nouns)
         kept = F.filter(candidates, lambda c: c.isNotNull() & c.isin(nouns))
         best = F.array_min(F.transform(kept, lambda c: F.struct(F.length(c).alias("n"), c.alias("c"))))
-        return F.coalesce(best["c"], token)
+        return best["c"]
 
 
 def lemma_table_by_join(tokens: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
@@ -94,6 +98,11 @@ def lemma_table_by_join(tokens: DataFrame, nouns: DataFrame, exceptions: DataFra
     inline: candidates are exploded and joined to the nouns, and the best
     candidate is chosen per token with one aggregation.
     """
+    return noun_table_by_join(tokens, nouns, exceptions).select("token", F.coalesce("noun", "token").alias("lemma"))
+
+
+def noun_table_by_join(tokens: DataFrame, nouns: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """``token, noun`` for distinct tokens; ``noun`` is null for a token that is no form of a noun."""
     distinct = tokens.select("token").distinct()
     exc = exceptions.select(F.col("form").alias("token"), F.col("lemma").alias("cand"))
     has_exc = exc.select("token").distinct().withColumn("_has_exc", F.lit(True))
@@ -107,11 +116,9 @@ def lemma_table_by_join(tokens: DataFrame, nouns: DataFrame, exceptions: DataFra
     )
     found = cands.join(nouns.select(F.col("lemma").alias("cand")).distinct(), "cand")
     best = found.groupBy("token").agg(
-        F.min(F.struct(F.length("cand").alias("n"), F.col("cand").alias("c")))["c"].alias("lemma")
-    )
-    return distinct.join(best, "token", "left").select(
-        "token", F.coalesce("lemma", "token").alias("lemma")
+        F.min(F.struct(F.length("cand").alias("n"), F.col("cand").alias("c")))["c"].alias("noun")
     )
+    return distinct.join(best, "token", "left")
 
 
 class Lemmatizer:
@@ -139,6 +146,13 @@ class Lemmatizer:
         )
         return df.join(table.withColumnRenamed("token", token_col), token_col, "left")
 
+    def add_noun(self, df: DataFrame, token_col: str = "token") -> DataFrame:
+        """Add ``noun``, the noun that the token is a form of, or null."""
+        if self._inline is not None:
+            return df.withColumn("noun", self._inline.noun(F.col(token_col)))
+        table = noun_table_by_join(df.select(F.col(token_col).alias("token")), self._nouns, self._exceptions)
+        return df.join(table.withColumnRenamed("token", token_col), token_col, "left")
+
 
 def with_tokens(df: DataFrame, stopwords: list[str], cleaned_col: str = "cleaned_text") -> DataFrame:
     """Add ``tokens``, the content tokens of ``cleaned_col``."""
@@ -220,14 +234,12 @@ def _llr(k: Column, n: Column, x: Column) -> Column:
     return k * F.log(F.greatest(x, lo)) + (n - k) * F.log(F.greatest(F.lit(1.0) - x, lo))
 
 
-def label_collocations(
-    texts_by_label: DataFrame, stopwords: list[str], min_g2: float = 30.0
-) -> DataFrame:
-    """Significant adjacent word pairs per (batch, label) by log-likelihood ratio.
+def pair_counts(texts_by_label: DataFrame, stopwords: list[str]) -> DataFrame:
+    """Occurrences of words (``w2`` null) and of adjacent word pairs per (batch, label).
 
     ``texts_by_label`` has ``dataset_id, label, cleaned_text``. Tokens keep
     stopwords for adjacency; a pair counts only when neither word is a
-    stopword, and pairs never span two texts. ``G2`` follows Dunning (1993).
+    stopword, and pairs never span two texts.
     """
     keys = ["dataset_id", "label"]
     stop = stopwords or [""]
@@ -244,11 +256,20 @@ def label_collocations(
         )
         return F.concat(F.transform(pairs, lambda p: F.struct(p["0"].alias("w1"), p["1"].alias("w2"))), unigrams)
 
-    counted = (
+    return (
         texts_by_label.select(*keys, F.explode(let(word_tokens(F.col("cleaned_text")), items)).alias("e"))
         .groupBy(*keys, F.col("e.w1").alias("w1"), F.col("e.w2").alias("w2"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
+
+
+def label_collocations(counted: DataFrame, min_g2: float = 30.0) -> DataFrame:
+    """Significant adjacent word pairs per (batch, label) by log-likelihood ratio.
+
+    ``counted`` are ``pair_counts``. They are read four times, so they should be
+    stored or checkpointed. ``G2`` follows Dunning (1993).
+    """
+    keys = ["dataset_id", "label"]
     unigrams = counted.where(F.col("w2").isNull()).select(*keys, F.col("w1").alias("word"), "c")
     totals = unigrams.groupBy(*keys).agg(F.sum("c").alias("n_words"))
     bigrams = counted.where(F.col("w2").isNotNull()).select(

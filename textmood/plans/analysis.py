@@ -14,6 +14,7 @@ does not send the model stages back to the raw posts. Jobs call
 from __future__ import annotations
 
 from functools import cached_property
+from types import SimpleNamespace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,20 +30,21 @@ ROW_KEYS = ["dataset_id", "source_text"]
 
 
 class Analysis:
-    """Lazily built stages of the analysis of one input folder."""
+    """Lazily built stages of the analysis of one input folder, or of ``tables`` given as attributes."""
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str = "",
         min_rows: int = features.MIN_TRAIN_ROWS,
         max_terms: int | None = features.MAX_TERMS,
         seed: str = features.SEED,
         test_fraction: float = features.TEST_FRACTION,
+        tables: Tables | SimpleNamespace | None = None,
     ):
         self.spark = spark
         self.folder = folder
-        self.tables = Tables(spark, folder)
+        self.tables = tables or Tables(spark, folder)
         self.min_rows = min_rows
         self.max_terms = max_terms
         self.seed = seed
@@ -144,9 +146,8 @@ class Analysis:
 
     @cached_property
     def label_collocations(self) -> DataFrame:
-        return words.label_collocations(
-            self.polar_rows.select("dataset_id", "label", "cleaned_text"), self.stopwords
-        )
+        counted = words.pair_counts(self.polar_rows.select("dataset_id", "label", "cleaned_text"), self.stopwords)
+        return words.label_collocations(self._cut(counted))
 
     # ---- third flow: classifier -------------------------------------------
     @cached_property

@@ -8,22 +8,29 @@
   predictions, confusion matrix and ROC.
 * ``full_analysis_job`` runs all three and stores one summary row per batch.
 
-Every per-batch table is written partitioned by ``dataset_id`` with
-dynamic partition overwrite, so a job that is stopped and started again
-rewrites exactly the batches it covers and leaves no duplicates.
-The scored corpus is written once and read back, which cuts its lineage:
-later stages neither recompute nor re-shuffle the scoring.
+``single_csv_job`` does the same for one CSV file, from its path alone.
+
+A job's tables belong to a ``Run`` and are published together at its end. A
+job that is stopped leaves the last complete run in place, and starting it
+again gives the same tables as one uninterrupted run. The scored corpus is
+written once and read back, so later stages neither recompute nor
+re-shuffle the scoring.
 """
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators import metrics, reports, sentiment
 from textmood.plans.analysis import ROW_KEYS, Analysis
+from textmood.session import fresh_folder
+from textmood.sources import english
+from textmood.sources.csv_text import read_text_csv
 from textmood.sources.models import load_or_train
-from textmood.sources.results import store
+from textmood.sources.results import Run
 
 SCORED_TABLE = "scored"
 
@@ -38,60 +45,54 @@ def corpus_from_records(records: DataFrame) -> DataFrame:
     return distinct.select("dataset_id", F.xxhash64("dataset_id", "text").alias("doc_id"), "text")
 
 
-def sentiment_batch_job(corpus: DataFrame, lexicon: sentiment.Lexicon, out: str) -> DataFrame:
+def sentiment_batch_job(corpus: DataFrame, lexicon: sentiment.Lexicon, results: Run) -> DataFrame:
     """Score a corpus, store the first-flow tables, return label totals.
 
     Returns one row per batch with a corpus: ``total, positive, neutral,
     negative``. The returned rows are computed from the stored scored
     table.
     """
-    scored = sentiment.score_sentiment(corpus, lexicon).select(*sentiment.SCORED_COLUMNS)
-    stored = store(scored, f"{out}/{SCORED_TABLE}")
-    store(reports.sentiment_counts(stored), f"{out}/sentiment_counts")
-    store(reports.sentiment_distribution(stored), f"{out}/sentiment_distribution")
-    store(reports.score_points(stored), f"{out}/score_points")
+    stored = results.store(SCORED_TABLE, sentiment.score_sentiment(corpus, lexicon).select(*sentiment.SCORED_COLUMNS))
+    results.store("sentiment_counts", reports.sentiment_counts(stored))
+    results.store("sentiment_distribution", reports.sentiment_distribution(stored))
+    results.store("score_points", reports.score_points(stored))
     return reports.label_totals(stored).select("dataset_id", "total", "positive", "neutral", "negative")
 
 
-def word_report_job(analysis: Analysis, out: str) -> DataFrame:
+def word_report_job(analysis: Analysis, results: Run) -> DataFrame:
     """Store lemma counts, top words, cloud weights and phrases; return top words."""
-    store(analysis.word_frequencies, f"{out}/word_frequencies")
-    top = store(analysis.top_words, f"{out}/top_words")
-    store(analysis.label_term_weights, f"{out}/label_term_weights")
-    store(analysis.label_collocations, f"{out}/label_collocations")
+    results.store("word_frequencies", analysis.word_frequencies)
+    top = results.store("top_words", analysis.top_words)
+    results.store("label_term_weights", analysis.label_term_weights)
+    results.store("label_collocations", analysis.label_collocations)
     return top
 
 
-def classifier_job(analysis: Analysis, out: str, reuse_model: bool = False) -> DataFrame:
+def classifier_job(analysis: Analysis, results: Run, reuse_model: bool = False) -> DataFrame:
     """Gate, split, fit (or reuse) the model, evaluate and store the results.
 
     Batches failing the gate give no row and store no model. Returns per
     passing batch: split sizes, vocabulary size, confusion counts and AUC.
     """
-    spark = analysis.spark
-    model_path = f"{out}/model"
 
     def train():
         return analysis.vocabulary, analysis.model
 
-    vocabulary, model, _ = load_or_train(spark, model_path, train, reuse=reuse_model)
-    preds = analysis.predictions(model=model)
-    counts = metrics.confusion_counts(preds, analysis.passing)
-    curve = metrics.roc_curve(preds, analysis.passing)
-    cm = store(metrics.confusion_matrix(counts), f"{out}/confusion_matrix")
-    stored_curve = store(curve, f"{out}/roc_curve")
-    store(preds.select(*ROW_KEYS, "actual", "predicted", "p_positive"), f"{out}/predictions")
+    vocabulary, model, _ = load_or_train(results, train, reuse=reuse_model)
+    preds = results.store("predictions", analysis.predictions(model=model).select(*ROW_KEYS, "actual", "predicted", "p_positive"))
+    cm = results.store("confusion_matrix", metrics.confusion_matrix(metrics.confusion_counts(preds, analysis.passing)))
+    curve = results.store("roc_curve", metrics.roc_curve(preds, analysis.passing))
     cells = cm.groupBy("dataset_id").pivot("cell", ["TN", "FP", "FN", "TP"]).agg(F.first("n"))
     sizes = analysis.split.groupBy("dataset_id").agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
     )
     vocab = vocabulary.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("vocabulary"))
-    return (
+    summary = (
         analysis.passing.join(sizes, "dataset_id", "left")
         .join(vocab, "dataset_id", "left")
         .join(cells, "dataset_id", "left")
-        .join(metrics.roc_auc(stored_curve), "dataset_id", "left")
+        .join(metrics.roc_auc(curve), "dataset_id", "left")
         .select(
             "dataset_id",
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("train_rows", "test_rows", "vocabulary")],
@@ -99,27 +100,43 @@ def classifier_job(analysis: Analysis, out: str, reuse_model: bool = False) -> D
             "auc",
         )
     )
+    return results.store("classifier_summary", summary)
+
+
+def analyse_records(analysis: Analysis, records: DataFrame, results: Run, reuse_model: bool = False) -> DataFrame:
+    """Run all three flows over CSV ``records`` and store every table; return one summary row per batch."""
+    sentiment_batch_job(corpus_from_records(records), analysis.lexicon, results)
+    analysis.use_scored(results.read(SCORED_TABLE))
+    word_report_job(analysis, results)
+    trained = classifier_job(analysis, results, reuse_model)
+    sizes = trained.select("dataset_id", F.col("vocabulary").alias("trained_words"))
+    return results.store("run_summary", reports.run_summary(analysis.scored, analysis.datasets, sizes))
 
 
-def full_analysis_job(
-    spark: SparkSession,
-    folder: str,
-    records: DataFrame,
-    out: str,
-    reuse_model: bool = False,
-    **params,
-) -> DataFrame:
-    """Run all three flows over CSV ``records`` and store every table.
+def full_analysis_job(spark: SparkSession, folder: str, records: DataFrame, out: str, reuse_model: bool = False, **params) -> DataFrame:
+    """Run all three flows over CSV ``records`` of many batches and publish every table in ``out``.
 
-    ``folder`` supplies ``datasets`` and the word tables. Returns and
-    stores one ``run_summary`` row per ``datasets`` row. Re-running after a
-    stop rewrites the same partitions and gives the same tables.
+    ``folder`` supplies ``datasets`` and the word tables. Returns one
+    ``run_summary`` row per ``datasets`` row.
     """
-    analysis = Analysis(spark, folder, **params)
-    sentiment_batch_job(corpus_from_records(records), analysis.lexicon, out)
-    analysis.use_scored(spark.read.parquet(f"{out}/{SCORED_TABLE}").select(*sentiment.SCORED_COLUMNS))
-    word_report_job(analysis, out)
-    trained = store(classifier_job(analysis, out, reuse_model=reuse_model), f"{out}/classifier_summary")
-    sizes = trained.select("dataset_id", F.col("vocabulary").alias("trained_words"))
-    summary = reports.run_summary(analysis.scored, analysis.datasets, sizes)
-    return store(summary, f"{out}/run_summary")
+    with Run(spark, out) as results:
+        return analyse_records(Analysis(spark, folder, **params), records, results, reuse_model)
+
+
+def single_csv_job(spark: SparkSession, path: str, out: str | None = None, words: dict[str, DataFrame] | None = None, **params) -> DataFrame:
+    """Run the whole analysis on one headed CSV file (or folder of parts) whose first column is the text.
+
+    Tables are published in ``out``, by default a new folder. ``words`` may
+    replace any of the built-in English word tables ``lexicon``, ``stopwords``,
+    ``nouns`` and ``noun_exceptions``. Returns one row: the run summary and
+    ``top_words``, the ten most frequent lemmas.
+    """
+    text, header = read_text_csv(spark, path)
+    one = F.lit(1).cast("long").alias("dataset_id")
+    datasets = spark.range(1).select(one, F.lit(header).alias("header"))
+    tables = SimpleNamespace(**{**english.word_tables(spark), **(words or {}), "datasets": datasets})
+    with Run(spark, out or fresh_folder(spark, "csv-analysis")) as results:
+        summary = analyse_records(Analysis(spark, tables=tables, **params), text.select(one, "text"), results)
+        ranked = results.read("top_words").groupBy("dataset_id").agg(F.array_sort(F.collect_list(F.struct("rank", "lemma"))).alias("top"))
+        top = F.coalesce("top.lemma", F.array().cast("array<string>"))
+        return summary.join(ranked, "dataset_id", "left").select(*summary.drop("dataset_id").columns, top.alias("top_words"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.numbers import ratio
 from textmood.functions.text import clean_text as clean_expr
-from textmood.operators import classifier, corpus, features, metrics, posts, reports, sentiment, words
+from textmood.operators import aspects, classifier, corpus, crossvalidation, features, metrics, posts, reports, sentiment, words
 from textmood.plans.analysis import ROW_KEYS, Analysis
 
 SCORED = sentiment.SCORED_COLUMNS
@@ -132,11 +132,12 @@ def lexicon_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One summary row per batch, written to a result folder and read back."""
+    """One summary row per batch, published in a result folder and read back."""
     from textmood.session import fresh_folder
-    from textmood.sources.results import store
+    from textmood.sources.results import Run
 
-    return store(Analysis(spark, folder).run_summary, f"{fresh_folder(spark, 'summary')}/run_summary")
+    with Run(spark, fresh_folder(spark, "summary")) as results:
+        return results.store("run_summary", Analysis(spark, folder).run_summary)
 
 
 # ---- words ------------------------------------------------------------------
@@ -223,9 +224,11 @@ def nb_model(spark: SparkSession, folder: str) -> DataFrame:
     """Bernoulli naive Bayes term probabilities per batch and class, as the stored model has them."""
     from textmood.session import fresh_folder
     from textmood.sources.models import save_model
+    from textmood.sources.results import Run
 
     a = Analysis(spark, folder)
-    _, stored = save_model(a.vocabulary, a.model, fresh_folder(spark, "model"))
+    with Run(spark, fresh_folder(spark, "model")) as results:
+        _, stored = save_model(results, a.vocabulary, a.model)
     return stored.select(*a.model.columns)
 
 
@@ -276,6 +279,13 @@ def model_lexicon_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cross_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of each passing batch's classifier on all its training rows, in twenty folds."""
+    a = Analysis(spark, folder)
+    rows = a.split.withColumn("fold", crossvalidation.fold_column(F.col("text"), seed=a.seed))
+    return crossvalidation.fold_accuracy(rows, a.passing, max_terms=a.max_terms)
+
+
 # ---- current posts --------------------------------------------------------------
 def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment per collection topic over current posts."""
@@ -297,6 +307,18 @@ def language_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return posts.language_sentiment(Analysis(spark, folder).scored_posts)
 
 
+def aspect_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Which things the posts of each topic praise or complain about."""
+    a = Analysis(spark, folder)
+    scored = posts.score_posts(a.valid_current_posts, a.lexicon, keep_heads=True)
+    return aspects.aspect_sentiment(scored, a.lexicon, a.lemmatizer, a.stopwords)
+
+
+def repost_amplification(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each post was repeated, and with which opinions."""
+    return posts.repost_amplification(Analysis(spark, folder).scored_posts)
+
+
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors per topic."""
     return posts.approx_distinct_authors(Analysis(spark, folder).current_posts)
@@ -368,11 +390,13 @@ def word_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store each batch's word statistics; return its top words."""
     from textmood.plans import jobs
     from textmood.session import fresh_folder
+    from textmood.sources.results import Run
 
     a = Analysis(spark, folder)
     a.persist_core()
     try:
-        return jobs.word_report_job(a, fresh_folder(spark, "word-report"))
+        with Run(spark, fresh_folder(spark, "word-report")) as results:
+            return jobs.word_report_job(a, results)
     finally:
         a.release()
 
@@ -387,67 +411,75 @@ def classifier_job(
     """
     from textmood.plans import jobs
     from textmood.session import fresh_folder
+    from textmood.sources.results import Run
 
-    return jobs.classifier_job(Analysis(spark, folder), out or fresh_folder(spark, "classifier"), reuse_model)
+    with Run(spark, out or fresh_folder(spark, "classifier")) as results:
+        return jobs.classifier_job(Analysis(spark, folder), results, reuse_model)
 
 
 def report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the summary, counts and distribution tables; read the summary back."""
-    from textmood.sources.results import store
     from textmood.session import fresh_folder
+    from textmood.sources.results import Run, read_published
 
     a = Analysis(spark, folder)
     out = fresh_folder(spark, "reports")
-    store(reports.sentiment_counts(a.scored), f"{out}/sentiment_counts")
-    store(reports.sentiment_distribution(a.scored), f"{out}/sentiment_distribution")
-    return store(a.run_summary, f"{out}/run_summary")
+    with Run(spark, out) as results:
+        results.store("sentiment_counts", reports.sentiment_counts(a.scored))
+        results.store("sentiment_distribution", reports.sentiment_distribution(a.scored))
+        results.store("run_summary", a.run_summary)
+    return read_published(spark, out, "run_summary")
 
 
 def model_roundtrip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Predict held-out rows with a stored model, training it when the folder is missing."""
-    from textmood.sources.models import load_or_train
+    """Predict held-out rows with the model stored in ``model_path``, training one when there is none."""
     from textmood.session import fresh_folder
+    from textmood.sources.models import load_model, model_exists, save_model
+    from textmood.sources.results import Run
 
     a = Analysis(spark, folder)
     path = model_path or fresh_folder(spark, "model")
-    _, model, _ = load_or_train(spark, path, lambda: (a.vocabulary, a.model), reuse=True)
+    if not model_exists(spark, path):
+        with Run(spark, path) as results:
+            save_model(results, a.vocabulary, a.model)
+    _, model = load_model(spark, path)
     return a.predictions(model=model).select(*ROW_KEYS, "actual", "predicted")
 
 
-def default_model_batch(a: Analysis) -> int | None:
-    """The passing batch with the most train rows, ties to the smaller id."""
-    best = (
-        a.train_rows.groupBy("dataset_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("dataset_id").asc())
-        .select("dataset_id")
-        .first()
-    )
-    return None if best is None else best[0]
+def largest_model(model: DataFrame) -> int | None:
+    """The batch whose model was trained on the most rows, ties to the smaller id."""
+    rows = model.select("dataset_id", "class", "n_class").distinct().groupBy("dataset_id").agg(F.sum("n_class").alias("n"))
+    best = rows.orderBy(F.desc("n"), "dataset_id").first()
+    return best and best.dataset_id
+
 
+def score_posts_with_model(
+    spark: SparkSession, folder: str, model_dataset: int | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Bulk inference: apply one batch's stored model to every current post.
 
-def score_posts_with_model(spark: SparkSession, folder: str, model_dataset: int | None = None) -> DataFrame:
-    """Bulk inference: apply one batch's stored model to every current post."""
-    from textmood.sources.models import load_model, save_model
-    from textmood.sources.results import store
+    The model is taken from ``model_path``, where ``classifier_job`` or an
+    earlier call left it; only if there is none is it trained and stored.
+    By default the batch with the most train rows supplies the model.
+    """
     from textmood.session import fresh_folder
+    from textmood.sources.models import load_model, model_exists, save_model
+    from textmood.sources.results import Run
 
     a = Analysis(spark, folder)
-    chosen = model_dataset if model_dataset is not None else default_model_batch(a)
-    out = fresh_folder(spark, "bulk-scores")
-    if chosen is None:
-        return spark.createDataFrame([], "post_id bigint, predicted int, p_positive double")
-    one = F.col("dataset_id") == F.lit(chosen)
-    save_model(a.vocabulary.where(one), a.model.where(one), f"{out}/model")
-    _, model = load_model(spark, f"{out}/model")
+    path = model_path or fresh_folder(spark, "model")
+    if not model_exists(spark, path):
+        with Run(spark, path) as results:
+            save_model(results, a.vocabulary, a.model)
+    _, model = load_model(spark, path)
+    chosen = model_dataset if model_dataset is not None else largest_model(model)
+    one = F.lit(chosen).cast("bigint")
     rows = features.add_term_counts(
-        a.valid_current_posts.select(
-            "post_id", F.lit(chosen).cast("bigint").alias("dataset_id"), clean_expr(F.col("body")).alias("text")
-        ),
-        "text",
+        a.valid_current_posts.where(one.isNotNull()).select("post_id", one.alias("dataset_id"), clean_expr(F.col("body")).alias("text")), "text"
     )
-    scores = classifier.predict(rows, model.where(one), ["dataset_id", "post_id"], broadcast_model=True)
-    return store(scores.select("post_id", "predicted", "p_positive"), f"{out}/predictions", by_batch=False)
+    scores = classifier.predict(rows, model.where(F.col("dataset_id") == one), ["dataset_id", "post_id"], broadcast_model=True)
+    with Run(spark, fresh_folder(spark, "bulk-scores")) as results:
+        return results.store("predictions", scores.select("post_id", "predicted", "p_positive"))
 
 
 def incremental_model_update(spark: SparkSession, folder: str, cutoff: str = "2026-04-01 00:00:00") -> DataFrame:

@@ -5,19 +5,16 @@ first column holds one text per record; the header may name it anything.
 Records equal to the header text are header repeats from concatenated
 files and are dropped, as are null and empty records.
 
-Quoted fields may contain newlines, commas and doubled quotes, so files
-are read with ``multiLine`` and ``escape='"'``. That makes each file one
-unsplittable task: upload many moderate files rather than one huge file.
+Quoted fields may contain newlines, commas and doubled quotes. A large file
+is still read by many tasks; see ``csv_records``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -26,6 +23,69 @@ CSV_OPTIONS = {
 }
 
 
+def csv_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """First column of every record of headed CSV files, with its place in the file.
+
+    Returns ``file``, ``record`` (from 1; the header isn't counted), ``line`` (where
+    it starts; the header is on line 1), ``text`` and the partition columns
+    of ``path``. Empty lines are records with a null text.
+
+    Spark hands out a large file in byte ranges, which may begin inside a
+    quoted field. A line belongs to the record before it if an odd number of
+    quotes comes before it, so quotes are counted per range and added up along
+    the file; only records of several lines are then put together.
+    """
+    read = spark.read.option("lineSep", "\n").text(path)
+    keys = [name for name in read.columns if name != "value"]
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    in_range = Window.partitionBy("file", "start").orderBy("at")
+    upto, before = in_range.rowsBetween(Window.unboundedPreceding, 0), in_range.rowsBetween(Window.unboundedPreceding, -1)
+    lines = (
+        read.select(
+            *keys,
+            "value",
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("at"),
+            (quotes % 2).alias("odd"),
+        )
+        .withColumns({"row": F.row_number().over(in_range), "open": F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2})
+        .withColumn("even_rows", F.count_if(F.col("open") == 0).over(upto))
+    )
+    placed = lines.join(_ranges(lines), ["file", "start"])
+    inside = (F.col("open") + F.col("open_before")) % 2 == 1
+    records_here = F.when(F.col("open_before") == 0, F.col("even_rows")).otherwise(F.col("row") - F.col("even_rows"))
+    placed = placed.select(
+        *keys, "file", (F.col("records_before") + records_here - 1).alias("record"), (F.col("rows_before") + F.col("row")).alias("line"), "value", (~inside & (F.col("odd") == 0)).alias("whole")
+    )
+    parts = F.array_sort(F.collect_list(F.struct("line", "value")))
+    joined = (
+        placed.where("not whole")
+        .groupBy(*keys, "file", "record")
+        .agg(F.min("line").alias("line"), F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("value"))
+    )
+    # A carriage return at the very end belongs to the line break: inside a field it stands in quotes.
+    record = F.regexp_replace("value", "\\r\\z", "")
+    text = F.from_csv(record, "text string", {**CSV_OPTIONS, **options})["text"]
+    return placed.where("whole").drop("whole").unionByName(joined).where("record > 0").select(*keys, "file", "record", "line", text.alias("text"))
+
+
+def _ranges(lines: DataFrame) -> DataFrame:
+    """What comes before each byte range of a file: rows, records, and whether a quoted field is open."""
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(count: Column) -> Column:
+        return F.coalesce(F.sum(count).over(earlier), F.lit(0))
+
+    records = F.when(F.col("open_before") == 0, F.col("even")).otherwise(F.col("rows") - F.col("even"))
+    return (
+        lines.groupBy("file", "start")
+        .agg(F.sum("odd").alias("odd"), F.count("*").alias("rows"), F.count_if(F.col("open") == 0).alias("even"))
+        .withColumns({"open_before": before(F.col("odd")) % 2, "rows_before": before(F.col("rows"))})
+        .select("file", "start", "open_before", "rows_before", before(records).alias("records_before"))
+    )
+
+
 def read_text_csv(spark: SparkSession, path: str, **options: str) -> tuple[DataFrame, str]:
     """Read one headed CSV batch: ``(records with column text, header text)``.
 
@@ -33,11 +93,9 @@ def read_text_csv(spark: SparkSession, path: str, **options: str) -> tuple[DataF
     dropped); records that are null, empty or equal to the header are
     removed. ``options`` override the reader defaults above.
     """
-    raw = spark.read.options(**{**CSV_OPTIONS, **options}).csv(path)
-    header = raw.columns[0]
-    text = raw.select(F.col(f"`{header}`").alias("text"))
-    text = text.where(F.col("text").isNotNull() & (F.col("text") != "") & (F.col("text") != F.lit(header)))
-    return text, header
+    header = spark.read.options(**{**CSV_OPTIONS, "header": "true", "multiLine": "true", **options}).csv(path).columns[0]
+    text = csv_records(spark, path, **options).select("text")
+    return text.where(F.col("text").isNotNull() & (F.col("text") != "") & (F.col("text") != F.lit(header))), header
 
 
 def read_csv_batches(spark: SparkSession, batches: dict[int, str], **options: str) -> DataFrame:
@@ -86,11 +144,7 @@ def read_csv_uploads(spark: SparkSession, root: str, batches: DataFrame, **optio
     upload's header text, and records equal to it, null or empty are
     dropped. Uploads missing from ``batches`` are left out.
     """
-    raw = (
-        spark.read.options(**{**CSV_OPTIONS, **options})
-        .schema("text string, dataset_id bigint")
-        .csv(root)
-    )
+    raw = csv_records(spark, root, **options).select(F.col("dataset_id").cast("bigint"), "text")
     headers = batches.select("dataset_id", F.col("header").alias("_header"))
     return (
         raw.where(F.col("text").isNotNull() & (F.col("text") != ""))

@@ -1,48 +1,110 @@
-"""Writing result tables and reading them back.
+"""Publishing the tables of a run all together.
 
-Each table is one folder. Per-batch tables are partitioned by
-``dataset_id`` and written with dynamic partition overwrite: re-running a
-batch replaces exactly that batch's partition, so a job stopped part way
-and started again leaves no duplicated or stale rows.
+A run writes its tables into a folder of its own and, when all are there,
+adds one small file that names them. Readers look for the newest such file,
+so they see one complete run: never a mixture of two, nothing of a run that
+was stopped, and no rows of batches that the newest run doesn't have.
+
+    results/_published/<run>/                               names the run's tables
+    results/<run>/batches/dataset_id=7/table=top_words/     one folder per batch, one subfolder per table
+    results/<run>/tables/predictions/                       tables without a dataset_id
+
+Earlier runs stay readable for those who have them open; delete their
+folders when disk space is needed.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from types import TracebackType
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
+
+BATCH = "dataset_id"
+MARKER = "number long, name string, columns string, run string"
+
+
+class NothingPublished(LookupError):
+    """The folder has no complete run, or its newest one lacks the table."""
+
+
+class Run:
+    """One run's tables. As a context manager it publishes them unless an error ends it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.name = f"run-{uuid.uuid4().hex}"
+        self.tables: dict[str, StructType] = {}
+
+    def __enter__(self) -> Run:
+        return self
+
+    def __exit__(self, kind: type[BaseException] | None, error: BaseException | None, trace: TracebackType | None) -> None:
+        if kind is None:
+            self.publish()
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table and return it as it was stored, so later work doesn't compute it again."""
+        if BATCH in df.columns:
+            # A batch's rows go to few files; a large batch is split over several tasks.
+            rows = df.withColumns({BATCH: F.col(BATCH).cast("long"), "table": F.lit(name)}).hint("rebalance", F.col(BATCH))
+            rows.write.mode("append").partitionBy(BATCH, "table").parquet(f"{self.folder}/{self.name}/batches")
+        else:
+            df.write.parquet(f"{self.folder}/{self.name}/tables/{name}")
+        self.tables[name] = df.schema
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that this run has stored."""
+        return _read(self.spark, self.folder, self.name, name, self.tables[name])
+
+    def publish(self) -> None:
+        """Make this run the one that readers see."""
+        last = max((row.number for row in _markers(self.spark, self.folder)), default=0)
+        rows = [(last + 1, name, schema.json(), self.name) for name, schema in self.tables.items()]
+        self.spark.createDataFrame(rows, MARKER).coalesce(1).write.parquet(f"{self.folder}/_published/{self.name}")
+
 
+def _markers(spark: SparkSession, folder: str) -> list:
+    """Tables of all complete runs. One row per run and table: few enough for the Spark driver."""
+    try:
+        return spark.read.schema(MARKER).option("recursiveFileLookup", True).parquet(f"{folder.rstrip('/')}/_published").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
 
-def write_table(df: DataFrame, path: str, by_batch: bool = True, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, overwriting (only the written batches when ``by_batch``)."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    if by_batch and "dataset_id" in df.columns:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id")
-    writer.save(path)
 
+def _read(spark: SparkSession, folder: str, run: str, name: str, schema: StructType) -> DataFrame:
+    path = f"{folder.rstrip('/')}/{run}"
+    if BATCH not in schema.names:
+        return spark.read.schema(schema).parquet(f"{path}/tables/{name}")
+    stored = StructType([field for field in schema if field.name != BATCH]).add(BATCH, LongType()).add("table", StringType())
+    found = spark.read.schema(stored).parquet(f"{path}/batches")
+    return found.where(F.col("table") == name).select(*schema.names)
 
-def write_tables(tables: dict[str, DataFrame], folder: str, by_batch: bool = True, fmt: str = "parquet") -> None:
-    """Write each table to its own subfolder of ``folder``."""
-    for name, df in tables.items():
-        write_table(df, f"{folder.rstrip('/')}/{name}", by_batch=by_batch, fmt=fmt)
 
+def _published(spark: SparkSession, folder: str) -> dict[str, tuple[str, StructType]]:
+    """Run and columns of each table of the newest complete run."""
+    markers = _markers(spark, folder)
+    newest = max(((row.number, row.run) for row in markers), default=None)
+    return {row.name: (row.run, StructType.fromJson(json.loads(row.columns))) for row in markers if (row.number, row.run) == newest}
 
-def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one written table; ``columns`` restores the original column order."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", True)
-    df = reader.load(f"{folder.rstrip('/')}/{name}")
-    return df.select(*columns) if columns else df
 
+def is_published(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the newest complete run in ``folder`` has table ``name``."""
+    return name in _published(spark, folder)
 
-def store(df: DataFrame, path: str, by_batch: bool = True) -> DataFrame:
-    """Write ``df`` as Parquet and return the stored table read back.
 
-    Reading back uses the written schema and column order, so an empty
-    result (no partition written) reads back as an empty table, and later
-    stages start from the stored files instead of recomputing ``df``.
-    """
-    write_table(df, path, by_batch=by_batch)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of the newest complete run in ``folder``."""
+    tables = _published(spark, folder)
+    if name not in tables:
+        raise NothingPublished(f"{folder} has no published table {name}")
+    run, schema = tables[name]
+    return _read(spark, folder, run, name, schema)
