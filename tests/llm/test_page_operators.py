@@ -51,13 +51,30 @@ def test_url_rules_and_model(spark):
         ("no scheme", "", "", None, None),
         (None, "", "", None, None),
     ]
-    pages = spark.createDataFrame([(url[0], "extra") for url in urls], "url string, score string")
-    found = url_filter.judge_urls(pages.drop("score"), rules).collect()
+    pages = spark.createDataFrame([(url[0], "extra", "kept", "old") for url in urls], "url string, score string, fitting string, rule string")
+    found = url_filter.judge_urls(pages, rules).collect()
     for row, (url, host, path, rule, verdict) in zip(found, urls):
+        assert (row.score, row.fitting) == ("extra", "kept")
         assert (row.url, row.host, row.path, row.rule) == (url, host, path, rule)
         assert row.verdict == verdict if verdict else row.verdict in ("allow", "block")
 
 
+def test_url_rules_equal_a_plain_loop(spark):
+    rng = random.Random(3)
+    parts = ["com", "net", "example", "www", "notexample"]
+    rules = [Rule(rng.choice(["allow", "block"]), ".".join(rng.choices(parts, k=rng.randint(1, 3))), rng.choice(["/", "/en/", "/en/a"])) for _ in range(12)]
+    rules = list({rule.host + rule.path: rule for rule in rules}.values())
+    urls = [(".".join(rng.choices(parts, k=rng.randint(1, 4))), rng.choice(["", "/", "/en", "/en/", "/en/abc", "/fr/"])) for _ in range(400)]
+    pages = spark.createDataFrame([(f"http://{host}{path}?q=/en/#/x",) for host, path in urls], "url string")
+    for row, (host, path) in zip(url_filter.judge_urls(pages, rules).collect(), urls):
+        fits = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        best = max(fits, key=lambda r: len(r.host + r.path), default=None)
+        assert (row.host, row.path, row.rule) == (host, path, best and best.host + best.path)
+        assert best is None or row.verdict == best.verdict
+    assert url_filter.judge_urls(pages, []).where("rule IS NOT NULL OR verdict IS NULL").isEmpty()
+    assert url_filter.judge_urls(pages.limit(0), rules).collect() == []
+
+
 def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(203, 201), (202, 203), (201, 202), (7, 7), (None, 5)]
     found = {row.node: row.root for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -77,7 +77,7 @@ def url_path(url: Column) -> Column:
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda rule: len(rule.host + rule.path)):
         fits = ((host == rule.host) | F.endswith(host, F.lit("." + rule.host))) & F.startswith(path, F.lit(rule.path))
         value = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
@@ -149,18 +149,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None =
     ``labelled`` has ``host``, ``path`` and ``verdict`` of known URLs; the
     default is ``example_urls``. ``rule`` is null
     where the model decides. Null URLs and those without ``://`` have an
-    empty host and path and are judged like others.
+    empty host and path and are judged like others. Other columns stay, unless
+    they have the name of an added one; an empty table gives no rows.
     """
     columns = [name for name in pages.columns if name not in ("host", "path", "rule", "verdict")]
     split = pages.select(*columns, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-    ruled = split.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
     if labelled is None:
         labelled = example_urls(pages.sparkSession)
-    score = block_score(F.col("host"), F.col("path"), train(labelled))
-    return ruled.withColumn("score", score).select(
-        *columns,
-        "host",
-        "path",
-        "fitting.rule",
-        F.coalesce("fitting.verdict", F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW)).alias("verdict"),
-    )
+    fitting = fitting_rule(F.col("host"), F.col("path"), rules)
+    learned = F.when(block_score(F.col("host"), F.col("path"), train(labelled)) > 0, BLOCK).otherwise(ALLOW)
+    return split.select(*columns, "host", "path", fitting["rule"].alias("rule"), F.coalesce(fitting["verdict"], learned).alias("verdict"))
