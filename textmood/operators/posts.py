@@ -174,6 +174,27 @@ def repost_amplification(scored_posts: DataFrame) -> DataFrame:
     )
 
 
+def author_topic_matrix(scored_posts: DataFrame) -> DataFrame:
+    """Per (author, topic), both as stored: posts, mean polarity and the author's share of the topic's posts.
+
+    Posts without an author count towards the topic only.
+    """
+    pairs = scored_posts.groupBy("author", "topic").agg(F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("avg_polarity"))
+    topics = pairs.groupBy("topic").agg(F.sum("posts").alias("_all"))
+    named = pairs.where(F.col("author").isNotNull()).join(topics, "topic")
+    return named.select("author", "topic", "posts", "avg_polarity", (F.col("posts") / F.col("_all")).alias("topic_share"))
+
+
+def agreement_by_week(judged: DataFrame, since: Column) -> DataFrame:
+    """Per span of seven days from ``since``: posts, and how many have ``predicted`` equal to ``target``."""
+    week = F.floor((F.unix_micros("posted_at") - F.unix_micros(since)) / F.lit(7 * MICROS_PER_DAY))
+    counted = judged.groupBy(week.alias("week")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("predicted") == F.col("target")).alias("agreeing")
+    )
+    start = F.date_add(utc_date(since), (F.col("week") * 7).cast("int"))
+    return counted.select(start.alias("week_start"), "posts", "agreeing", (F.col("agreeing") / F.col("posts")).alias("agreement"))
+
+
 def approx_distinct_authors(current_posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per topic: exact post count and a HyperLogLog++ distinct-author estimate.
 

@@ -19,10 +19,10 @@ the same version partition.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.operators import classifier, posts
+from textmood.operators import classifier, features, posts
 from textmood.operators.sentiment import Lexicon
 from textmood.plans.analysis import Analysis
 from textmood.sources.tables import POSTS_COLUMNS
@@ -185,15 +185,45 @@ def first_received(posts_rows: DataFrame) -> DataFrame:
     )
 
 
-def update_from_cutoff(analysis: Analysis, folder: str, cutoff: str) -> DataFrame:
-    """Store counts of train rows that arrived before ``cutoff``, then merge the rest.
+def train_rows_before(analysis: Analysis, cutoff: str) -> tuple[DataFrame, Column]:
+    """Train rows with ``first_received``, and the condition that a row arrived before ``cutoff``.
 
     A train row's arrival is the earliest ``received_at`` of the posts rows
-    carrying its batch and text. Returns the merged model.
+    carrying its batch and text.
     """
     rows = analysis.train_rows.join(first_received(analysis.posts), ["dataset_id", "source_text"])
-    before = F.col("first_received") < F.timestamp_micros(F.lit(utc_micros(cutoff)))
+    return rows, F.col("first_received") < F.timestamp_micros(F.lit(utc_micros(cutoff)))
+
+
+def update_from_cutoff(analysis: Analysis, folder: str, cutoff: str) -> DataFrame:
+    """Store counts of train rows that arrived before ``cutoff``, then merge the rest; return the merged model."""
+    rows, before = train_rows_before(analysis, cutoff)
     state = CountStore(analysis.spark, folder)
     state.merge(rows.where(before), f"before {cutoff}")
     state.merge(rows.where(~before), f"from {cutoff}")
     return state.model()
+
+
+def weekly_agreement(analysis: Analysis, cutoff: str, batch: int | None = None) -> DataFrame:
+    """How well a model fitted on one batch's rows from before ``cutoff`` agrees with the lexicon on later posts.
+
+    Judged are posts of all batches from ``cutoff`` on that aren't neutral and
+    whose cleaned text no fitted row has. By default the batch with the most
+    train rows supplies the model; without such rows there is no output.
+    """
+    since = F.timestamp_micros(F.lit(utc_micros(cutoff)))
+    if batch is None:
+        sizes = analysis.train_rows.groupBy("dataset_id").count().orderBy(F.desc("count"), "dataset_id").first()
+        batch = sizes and sizes.dataset_id
+    rows, before = train_rows_before(analysis, cutoff)
+    one = F.lit(batch).cast("bigint")
+    fitted = rows.where(before & (F.col("dataset_id") == one)).checkpoint()
+    model = classifier.fit_naive_bayes(fitted, features.fit_vocabulary(fitted, analysis.max_terms))
+    later = analysis.scored_posts.where((F.col("posted_at") >= since) & (F.col("polarity") != 0)).select(
+        "post_id", one.alias("dataset_id"), F.col("cleaned_text").alias("text"), "posted_at", (F.col("polarity") > 0).cast("int").alias("target")
+    )
+    seen = features.with_row_key(fitted.select("dataset_id", "text"), "text").select(*features.ROW_KEY).distinct()
+    unseen = features.with_row_key(later, "text").join(seen, features.ROW_KEY, "left_anti").checkpoint()
+    keys = ["dataset_id", "post_id"]
+    found = classifier.predict(features.add_term_counts(unseen, "text"), model, keys, broadcast_model=True)
+    return posts.agreement_by_week(unseen.join(found, keys), since)

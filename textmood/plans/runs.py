@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.numbers import ratio
 from textmood.functions.text import clean_text as clean_expr
-from textmood.operators import aspects, classifier, corpus, crossvalidation, features, metrics, posts, reports, sentiment, words
+from textmood.operators import aspects, classifier, corpus, crossvalidation, features, languages, metrics, posts, reports, sentiment, words
 from textmood.plans.analysis import ROW_KEYS, Analysis
 
 SCORED = sentiment.SCORED_COLUMNS
@@ -319,6 +319,32 @@ def repost_amplification(spark: SparkSession, folder: str) -> DataFrame:
     return posts.repost_amplification(Analysis(spark, folder).scored_posts)
 
 
+def author_topic_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and mean polarity of every author in every topic."""
+    return posts.author_topic_matrix(Analysis(spark, folder).scored_posts)
+
+
+def language_backfill_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fill in missing language tags by a model of tagged posts; publish them in ``out``, by default a new folder."""
+    from textmood.session import fresh_folder
+    from textmood.sources.results import Run
+
+    a = Analysis(spark, folder)
+    rows = a.valid_current_posts.select("post_id", "lang", clean_expr(F.col("body")).alias("cleaned_text"))
+    held_out = features.split_column("cleaned_text", a.seed, a.test_fraction) == "test"
+    with Run(spark, out or fresh_folder(spark, "languages")) as results:
+        return results.store("languages", languages.fill_languages(rows, held_out))
+
+
+def model_drift_by_week(
+    spark: SparkSession, folder: str, cutoff: str = "2026-04-01 00:00:00", model_dataset: int | None = None
+) -> DataFrame:
+    """Weekly agreement between the lexicon and a model that was trained before ``cutoff``."""
+    from textmood.plans import incremental
+
+    return incremental.weekly_agreement(Analysis(spark, folder), cutoff, model_dataset)
+
+
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors per topic."""
     return posts.approx_distinct_authors(Analysis(spark, folder).current_posts)
