@@ -35,11 +35,11 @@ def other_folds(counts: DataFrame, keys: list[str], values: list[str], folds: in
     return spread.select(*keys, "fold", *[(F.col(f"_{value}") - F.coalesce(held[value], F.lit(0))).alias(value) for value in values])
 
 
-def fold_accuracy(rows: DataFrame, batches: DataFrame, folds: int = FOLDS, max_terms: int | None = MAX_TERMS) -> DataFrame:
-    """Per batch and fold: its rows, how many of them a model of the other folds gets right, and their share.
+def fold_scores(rows: DataFrame, folds: int = FOLDS, max_terms: int | None = MAX_TERMS) -> DataFrame:
+    """Every training row's ``gap``: its score for class 1 minus that for class 0, by the model of the other folds.
 
-    ``rows`` are training rows with ``fold``, ``target``, ``tf`` and the row key;
-    ``batches`` (``dataset_id``) get a row for every fold, empty ones included.
+    ``rows`` have ``fold``, ``target``, ``tf`` and the row key. The gap is infinite
+    if that model knows one class only, and null if there is no model.
     """
     is_class = [(F.col("target") == c).cast("int") for c in (0, 1)]
     class_rows = rows.groupBy(*FOLD).agg(*[F.sum(one).alias(f"rows{c}") for c, one in enumerate(is_class)])
@@ -65,12 +65,20 @@ def fold_accuracy(rows: DataFrame, batches: DataFrame, folds: int = FOLDS, max_t
         .agg(*[F.sum(f"w{c}").alias(f"w{c}") for c in (0, 1)])
     )
     constants = classes.join(absent, FOLD, "left")
-    # A class that the other folds lack can't be predicted: the logarithm of its share is null.
     scores = [F.log(ratio(F.col(f"rows{c}"), F.col("rows0") + F.col("rows1"))) + F.coalesce(f"absent{c}", F.lit(0.0)) + F.coalesce(f"w{c}", F.lit(0.0)) for c in (0, 1)]
-    lowest = F.lit(float("-inf"))
-    positive = F.coalesce(scores[1], lowest) > F.coalesce(scores[0], lowest)
-    judged = rows.select(*row, "target").join(found, row, "left").join(constants, FOLD)
-    counted = judged.groupBy(*FOLD).agg(F.count("*").alias("test_rows"), F.count_if(positive.cast("int") == F.col("target")).alias("correct"))
+    # The score of a class that the other folds lack is null: the logarithm of no rows.
+    gap = F.coalesce(scores[1] - scores[0], F.when(scores[1].isNotNull(), float("inf")).when(scores[0].isNotNull(), float("-inf")))
+    return rows.select(*row, "target").join(found, row, "left").join(constants, FOLD).select(*row, "target", gap.alias("gap"))
+
+
+def fold_accuracy(rows: DataFrame, batches: DataFrame, folds: int = FOLDS, max_terms: int | None = MAX_TERMS) -> DataFrame:
+    """Per batch and fold: its rows, how many of them a model of the other folds gets right, and their share.
+
+    ``rows`` are those of ``fold_scores``; ``batches`` (``dataset_id``) get a row for
+    every fold, empty ones included.
+    """
+    hit = (F.col("gap") > 0).cast("int") == F.col("target")
+    counted = fold_scores(rows, folds, max_terms).groupBy(*FOLD).agg(F.count("*").alias("test_rows"), F.count_if(hit).alias("correct"))
     every = batches.select("dataset_id", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold"))
     return every.join(counted, FOLD, "left").select(
         *FOLD,

@@ -109,6 +109,57 @@ def roc_curve(predictions: DataFrame, batches: DataFrame, score_col: str = "pred
     return origin.unionByName(points)
 
 
+def score_points(scored: DataFrame, score: str = "gap", decimals: int = 6) -> DataFrame:
+    """ROC points of scores with many distinct values: one per batch and score, rounded to ``decimals``.
+
+    ``positives`` and ``negatives`` have that very score, ``positives_from`` and
+    ``negatives_from`` at least that score. Running sums are taken within spans
+    of scores, and then over the spans, so no task sorts a whole batch: a span
+    holds no more different scores than its width allows.
+    """
+    counts = (
+        scored.where(F.col(score).isNotNull())
+        .groupBy("dataset_id", F.round(score, decimals).alias("score"))
+        .agg(F.count_if(F.col("target") == 1).alias("positives"), F.count_if(F.col("target") == 0).alias("negatives"))
+        .withColumn("span", F.floor(F.greatest(F.least("score", F.lit(1e9)), F.lit(-1e9)) * 10 ** (decimals // 3)))
+    )
+    higher = Window.partitionBy("dataset_id").orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("dataset_id", "span").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    names = ("positives", "negatives")
+    spans = counts.groupBy("dataset_id", "span").agg(*[F.sum(name).alias(name) for name in names])
+    spans = spans.select("dataset_id", "span", *[F.coalesce(F.sum(name).over(higher), F.lit(0)).alias(f"{name}_above") for name in names])
+    return counts.join(spans, ["dataset_id", "span"]).select(
+        "dataset_id", "score", *names, *[(F.col(f"{name}_above") + F.sum(name).over(inside)).alias(f"{name}_from") for name in names]
+    )
+
+
+def decision_thresholds(points: DataFrame) -> DataFrame:
+    """Per batch: how well scores rank texts, and from which score a text is best called positive.
+
+    ``auc`` is the chance that a positive text scores above a negative one, equal
+    scores counting half. ``threshold`` has the greatest balanced accuracy, the
+    mean of both classes' shares that are called right; ``default_accuracy`` is
+    that for scores above 0. They are null where a class is absent.
+    """
+    positives, negatives = F.sum("positives"), F.sum("negatives")
+    totals = points.groupBy("dataset_id").agg(positives.alias("all_positives"), negatives.alias("all_negatives"))
+    p, n = F.col("all_positives"), F.col("all_negatives")
+    accuracy = (ratio(F.col("positives_from"), p) + ratio(n - F.col("negatives_from"), n)) / 2
+    above = F.col("score") > 0
+    called = (
+        ratio(F.sum(F.when(above, F.col("positives")).otherwise(0)), F.first(p))
+        + ratio(F.sum(F.when(above, 0).otherwise(F.col("negatives"))), F.first(n))
+    ) / 2
+    below = F.sum(F.col("negatives").cast("double") * (F.col("positives_from") - F.col("positives") / 2))
+    best = F.max(F.when(accuracy.isNotNull(), F.struct(accuracy.alias("accuracy"), "score")))
+    return (
+        points.join(totals, "dataset_id")
+        .groupBy("dataset_id")
+        .agg((positives + negatives).alias("rows"), F.try_divide(below, F.first(p).cast("double") * F.first(n)).alias("auc"), best.alias("best"), called.alias("default_accuracy"))
+        .select("dataset_id", "rows", "auc", F.col("best.score").alias("threshold"), F.col("best.accuracy").alias("best_accuracy"), "default_accuracy")
+    )
+
+
 def roc_auc(curve: DataFrame) -> DataFrame:
     """Trapezoid area under each batch's ROC points; null when undefined.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.lookup import word_list
 from textmood.functions.text import clean_text
-from textmood.operators import classifier, corpus, features, metrics, posts, reports, sentiment, words
+from textmood.operators import classifier, corpus, crossvalidation, features, metrics, posts, reports, sentiment, words
 from textmood.sources.tables import Tables
 
 MAX_STOPWORDS = 100_000
@@ -179,6 +179,11 @@ class Analysis:
     def test_rows(self) -> DataFrame:
         return self.split.where(F.col("split") == "test")
 
+    @cached_property
+    def folds(self) -> DataFrame:
+        """Rows of passing batches with their ``fold`` for cross-validation."""
+        return self.split.withColumn("fold", crossvalidation.fold_column(F.col("text"), seed=self.seed))
+
     @cached_property
     def vocabulary(self) -> DataFrame:
         return features.fit_vocabulary(self.train_rows, self.max_terms)

@@ -282,8 +282,24 @@ def model_lexicon_disagreement(spark: SparkSession, folder: str) -> DataFrame:
 def cross_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy of each passing batch's classifier on all its training rows, in twenty folds."""
     a = Analysis(spark, folder)
-    rows = a.split.withColumn("fold", crossvalidation.fold_column(F.col("text"), seed=a.seed))
-    return crossvalidation.fold_accuracy(rows, a.passing, max_terms=a.max_terms)
+    return crossvalidation.fold_accuracy(a.folds, a.passing, max_terms=a.max_terms)
+
+
+def decision_threshold_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """From which model score a text is best called positive, per passing batch.
+
+    Publishes the thresholds with the batches' models and ROC points in
+    ``out``, by default a new folder.
+    """
+    from textmood.session import fresh_folder
+    from textmood.sources.models import save_model
+    from textmood.sources.results import Run
+
+    a = Analysis(spark, folder)
+    with Run(spark, out or fresh_folder(spark, "thresholds")) as results:
+        save_model(results, a.vocabulary, a.model)
+        points = results.store("score_points", metrics.score_points(crossvalidation.fold_scores(a.folds, max_terms=a.max_terms)))
+        return results.store("thresholds", metrics.decision_thresholds(points))
 
 
 # ---- current posts --------------------------------------------------------------
