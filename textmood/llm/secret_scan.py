@@ -101,8 +101,6 @@ def _patterns(text: str) -> Iterator[tuple[int, int, int]]:
     for match in ASSIGN.finditer(text):
         if match.end(1) - match.start(1) >= LEAST_ASSIGNED:
             yield match.start(), 0, match.end()
-            if rest := REST.match(text, match.end()):
-                yield match.start(1), 3, rest.end()
     for match in ACCESS.finditer(text):
         if match.end() - match.start() >= LEAST_ACCESS:
             yield match.start(), 1, match.end()
@@ -183,7 +181,7 @@ def secret_spans(text: Column) -> Column:
 
 
 def redacted(text: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every secret replaced by ``mask``; null stays null."""
+    """``text`` with every secret replaced by ``mask``, assigned values to their end; null stays null."""
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
@@ -194,7 +192,10 @@ def redacted(text: Column, mask: str = "[secret]") -> Column:
 
 def _masked(text: str, mask: str) -> str:
     parts, done = [], 0
-    for _, start, end in find_secrets(text):
+    for kind, start, end in find_secrets(text):
+        # A value can go on with characters that the pattern doesn't know. Random or not, no part of it may stay.
+        if kind == "assign" and (rest := REST.match(text, end)):
+            end = rest.end()
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)
