@@ -39,6 +39,31 @@ def test_loser_tree_merges_like_sorting():
         assert list(warc.merge_runs(runs, lambda x: x)) == sorted(x for run in runs for x in run)
 
 
+def test_runs_are_merged_block_by_block():
+    rng = random.Random(4)
+    for count, block in ((0, 2), (1, 1), (5, 3), (7, 4), (9, 100)):
+        entries = [dict(zip(warc.ORDER, (rng.choice("abc"), "t", i, "x", 0)), run=rng.randrange(count)) for i in range(40 * count)]
+        cut = list(warc.cut_runs(sorted(entries, key=lambda e: (e["run"], warc._order(e))), block))
+        taken = []
+        stream = (taken.append(e) or e for e in sorted(cut, key=lambda e: (e["later"], e["first"], warc._order(e))))
+        merged = []
+        for entry in warc.merge_blocks(stream, block):
+            merged.append(warc._order(entry))
+            # What was read but not returned is at most a block of each run, copies and one entry ahead included.
+            assert len(taken) - len(merged) <= (count + 1) * (block + 1) + sum(e["later"] and e["first"] == warc._order(e) for e in taken)
+        assert merged == sorted(map(warc._order, entries))
+
+
+def test_index_of_many_archives_is_in_order(spark, scratch):
+    rows = spark.range(3000).selectExpr("id AS page_id", "concat('http://h', id * 7 % 11, '.example.com/', id % 5) AS url", "string(id) AS html", "timestamp_seconds(id * 13 % 17) AS captured_at")
+    warc.write_archives(rows, f"{scratch}/warc", records=50)
+    found = warc.read_index(spark, f"{scratch}/warc", runs=5, block=7).collect()
+    places = [warc._order(row.asDict()) for row in found]
+    assert places == sorted(places) and sorted(row.page_id for row in found) == list(range(3000))
+    warc.write_archives(rows.limit(0), f"{scratch}/none")
+    assert warc.read_index(spark, f"{scratch}/none").isEmpty()
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("allow", "com"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/")]
     urls = [

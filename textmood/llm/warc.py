@@ -3,9 +3,9 @@
 Captures are written as WARC 1.1 records through Spark's text writer. Of
 captures with equal payloads only one is stored in full; the others are
 revisit records that refer to it. Reading the archives back gives an index
-entry per record. Each archive's entries are a sorted run; the runs are
-split by ranges of URL key and time, and every range's runs are merged by a
-loser tree, so that the parts in order hold each URL's captures in order.
+entry per record. The entries are split by ranges of URL key and time; in every
+range groups of archives form sorted runs, which a loser tree merges block by
+block, so that the parts in order hold each URL's captures in order.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,6 +33,10 @@ INDEX_SCHEMA = (
     "url_key string, captured_at string, page_id long, record_type string, refers_to long, "
     "payload_bytes long, payload_digest string, archive string, offset long"
 )
+#: What the index is ordered by.
+ORDER = ("url_key", "captured_at", "page_id", "archive", "offset")
+#: Sorted runs of a range of the index, and entries of a run that are held while runs are merged.
+RUNS, BLOCK = 64, 256
 Item = TypeVar("Item")
 
 
@@ -127,8 +133,23 @@ def read_records(archive: io.BufferedIOBase) -> Iterator[dict[str, object]]:
         offset = archive.tell()
 
 
-def _order(entry: dict) -> tuple:
-    return entry["url_key"], entry["captured_at"], entry["page_id"], entry["archive"], entry["offset"]
+#: An entry's place among all others.
+_order = itemgetter(*ORDER)
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    kinds = (part.split() for part in columns.split(", "))
+    return pa.schema([(name, pa.int64() if kind == "long" else pa.string()) for name, kind in kinds])
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _in_batches(rows: Iterable[dict], schema: pa.Schema, size: int = 5_000) -> Iterator[pa.RecordBatch]:
+    rows = iter(rows)
+    while part := list(islice(rows, size)):
+        yield pa.RecordBatch.from_pylist(part, schema)
 
 
 def merge_runs(runs: list[Iterable[Item]], key) -> Iterator[Item]:
@@ -163,39 +184,77 @@ def merge_runs(runs: list[Iterable[Item]], key) -> Iterator[Item]:
         replay(winner)
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
+def cut_runs(entries: Iterable[dict], block: int) -> Iterator[dict]:
+    """Cut sorted runs, which follow each other, into blocks of ``block`` entries.
+
+    A block that isn't its run's last also ends with a copy of the next one's first
+    entry, so whoever merges the runs knows when that block will be needed. Entries
+    name their block by the order of its ``first``; a run's first block isn't ``later``.
+    """
+    for _, run in groupby(entries, itemgetter("run")):
+        first, filled, later = None, 0, False
+        for entry in run:
+            first = first or _order(entry)
+            yield entry | {"later": later, "first": first}
+            filled += 1
+            if filled > block:
+                first, filled, later = _order(entry), 1, True
+                yield entry | {"later": later, "first": first}
+
+
+def merge_blocks(entries: Iterable[dict], block: int) -> Iterator[dict]:
+    """Merge the runs of ``cut_runs``, whose blocks come in order: first ones, then by ``first``.
+
+    Only one block of each run is held. When the copy at a block's end has been
+    merged, the next block to arrive is the one that it announced.
+    """
+    blocks = (list(part) for _, part in groupby(entries, itemgetter("later", "first")))
+
+    def run(part: list[dict]) -> Iterator[dict]:
+        yield from part
+        while len(part) > block:
+            part = next(blocks)
+            yield from part[1:]
+
+    starts = []
+    for part in blocks:
+        if part[0]["later"]:
+            blocks = chain([part], blocks)
+            break
+        starts.append(run(part))
+    return merge_runs(starts, _order)
+
+
+def read_index(spark: SparkSession, folder: str, runs: int = RUNS, block: int = BLOCK) -> DataFrame:
     """One entry per record of all archives in ``folder``, ordered by URL key and time.
 
-    The result's partitions follow each other in that order. An archive's
-    entries are its sorted run; ranges end within a URL's captures where
-    one URL has very many.
+    The result's partitions follow each other in that order; ranges end within
+    a URL's captures where one URL has very many. In every range the entries of
+    ``runs`` groups of archives are sorted by Spark, which spills what doesn't fit in
+    memory, and merged while they stream by: a task holds ``runs`` blocks of
+    ``block`` entries, however long its range. No archives give an empty index.
     """
-    schema = pa.schema(
-        [(name, pa.int64() if kind == "long" else pa.string()) for name, kind in (part.split() for part in INDEX_SCHEMA.split(", "))]
-    )
+    schema = _arrow_schema(INDEX_SCHEMA)
+    place = pa.struct([schema.field(name) for name in ORDER])
+    cut_schema = schema.append(pa.field("later", pa.bool_())).append(pa.field("first", place))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*(column for column in batch.columns)):
                 with gzip.GzipFile(fileobj=io.BytesIO(content.as_py())) as archive:
-                    run = [entry | {"archive": path.as_py()} for entry in read_records(archive)]
-                yield pa.RecordBatch.from_pylist(sorted(run, key=_order), schema)
+                    yield from _in_batches((entry | {"archive": path.as_py()} for entry in read_records(archive)), schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = (entry | {"first": dict(zip(ORDER, entry["first"]))} for entry in cut_runs(_rows(batches), block))
+        return _in_batches(named, cut_schema)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[dict]] = {}
-        for batch in batches:
-            for entry in batch.to_pylist():
-                runs.setdefault(entry["archive"], []).append(entry)
-        # A shuffle may deliver a run's rows out of order; sorting what is sorted costs little.
-        ordered = [sorted(run, key=_order) for run in runs.values()]
-        part: list[dict] = []
-        for entry in merge_runs(ordered, _order):
-            part.append(entry)
-            if len(part) == 10_000:
-                yield pa.RecordBatch.from_pylist(part, schema)
-                part = []
-        yield pa.RecordBatch.from_pylist(part, schema)
+        return _in_batches(merge_blocks(_rows(batches), block), schema)
 
     archives = spark.read.format("binaryFile").load(folder).select("path", "content")
     index = archives.mapInArrow(entries, INDEX_SCHEMA).checkpoint()
-    return index.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merged, INDEX_SCHEMA)
+    ranges = index.repartitionByRange(*ORDER).withColumn("run", F.pmod(F.xxhash64("archive"), F.lit(runs)))
+    kinds = dict(part.split() for part in INDEX_SCHEMA.split(", "))
+    first = ", ".join(f"{name}: {kinds[name]}" for name in ORDER)
+    blocks = ranges.sortWithinPartitions("run", *ORDER).mapInArrow(cut, f"{INDEX_SCHEMA}, later boolean, first struct<{first}>")
+    return blocks.sortWithinPartitions("later", "first", *ORDER).mapInArrow(merged, INDEX_SCHEMA)
