@@ -302,7 +302,7 @@ GROUP BY 1
 """
 
 
-def _scored_posts_sql() -> str:
+def scored_posts_sql() -> str:
     from textmood.functions.text import clean_text_sql
     from textmood.operators.sentiment import scores_sql
 
@@ -314,7 +314,7 @@ def _scored_posts_sql() -> str:
 
 
 def _over_scored_posts(body: str) -> str:
-    return f"WITH scored AS ({_scored_posts_sql()}) {body}"
+    return f"WITH scored AS ({scored_posts_sql()}) {body}"
 
 
 TOPIC_SENTIMENT_SQL = _over_scored_posts("""

@@ -234,6 +234,18 @@ def _llr(k: Column, n: Column, x: Column) -> Column:
     return k * F.log(F.greatest(x, lo)) + (n - k) * F.log(F.greatest(F.lit(1.0) - x, lo))
 
 
+def log_likelihood_ratio(together: Column, first: Column, second: Column, total: Column) -> Column:
+    """Dunning's G2 of two things that occur ``first`` and ``second`` times among ``total``, and ``together`` times both."""
+    c12, a, b, N = (count.cast("double") for count in (together, first, second, total))
+    p = F.try_divide(b, N)
+    p1 = F.try_divide(c12, a)
+    p2 = F.try_divide(b - c12, N - a)
+    g2 = F.lit(2.0) * (
+        _llr(c12, a, p1) + _llr(b - c12, N - a, p2) - _llr(c12, a, p) - _llr(b - c12, N - a, p)
+    )
+    return F.when((N == a) | (N == b), F.lit(0.0)).otherwise(g2)
+
+
 def pair_counts(texts_by_label: DataFrame, stopwords: list[str]) -> DataFrame:
     """Occurrences of words (``w2`` null) and of adjacent word pairs per (batch, label).
 
@@ -278,14 +290,7 @@ def label_collocations(counted: DataFrame, min_g2: float = 30.0) -> DataFrame:
     c1 = unigrams.select(*keys, F.col("word").alias("word1"), F.col("c").alias("c1"))
     c2 = unigrams.select(*keys, F.col("word").alias("word2"), F.col("c").alias("c2"))
     j = bigrams.join(c1, keys + ["word1"]).join(c2, keys + ["word2"]).join(totals, keys)
-    c12, a, b, N = (F.col(x).cast("double") for x in ("n", "c1", "c2", "n_words"))
-    p = F.try_divide(b, N)
-    p1 = F.try_divide(c12, a)
-    p2 = F.try_divide(b - c12, N - a)
-    g2 = F.lit(2.0) * (
-        _llr(c12, a, p1) + _llr(b - c12, N - a, p2) - _llr(c12, a, p) - _llr(b - c12, N - a, p)
-    )
-    g2 = F.when((N == a) | (N == b), F.lit(0.0)).otherwise(g2)
+    g2 = log_likelihood_ratio(*(F.col(x) for x in ("n", "c1", "c2", "n_words")))
     return (
         j.withColumn("g2", g2)
         .where(F.col("g2") > min_g2)
@@ -394,7 +399,7 @@ def _format_sql() -> str:
 FORMAT_TEXT_SQL = f"SELECT dataset_id, text, tokens, array_to_string(tokens, ' ') AS formatted FROM ({_format_sql()})"
 
 
-def _lemma_sql(counts_sql: str, keys: str) -> str:
+def lemma_sql(counts_sql: str, keys: str) -> str:
     """Lemma of every token of ``counts_sql`` (``keys``, token, n) in DuckDB."""
     rules = ", ".join(
         f"CASE WHEN suffix(token, '{end}') THEN left(token, length(token) - {len(end)}) || '{rep}' END"
@@ -426,7 +431,7 @@ def _token_counts_sql(keys: str) -> str:
 
 
 # Reference SQL (DuckDB) for lemmas and lemma counts.
-LEMMATIZE_SQL = _lemma_sql(_token_counts_sql("dataset_id"), "c.dataset_id")
+LEMMATIZE_SQL = lemma_sql(_token_counts_sql("dataset_id"), "c.dataset_id")
 
 WORD_FREQUENCIES_SQL = f"""
 SELECT dataset_id, lemma, CAST(sum(n) AS BIGINT) AS n FROM ({LEMMATIZE_SQL}) GROUP BY dataset_id, lemma
@@ -439,7 +444,7 @@ SELECT dataset_id, CAST(rank AS INTEGER) AS rank, lemma, n FROM (
 """
 
 
-def _tokens_of_sql(rows_sql: str, cols: str) -> str:
+def tokens_of_sql(rows_sql: str, cols: str) -> str:
     """``cols`` plus ``tokens`` (content tokens of ``cleaned_text``) in DuckDB."""
     from textmood.functions.text import WS
 
@@ -453,7 +458,7 @@ def _tokens_of_sql(rows_sql: str, cols: str) -> str:
 def _top_lemmas_sql(tokens_sql: str, keys: list[str], k: int = 10) -> str:
     key_list = ", ".join(keys)
     counts = f"SELECT {key_list}, token, CAST(count(*) AS BIGINT) AS n FROM (SELECT {key_list}, unnest(tokens) AS token FROM ({tokens_sql})) GROUP BY ALL"
-    lem = _lemma_sql(counts, ", ".join(f"c.{c}" for c in keys))
+    lem = lemma_sql(counts, ", ".join(f"c.{c}" for c in keys))
     return f"""
 SELECT {key_list}, CAST(rank AS INTEGER) AS rank, lemma, n FROM (
   SELECT *, row_number() OVER (PARTITION BY {key_list} ORDER BY n DESC, lemma) AS rank
@@ -468,7 +473,7 @@ def _scored_rows_sql() -> str:
     return SCORE_SENTIMENT_SQL
 
 
-TOP_WORDS_BY_LABEL_SQL = _top_lemmas_sql(_tokens_of_sql(_scored_rows_sql(), "dataset_id, label"), ["dataset_id", "label"])
+TOP_WORDS_BY_LABEL_SQL = _top_lemmas_sql(tokens_of_sql(_scored_rows_sql(), "dataset_id, label"), ["dataset_id", "label"])
 
 
 def _current_tokens_sql() -> str:
@@ -479,7 +484,7 @@ def _current_tokens_sql() -> str:
   SELECT c.topic, {clean_text_sql('c.body')} AS cleaned_text
   FROM ({LATEST_POST_VERSIONS_SQL}) c LEFT JOIN datasets d ON c.dataset_id = d.dataset_id
   WHERE c.body IS NOT NULL AND c.body <> '' AND (d.header IS NULL OR c.body <> d.header)"""
-    return _tokens_of_sql(rows, "topic")
+    return tokens_of_sql(rows, "topic")
 
 
 TOP_WORDS_BY_TOPIC_SQL = _top_lemmas_sql(_current_tokens_sql(), ["topic"])
@@ -500,7 +505,7 @@ SELECT dataset_id, CAST(rank AS INTEGER) AS rank, token, n, docs FROM (
 """
 
 LABEL_TERM_WEIGHTS_SQL = f"""
-WITH tk AS ({_tokens_of_sql(_scored_rows_sql() + " WHERE label IN ('Positive', 'Negative')", "dataset_id, label")}),
+WITH tk AS ({tokens_of_sql(_scored_rows_sql() + " WHERE label IN ('Positive', 'Negative')", "dataset_id, label")}),
 c AS (SELECT dataset_id, label, token, count(*) AS n FROM (SELECT dataset_id, label, unnest(tokens) AS token FROM tk) GROUP BY ALL),
 f AS (
   SELECT c.dataset_id, c.label,
@@ -520,6 +525,14 @@ def _llr_sql(k: str, n: str, x: str) -> str:
     return f"(({k}) * ln(greatest({x}, 1e-10)) + (({n}) - ({k})) * ln(greatest(1.0 - ({x}), 1e-10)))"
 
 
+def log_likelihood_ratio_sql(c12: str, c1: str, c2: str, n: str) -> str:
+    p, p1, p2 = f"({c2} / {n})", f"({c12} / {c1})", f"(({c2} - {c12}) / ({n} - {c1}))"
+    return (
+        f"2.0 * ({_llr_sql(c12, c1, p1)} + {_llr_sql(f'{c2} - {c12}', f'{n} - {c1}', p2)}"
+        f" - {_llr_sql(c12, c1, p)} - {_llr_sql(f'{c2} - {c12}', f'{n} - {c1}', p)})"
+    )
+
+
 def _collocations_sql() -> str:
     from textmood.functions.text import WS
     from textmood.operators.sentiment import SCORE_SENTIMENT_SQL
@@ -527,11 +540,7 @@ def _collocations_sql() -> str:
     toks = f"""
   SELECT dataset_id, label, regexp_extract_all(lower(regexp_replace(cleaned_text, '[[:punct:]]', '', 'g')), '[^{WS}]+') AS t
   FROM ({SCORE_SENTIMENT_SQL}) WHERE label IN ('Positive', 'Negative')"""
-    p, p1, p2 = "(c2 / nw)", "(c12 / c1)", "((c2 - c12) / (nw - c1))"
-    g2 = (
-        f"2.0 * ({_llr_sql('c12', 'c1', p1)} + {_llr_sql('c2 - c12', 'nw - c1', p2)}"
-        f" - {_llr_sql('c12', 'c1', p)} - {_llr_sql('c2 - c12', 'nw - c1', p)})"
-    )
+    g2 = log_likelihood_ratio_sql("c12", "c1", "c2", "nw")
     return f"""
 WITH tk AS ({toks}),
 sw AS (SELECT list(word) AS sw FROM stopwords),

@@ -24,7 +24,8 @@ from types import SimpleNamespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.operators import metrics, reports, sentiment
+from textmood.functions.text import clean_text
+from textmood.operators import expansion, metrics, posts, reports, sentiment
 from textmood.plans.analysis import ROW_KEYS, Analysis
 from textmood.session import fresh_folder
 from textmood.sources import english
@@ -123,6 +124,25 @@ def full_analysis_job(spark: SparkSession, folder: str, records: DataFrame, out:
         return analyse_records(Analysis(spark, folder, **params), records, results, reuse_model)
 
 
+def lexicon_expansion_job(analysis: Analysis, results: Run) -> DataFrame:
+    """Learn opinion words from the current posts and score these with the enlarged lexicon.
+
+    Stores ``opinion_words`` (returned), the enlarged ``lexicon``, the current posts as
+    ``scored_posts``, and ``label_changes``: how many posts had which label before
+    and after. Equal cleaned texts are learned from once.
+    """
+    cleaned = analysis.valid_current_posts.select(clean_text(F.col("body")).alias("cleaned_text"))
+    distinct = cleaned.groupBy("cleaned_text").agg(F.count("*").alias("posts"))
+    texts = sentiment.add_scores(distinct, "cleaned_text", analysis.lexicon).select("cleaned_text", "posts", "label").checkpoint()
+    counted = expansion.word_counts(texts, analysis.stopwords).checkpoint()
+    rated = results.store("opinion_words", expansion.opinion_words(counted, analysis.tables.lexicon))
+    enlarged = sentiment.Lexicon.from_table(results.store("lexicon", expansion.enlarged_lexicon(analysis.tables.lexicon, rated)))
+    results.store("scored_posts", posts.score_posts(analysis.valid_current_posts, enlarged).select(*posts.SCORED_POST_COLUMNS))
+    again = sentiment.add_scores(texts.withColumnRenamed("label", "before"), "cleaned_text", enlarged)
+    results.store("label_changes", again.groupBy("before", F.col("label").alias("after")).agg(F.sum("posts").alias("posts")))
+    return rated.select("word", "texts", "n_positive", "polarity", "g2", "adopted")
+
+
 def single_csv_job(spark: SparkSession, path: str, out: str | None = None, words: dict[str, DataFrame] | None = None, **params) -> DataFrame:
     """Run the whole analysis on one headed CSV file (or folder of parts) whose first column is the text.
 

@@ -15,6 +15,7 @@ from textmood.operators.corpus import (
     PREPARE_CORPUS_SQL,
     QUARANTINE_INVALID_POSTS_SQL,
 )
+from textmood.operators.expansion import LEXICON_EXPANSION_JOB_SQL
 from textmood.operators.features import (
     CLASSIFICATION_METRICS_SQL,
     CLASSIFIER_JOB_SQL,
@@ -59,6 +60,7 @@ from textmood.operators.reports import (
     TEXTS_BY_LABEL_SQL,
 )
 from textmood.operators.sentiment import LEXICON_VALIDATION_SQL, SCORE_SENTIMENT_SQL
+from textmood.operators.trends import DAILY_SENTIMENT_REVISIONS_SQL, EMERGING_WORDS_SQL
 from textmood.operators.words import (
     FORMAT_TEXT_SQL,
     LABEL_COLLOCATIONS_SQL,
@@ -71,6 +73,7 @@ from textmood.operators.words import (
     WORD_FREQUENCIES_SQL,
 )
 from textmood.plans.runs import CONVERSATIONS_SENTIMENT_SQL, DOCUMENTS_ENTRY_SQL
+from textmood.plans.withdrawal import BATCH_WITHDRAWAL_JOB_SQL
 from textmood.streaming.scoring import (
     STREAMING_LABEL_COUNTS_SQL,
     STREAMING_SCORING_SINK_SQL,
@@ -147,4 +150,8 @@ QUERIES = {
     "document_keywords": DOCUMENT_KEYWORDS_SQL,
     "label_collocations": LABEL_COLLOCATIONS_SQL,
     "reupload_sentiment_drift": REUPLOAD_SENTIMENT_DRIFT_SQL,
+    "daily_sentiment_revisions": DAILY_SENTIMENT_REVISIONS_SQL,
+    "batch_withdrawal_job": BATCH_WITHDRAWAL_JOB_SQL,
+    "emerging_words": EMERGING_WORDS_SQL,
+    "lexicon_expansion_job": LEXICON_EXPANSION_JOB_SQL,
 }

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.numbers import ratio
 from textmood.functions.text import clean_text as clean_expr
-from textmood.operators import aspects, classifier, corpus, crossvalidation, features, languages, metrics, posts, reports, sentiment, words
+from textmood.operators import aspects, classifier, corpus, crossvalidation, features, influence, languages, metrics, posts, reports, sentiment, trends, words
 from textmood.plans.analysis import ROW_KEYS, Analysis
 
 SCORED = sentiment.SCORED_COLUMNS
@@ -559,6 +559,41 @@ def reupload_sentiment_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reupload_sentiment_drift(reports.sentiment_shares(a.scored, a.datasets), a.datasets)
 
 
+def daily_sentiment_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each day's report still moved as late posts and edits arrived."""
+    a = Analysis(spark, folder)
+    return trends.daily_sentiment_revisions(a.posts, a.datasets, a.lexicon)
+
+
+def emerging_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Words that newly rise in each topic, week by week, and whether their posts are favourable."""
+    a = Analysis(spark, folder)
+    return trends.emerging_words(trends.weekly_word_posts(a.scored_posts, a.lemmatizer, a.stopwords).checkpoint(), k)
+
+
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors by how far others spread their posts, directly and through further authors."""
+    return influence.author_influence(Analysis(spark, folder).current_posts)
+
+
+def lexicon_expansion_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Learn opinion words that the lexicon lacks, store the enlarged lexicon and score all posts with it."""
+    from textmood.plans import jobs
+    from textmood.session import fresh_folder
+    from textmood.sources.results import Run
+
+    with Run(spark, out or fresh_folder(spark, "lexicon-expansion")) as results:
+        return jobs.lexicon_expansion_job(Analysis(spark, folder), results)
+
+
+def batch_withdrawal_job(spark: SparkSession, folder: str, withdrawn: int | None = None) -> DataFrame:
+    """Take a faulty upload, by default the newest, out of all stored results, and show what that changes per topic."""
+    from textmood.plans import withdrawal
+    from textmood.session import fresh_folder
+
+    return withdrawal.batch_withdrawal_job(Analysis(spark, folder), fresh_folder(spark, "withdrawal"), withdrawn)
+
+
 def _shared_text_sql(source: str, keys: str) -> str:
     from textmood.functions.text import clean_text_sql
     from textmood.operators.sentiment import scores_sql

@@ -96,6 +96,11 @@ def _published(spark: SparkSession, folder: str) -> dict[str, tuple[str, StructT
     return {row.name: (row.run, StructType.fromJson(json.loads(row.columns))) for row in markers if (row.number, row.run) == newest}
 
 
+def published_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the newest complete run's tables."""
+    return sorted(_published(spark, folder))
+
+
 def is_published(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the newest complete run in ``folder`` has table ``name``."""
     return name in _published(spark, folder)
