@@ -16,8 +16,10 @@ def author_influence(current_posts: DataFrame, tolerance: float = 1e-5) -> DataF
 
     Every author starts with the same influence and passes ``PASSED_ON`` of it to the
     authors they repost, in proportion to the reposts; what authors without reposts
-    would pass goes to all alike. Each step follows the links once more. Steps
-    end when all further ones together add less than ``tolerance`` to any author.
+    would pass goes to all alike. Each step follows the links once more. Soon every
+    author gains by a similar factor less than the step before; the smallest and the
+    largest factor bound what all further steps add. Steps end when that is known to
+    within ``tolerance`` for every author.
 
     What goes to all alike only scales the result, so steps follow links alone, and
     authors whom no further influence reaches drop out. Reposts are counted per
@@ -34,16 +36,28 @@ def author_influence(current_posts: DataFrame, tolerance: float = 1e-5) -> DataF
     )
     leaving = links.groupBy("source").agg(F.sum("n").alias("leaving"))
     weighed = links.join(leaving, "source").select("source", "target", (PASSED_ON * F.col("n") / F.col("leaving")).alias("weight")).checkpoint()
-    passed = F.sum("weight").alias("influence")
     steps, total = [], 0.0
-    reached = weighed.groupBy(F.col("target").alias("author")).agg(passed).checkpoint()
-    while added := reached.agg(F.sum("influence")).first()[0]:
+    reached = weighed.groupBy(F.col("target").alias("author")).agg(F.sum("weight").alias("influence")).withColumn("last", F.lit(None).cast("double")).checkpoint()
+    while True:
+        factor = F.col("influence") / F.col("last")
+        added, most, low, high = reached.agg(F.sum("influence"), F.max("influence"), F.min(factor), F.max(factor)).first()
+        if not added:
+            break
         steps.append(reached)
         total += added
         if added * PASSED_ON / (1 - PASSED_ON) < tolerance:
             break
-        onward = weighed.join(reached.withColumnRenamed("author", "source"), "source")
-        reached = onward.groupBy(F.col("target").alias("author")).agg(F.sum(F.col("weight") * F.col("influence")).alias("influence")).checkpoint()
+        if high is not None and high < 1:
+            least, utmost = low / (1 - low), high / (1 - high)
+            if most * (utmost - least) / 2 < tolerance:
+                rest = (least + utmost) / 2
+                steps.append(reached.withColumn("influence", F.col("influence") * rest))
+                total += added * rest
+                break
+        before = reached.where("influence > 0").select("author", F.col("influence").alias("last"))
+        onward = weighed.join(before, F.col("author") == F.col("source")).groupBy("target").agg(F.sum(F.col("weight") * F.col("last")).alias("gain"))
+        # Nobody is reached who wasn't before.
+        reached = before.join(onward, F.col("author") == F.col("target"), "left").select("author", F.coalesce("gain", F.lit(0.0)).alias("influence"), "last").checkpoint()
     authors = named.select("author").distinct()
     received = links.groupBy(F.col("target").alias("author")).agg(F.sum("n").alias("reposts"))
     if not steps:
