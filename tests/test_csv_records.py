@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import csv
+import os
 import random
 
 import pytest
 
 from textmood.plans import jobs
 from textmood.sources.csv_text import csv_records, read_text_csv
-from textmood.sources.results import read_published
+from textmood.sources.results import Run, read_published
 
 PIECES = ["word", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "é", "😀", "'", "\t", "#", "\\"]
 
@@ -77,3 +78,20 @@ def test_an_empty_file_gives_an_empty_summary(spark, scratch):
         file.write("text\n")
     row = jobs.single_csv_job(spark, f"{scratch}/posts.csv").first()
     assert row.total_rows == 0 and row.positive_pct is None and row.top_words == []
+
+
+def test_unusable_records_are_found_with_their_lines(spark, scratch, small_ranges):
+    records = ["fine", "the\nheader", "", " \t\n", "two\nlines", "?!\n", "The\nheader", None, "é"] * 60
+    for batch in (1, 2):
+        os.mkdir(f"{scratch}/dataset_id={batch}")
+        with open(f"{scratch}/dataset_id={batch}/a.csv", "w", newline="") as file:
+            file.write("\n".join(["\"the\nheader\"", *("" if text is None else f'"{text}"' for text in records)]) + "\n")
+    with Run(spark, f"{scratch}/out") as results:
+        found = jobs.upload_error_job(spark, scratch, results).collect()
+    want, line = [], 3
+    for number, text in enumerate(records, 1):
+        reason = "blank" if not (text or "").strip() else {"the\nheader": "header_repeat", "?!\n": "no_words"}.get(text)
+        want += [(batch, number, line, reason) for batch in (1, 2) if reason]
+        line += 1 + (text or "").count("\n")
+    assert sorted(map(tuple, found)) == sorted(want)
+    assert read_published(spark, f"{scratch}/out", "upload_errors").count() == len(want)

@@ -25,15 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.functions.text import clean_text
-from textmood.operators import expansion, metrics, posts, reports, sentiment
+from textmood.operators import expansion, features, linear, metrics, posts, reports, sentiment
 from textmood.plans.analysis import ROW_KEYS, Analysis
 from textmood.session import fresh_folder
 from textmood.sources import english
-from textmood.sources.csv_text import read_text_csv
+from textmood.sources.csv_text import csv_records, read_text_csv, unusable_records
 from textmood.sources.models import load_or_train
 from textmood.sources.results import Run
 
 SCORED_TABLE = "scored"
+#: Batches whose models are fitted side by side.
+BATCHES_AT_ONCE = 4
 
 
 def corpus_from_records(records: DataFrame) -> DataFrame:
@@ -124,6 +126,59 @@ def full_analysis_job(spark: SparkSession, folder: str, records: DataFrame, out:
         return analyse_records(Analysis(spark, folder, **params), records, results, reuse_model)
 
 
+def upload_error_job(spark: SparkSession, uploads: str, results: Run) -> DataFrame:
+    """Store for each upload which records of its file are unusable, why, and on which line they start.
+
+    Uploads are headed CSV files ``uploads/dataset_id=<id>/<file>``; records and
+    lines come from the files alone.
+    """
+    found = unusable_records(csv_records(spark, uploads, with_headers=True)).withColumn("dataset_id", F.col("dataset_id").cast("long"))
+    return results.store("upload_errors", found).select("dataset_id", "record", "line", "reason")
+
+
+def linear_classifier_job(analysis: Analysis, results: Run, at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """Fit a logistic regression on each batch's TF-IDF weights and compare it with naive Bayes on the test rows.
+
+    Only batches that pass the training gate and whose train rows hold both targets are
+    fitted. Stores ``linear_weights``, ``linear_models`` (intercept and loss) and ``linear_predictions``
+    of the test rows. Rows and vocabularies are stored by batch first, so
+    that a fit reads its own batch only; ``at_once`` fits run side by side.
+    """
+    keys = features.ROW_KEY
+    rows = results.store("split", analysis.split.select(*keys, "text", "target", "split"))
+    vocabulary = results.store("vocabulary", analysis.vocabulary)
+    is_train = F.col("split") == "train"
+    sizes = rows.groupBy("dataset_id").agg(
+        F.count_if(is_train).alias("train_rows"),
+        F.count_if(~is_train).alias("test_rows"),
+        F.count_if(is_train & (F.col("target") == 1)).alias("positive"),
+    ).where("positive > 0 AND positive < train_rows")
+    parts = fresh_folder(analysis.spark, "linear")
+
+    def fit(batch: int) -> None:
+        own = F.col("dataset_id") == batch
+        tables = linear.fit_batch(rows.where(own), vocabulary.where(own))
+        for name, table in tables.items():
+            table.write.parquet(f"{parts}/{name}/dataset_id={batch}")
+
+    batches = [row.dataset_id for row in sizes.select("dataset_id").collect()]
+    linear.side_by_side(analysis.spark, fit, batches, at_once)
+
+    def fitted(name: str, columns: str) -> DataFrame:
+        if not batches:
+            return results.store(name, analysis.spark.createDataFrame([], f"dataset_id long, {columns}"))
+        return results.store(name, analysis.spark.read.schema(f"{columns}, dataset_id long").parquet(f"{parts}/{name}"))
+
+    fitted("linear_weights", "term string, weight double")
+    models = fitted("linear_models", "intercept double, loss double")
+    predicted = fitted("linear_predictions", "_k1 long, _k2 long, target int, predicted int")
+    right = predicted.groupBy("dataset_id").agg(F.count_if(F.col("target") == F.col("predicted")).alias("lr_correct"))
+    bayes = analysis.predictions().groupBy("dataset_id").agg(F.count_if(F.col("actual") == F.col("predicted")).alias("nb_correct"))
+    compared = sizes.join(models, "dataset_id").join(right, "dataset_id", "left").join(bayes, "dataset_id", "left")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("lr_correct", "nb_correct")]
+    return results.store("linear_summary", compared.select("dataset_id", "train_rows", "test_rows", "loss", *counts))
+
+
 def lexicon_expansion_job(analysis: Analysis, results: Run) -> DataFrame:
     """Learn opinion words from the current posts and score these with the enlarged lexicon.
 

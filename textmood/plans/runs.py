@@ -302,6 +302,19 @@ def decision_threshold_job(spark: SparkSession, folder: str, out: str | None = N
         return results.store("thresholds", metrics.decision_thresholds(points))
 
 
+def linear_classifier_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Logistic regression on each batch's TF-IDF weights against naive Bayes, on the same test rows.
+
+    Publishes weights, intercepts and predictions in ``out``, by default a new folder.
+    """
+    from textmood.plans import jobs
+    from textmood.session import fresh_folder
+    from textmood.sources.results import Run
+
+    with Run(spark, out or fresh_folder(spark, "linear-models")) as results:
+        return jobs.linear_classifier_job(Analysis(spark, folder), results)
+
+
 # ---- current posts --------------------------------------------------------------
 def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment per collection topic over current posts."""

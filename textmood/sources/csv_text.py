@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textmood.functions.text import has_word_char, is_blank
+
 CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
@@ -23,12 +25,13 @@ CSV_OPTIONS = {
 }
 
 
-def csv_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def csv_records(spark: SparkSession, path: str, with_headers: bool = False, **options: str) -> DataFrame:
     """First column of every record of headed CSV files, with its place in the file.
 
     Returns ``file``, ``record`` (from 1; the header isn't counted), ``line`` (where
     it starts; the header is on line 1), ``text`` and the partition columns
-    of ``path``. Empty lines are records with a null text.
+    of ``path``. Empty lines are records with a null text. ``with_headers`` adds
+    each file's header as record 0.
 
     Spark hands out a large file in byte ranges, which may begin inside a
     quoted field. A line belongs to the record before it if an odd number of
@@ -67,7 +70,7 @@ def csv_records(spark: SparkSession, path: str, **options: str) -> DataFrame:
     # A carriage return at the very end belongs to the line break: inside a field it stands in quotes.
     record = F.regexp_replace("value", "\\r\\z", "")
     text = F.from_csv(record, "text string", {**CSV_OPTIONS, **options})["text"]
-    return placed.where("whole").drop("whole").unionByName(joined).where("record > 0").select(*keys, "file", "record", "line", text.alias("text"))
+    return placed.where("whole").drop("whole").unionByName(joined).where(F.col("record") >= (0 if with_headers else 1)).select(*keys, "file", "record", "line", text.alias("text"))
 
 
 def _ranges(lines: DataFrame) -> DataFrame:
@@ -86,6 +89,24 @@ def _ranges(lines: DataFrame) -> DataFrame:
     )
 
 
+def unusable_records(records: DataFrame) -> DataFrame:
+    """Records that cannot be analysed: ``dataset_id, file, record, line, reason``.
+
+    ``records`` are ``csv_records`` of uploads by ``dataset_id``, headers included.
+    The reason is the first that applies: ``blank`` (null, empty or only white
+    space), ``header_repeat`` (equal to the file's header) or ``no_words``
+    (no letter or number). Texts are compared with the header by their digests, so
+    a large file's records spread over all tasks.
+    """
+    text, digest = F.col("text"), F.sha2("text", 256).alias("digest")
+    headers = records.where("record = 0").select("file", digest, F.lit(True).alias("repeated"))
+    blank, wordless = F.coalesce(is_blank(text), F.lit(True)), ~has_word_char(text)
+    checked = records.where("record > 0").select("dataset_id", "file", "record", "line", digest, blank.alias("blank"), wordless.alias("wordless"))
+    reason = F.when(F.col("blank"), "blank").when(F.col("repeated"), "header_repeat").when(F.col("wordless"), "no_words")
+    found = checked.join(headers, ["file", "digest"], "left").withColumn("reason", reason)
+    return found.where("reason IS NOT NULL").select("dataset_id", "file", "record", "line", "reason")
+
+
 def read_text_csv(spark: SparkSession, path: str, **options: str) -> tuple[DataFrame, str]:
     """Read one headed CSV batch: ``(records with column text, header text)``.
 
