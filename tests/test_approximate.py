@@ -68,3 +68,14 @@ def test_sample_is_stable_and_near_fraction(spark, folder):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     for r in a.groupBy("topic").agg(F.sum("share").alias("s")).collect():
         assert r.s == pytest.approx(1.0)
+
+
+def test_heavy_hitters_with_a_joined_dictionary(spark, folder):
+    """Few counters, so that counts are estimates; both ways of finding lemmas keep the bound."""
+    a = Analysis(spark, folder)
+    rows = spark.createDataFrame([(["phones"] * 30 + [f"rare{i % 97}x{j}" for j in range(5)] + ["phone"],) for i in range(100)], "tokens array<string>")
+    joined = words.Lemmatizer(a.tables.nouns, a.tables.noun_exceptions, max_inline=1)
+    assert joined.dictionary is None
+    for lemmatizer in (a.lemmatizer, joined):
+        top = words.heavy_hitter_lemmas(rows, lemmatizer, k=1, counters=50).first()
+        assert top.lemma == "phone" and 3100 - 3600 / 51 <= top.n_estimate <= 3100

@@ -363,18 +363,15 @@ def heavy_hitter_lemmas(
 ) -> DataFrame:
     """The ``k`` most frequent lemmas over all rows of ``token_rows`` (``tokens``).
 
-    With an inlined dictionary each token is lemmatized in place and the
-    lemma stream is summarised by ``misra_gries_counts`` (error at most
-    ``T / (counters + 1)``); with a joined dictionary the lemmas are
-    counted exactly.
+    Lemmas are summarised by ``misra_gries_counts`` as they stream by (error at
+    most ``T / (counters + 1)``), whether the dictionary is inlined or joined.
     """
     if lemmatizer.dictionary is not None:
         lemma = lemmatizer.dictionary.lemma
         stream = token_rows.select(F.explode(F.transform("tokens", lambda t: lemma(t))).alias("lemma"))
-        counts = misra_gries_counts(stream, "lemma", counters).withColumnRenamed("value", "lemma")
     else:
-        counts = lemma_counts(lemmatize(token_rows.withColumn("_all", F.lit(0)), lemmatizer, ["_all"]), ["_all"])
-        counts = counts.select("lemma", F.col("n").alias("n_estimate"))
+        stream = lemmatizer.add_lemma(token_rows.select(F.explode("tokens").alias("token")))
+    counts = misra_gries_counts(stream, "lemma", counters).withColumnRenamed("value", "lemma")
     top = counts.orderBy(F.col("n_estimate").desc(), F.col("lemma").asc()).limit(k)
     ranked = Window.orderBy(F.col("n_estimate").desc(), F.col("lemma").asc())
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), "lemma", "n_estimate")

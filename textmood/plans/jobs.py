@@ -19,13 +19,16 @@ re-shuffle the scoring.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.functions.text import clean_text
-from textmood.operators import expansion, features, linear, metrics, posts, reports, sentiment
+from textmood.operators import expansion, features, linear, metrics, posts, reports, sentiment, themes
 from textmood.plans.analysis import ROW_KEYS, Analysis
 from textmood.session import fresh_folder
 from textmood.sources import english
@@ -136,13 +139,38 @@ def upload_error_job(spark: SparkSession, uploads: str, results: Run) -> DataFra
     return results.store("upload_errors", found).select("dataset_id", "record", "line", "reason")
 
 
+def store_by_batch(
+    results: Run, batches: DataFrame, fit: Callable[[Column], dict[str, DataFrame]], columns: dict[str, str], at_once: int = BATCHES_AT_ONCE
+) -> list[DataFrame]:
+    """Fit a model for each of the ``batches`` and store what ``fit`` returns, as the tables named by ``columns``.
+
+    ``fit`` gets the condition that selects a batch's rows. ``at_once`` fits run side by side,
+    so small batches don't leave the cluster idle.
+    """
+    spark, parts = results.spark, fresh_folder(results.spark, "by-batch")
+
+    def store(batch: int) -> None:
+        for name, table in fit(F.col("dataset_id") == batch).items():
+            table.write.parquet(f"{parts}/{name}/dataset_id={batch}")
+
+    ids = [row.dataset_id for row in batches.select("dataset_id").collect()]
+    with ThreadPool(at_once) as pool:
+        pool.map(inheritable_thread_target(spark)(store), ids, chunksize=1)
+    stored = []
+    for name, kinds in columns.items():
+        schema = f"{kinds}, dataset_id long"
+        found = spark.read.schema(schema).parquet(f"{parts}/{name}") if ids else spark.createDataFrame([], schema)
+        stored.append(results.store(name, found))
+    return stored
+
+
 def linear_classifier_job(analysis: Analysis, results: Run, at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """Fit a logistic regression on each batch's TF-IDF weights and compare it with naive Bayes on the test rows.
 
     Only batches that pass the training gate and whose train rows hold both targets are
     fitted. Stores ``linear_weights``, ``linear_models`` (intercept and loss) and ``linear_predictions``
     of the test rows. Rows and vocabularies are stored by batch first, so
-    that a fit reads its own batch only; ``at_once`` fits run side by side.
+    that a fit reads its own batch only.
     """
     keys = features.ROW_KEY
     rows = results.store("split", analysis.split.select(*keys, "text", "target", "split"))
@@ -153,25 +181,16 @@ def linear_classifier_job(analysis: Analysis, results: Run, at_once: int = BATCH
         F.count_if(~is_train).alias("test_rows"),
         F.count_if(is_train & (F.col("target") == 1)).alias("positive"),
     ).where("positive > 0 AND positive < train_rows")
-    parts = fresh_folder(analysis.spark, "linear")
-
-    def fit(batch: int) -> None:
-        own = F.col("dataset_id") == batch
-        tables = linear.fit_batch(rows.where(own), vocabulary.where(own))
-        for name, table in tables.items():
-            table.write.parquet(f"{parts}/{name}/dataset_id={batch}")
-
-    batches = [row.dataset_id for row in sizes.select("dataset_id").collect()]
-    linear.side_by_side(analysis.spark, fit, batches, at_once)
 
-    def fitted(name: str, columns: str) -> DataFrame:
-        if not batches:
-            return results.store(name, analysis.spark.createDataFrame([], f"dataset_id long, {columns}"))
-        return results.store(name, analysis.spark.read.schema(f"{columns}, dataset_id long").parquet(f"{parts}/{name}"))
+    def fit(own: Column) -> dict[str, DataFrame]:
+        return linear.fit_batch(rows.where(own), vocabulary.where(own))
 
-    fitted("linear_weights", "term string, weight double")
-    models = fitted("linear_models", "intercept double, loss double")
-    predicted = fitted("linear_predictions", "_k1 long, _k2 long, target int, predicted int")
+    columns = {
+        "linear_weights": "term string, weight double",
+        "linear_models": "intercept double, loss double",
+        "linear_predictions": "_k1 long, _k2 long, target int, predicted int",
+    }
+    _, models, predicted = store_by_batch(results, sizes, fit, columns, at_once)
     right = predicted.groupBy("dataset_id").agg(F.count_if(F.col("target") == F.col("predicted")).alias("lr_correct"))
     bayes = analysis.predictions().groupBy("dataset_id").agg(F.count_if(F.col("actual") == F.col("predicted")).alias("nb_correct"))
     compared = sizes.join(models, "dataset_id").join(right, "dataset_id", "left").join(bayes, "dataset_id", "left")
@@ -179,6 +198,25 @@ def linear_classifier_job(analysis: Analysis, results: Run, at_once: int = BATCH
     return results.store("linear_summary", compared.select("dataset_id", "train_rows", "test_rows", "loss", *counts))
 
 
+def opinion_themes_job(analysis: Analysis, results: Run, count: int = themes.THEMES, at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """Group each batch's texts into at most ``count`` themes and describe these by typical words and sentiment.
+
+    Opinion words are left out, so themes are about things, not about praise or
+    complaint. Stores ``theme_texts`` (each text's theme) and returns ``themes``. Texts without
+    a word that others share have the theme null.
+    """
+    known = [*analysis.stopwords, *(analysis.lexicon.words if analysis.lexicon.inline else ())]
+    rows = results.store("theme_words", themes.text_words(analysis.scored, known, analysis.lemmatizer))
+    vocabulary = results.store("theme_vocabulary", themes.shared_words(rows))
+
+    def group(own: Column) -> dict[str, DataFrame]:
+        return {"theme_texts": themes.group_batch(rows.where(own), vocabulary.where(own), count)}
+
+    columns = {"theme_texts": "doc_id long, text string, label string, polarity double, words array<string>, theme int"}
+    (grouped,) = store_by_batch(results, rows.select("dataset_id").distinct(), group, columns, at_once)
+    return results.store("themes", themes.describe_themes(grouped))
+
+
 def lexicon_expansion_job(analysis: Analysis, results: Run) -> DataFrame:
     """Learn opinion words from the current posts and score these with the enlarged lexicon.
 

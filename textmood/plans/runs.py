@@ -315,6 +315,19 @@ def linear_classifier_job(spark: SparkSession, folder: str, out: str | None = No
         return jobs.linear_classifier_job(Analysis(spark, folder), results)
 
 
+def opinion_themes_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What the texts of each batch are about: themes with their typical words and sentiment.
+
+    Publishes every text's theme in ``out``, by default a new folder.
+    """
+    from textmood.plans import jobs
+    from textmood.session import fresh_folder
+    from textmood.sources.results import Run
+
+    with Run(spark, out or fresh_folder(spark, "themes")) as results:
+        return jobs.opinion_themes_job(Analysis(spark, folder), results)
+
+
 # ---- current posts --------------------------------------------------------------
 def topic_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment per collection topic over current posts."""
