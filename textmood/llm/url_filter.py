@@ -26,20 +26,34 @@ FEATURES = 1 << 16
 SAMPLE = 5_000
 STEPS, RATE, PENALTY = 300, 0.5, 1e-4
 
-#: Words in the names of sites whose pages are no use as training text: gambling, pills, adults only, advertising, spam.
+#: Words in the names of sites whose pages are no use as training text: gambling, pills, adults only, advertising,
+#: link spam, quick money, pirated copies and fraud.
 UNWANTED = """
-casino poker slots jackpot roulette bets betting gamble lottery win prize pills pharmacy viagra cialis steroids
-diet adult porn xxx sex escort webcam ads adserver adclick banner popup track tracker affiliate clickbait spam
-linkfarm farm seo backlinks replica payday loans crypto-doubler free cheap
+casino casinos poker slot slots jackpot roulette blackjack baccarat bingo bet bets betting sportsbook bookmaker gamble
+gambling lottery lotto wager win winner winners prize prizes sweepstakes
+pill pills pharmacy meds viagra cialis levitra steroid steroids diet weightloss slimming enlargement
+adult adults porn porno xxx sex sexy nude nudes erotic escort escorts webcam camgirls hookup milf fetish
+ad ads adserver adserving adclick advert adverts banner banners popup popunder tracker trackers tracking pixel clickbait
+clicks affiliate affiliates doubleclick retargeting
+spam spammer farm linkfarm seo backlink backlinks traffic-exchange buy-followers buy-likes autoblog spun-content
+payday loan loans quick-cash easy-money get-rich crypto-doubler bitcoin-profit forex-signals free freebies giveaway cheap
+cheapest coupon-deals replica replicas fake-watches outlet-bags
+warez crack cracked keygen torrent torrents nulled serials free-movies stream-free mp3-download apk-mod
+malware phishing verify-account login-secure hack hacks cheats
 """.split()
 #: Words in the names of ordinary sites.
 WANTED = """
-news weather library school university museum recipes garden science history travel music sports football wiki docs
-forum health hospital city council parliament court law economy finance energy railway airport hotel restaurant
-bakery cinema theatre gallery photo design software research physics chemistry biology medicine astronomy geology
-ocean forest mountain river village market books journal magazine radio television people family children teachers
-students engineers farmers nature animals birds plants water climate archive museum-shop open-data north south east
-west river-side old-town new-town market-hall reading-room
+news weather library school college university museum recipes garden science history travel music sports football tennis
+cycling wiki docs manual forum health hospital clinic doctors city council parliament court law economy finance energy
+railway airport hotel restaurant bakery brewery vineyard cinema theatre opera gallery photo design architecture software
+hardware research physics chemistry biology medicine astronomy geology mathematics philosophy linguistics archaeology
+ocean forest mountain river lake island village town market books journal magazine press radio television people family
+children teachers students engineers farmers writers artists nature animals birds plants insects water climate archive
+museum-shop open-data north south east west river-side old-town new-town market-hall reading-room blog community
+foundation institute academy society association church charity volunteers police fire-brigade post-office bank
+insurance furniture kitchen garden-tools bicycles cars trains ships aviation space maps atlas dictionary translation
+poetry literature education learning courses kindergarten exhibition heritage castle theatre-club choir orchestra
+jobs careers company factory workshop carpenter electric solar wind-power recycling transport logistics
 """.split()
 
 
