@@ -53,6 +53,17 @@ def test_tfidf_weights(fitted):
         assert r.s == pytest.approx(1.0)
 
 
+def test_tfidf_weights_shuffle_no_row_per_term(fitted):
+    rows, vocab, _ = fitted
+    keys = ["dataset_id", "source_text"]
+    sent, joined = features.tfidf_weights(rows, vocab, keys), features.tfidf_weights(rows, vocab, keys, max_broadcast=0)
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from the result down: terms are exploded after the last exchange of rows.
+    assert "Exchange hashpartitioning" not in plan[: plan.index("Generate explode")].split("BroadcastExchange")[0]
+    ordered = [sorted((r.source_text, r.term, round(r.weight, 12)) for r in df.collect()) for df in (sent, joined)]
+    assert ordered[0] == ordered[1] != []
+
+
 def test_model_probabilities(fitted):
     _, _, model = fitted
     got = {(r["class"], r.term): (r.theta, r.prior) for r in model.collect()}

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from textmood.plans import runs
+from textmood.plans.analysis import Analysis
 
 JVM_ONLY = [
     "score_sentiment",
@@ -51,3 +52,9 @@ def test_corpus_is_spread_between_the_batch_join_and_scoring(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.index("regexp_replace") < plan.index("REBALANCE_PARTITIONS") < plan.index("SortMergeJoin")
+
+
+def test_stages_are_stored_compressed_and_read_back(spark, data_dir):
+    a = Analysis(spark, os.path.join(data_dir, "sf0.001"))
+    for stage in (a.training, a.split, a.vocabulary):
+        assert stage.inputFiles() and all(path.endswith(".parquet") for path in stage.inputFiles())
