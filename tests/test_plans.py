@@ -56,5 +56,10 @@ def test_corpus_is_spread_between_the_batch_join_and_scoring(spark, data_dir):
 
 def test_stages_are_stored_compressed_and_read_back(spark, data_dir):
     a = Analysis(spark, os.path.join(data_dir, "sf0.001"))
-    for stage in (a.training, a.split, a.vocabulary):
+    for stage in (a.training, a.split, a.vocabulary, a.text_terms):
         assert stage.inputFiles() and all(path.endswith(".parquet") for path in stage.inputFiles())
+
+
+def test_keywords_clean_every_text_once(spark, data_dir):
+    plan = _plan(runs.document_keywords(spark, os.path.join(data_dir, "sf0.001")))
+    assert "regexp_replace" not in plan
