@@ -128,3 +128,9 @@ def test_large_lexicon_scores_like_a_small_one(spark):
     texts = spark.createDataFrame([("w0 w20",), ("w4999",), ("w5000",)], "text string")
     got = {r.text: r.polarity for r in add_scores(texts, "text", lexicon).collect()}
     assert got == {"w0 w20": 0.0, "w4999": -0.9, "w5000": 0.0}
+
+
+def test_heads_are_built_only_when_kept(spark, lexicon):
+    df = spark.createDataFrame([("not very good",)], "t string")
+    plans = [add_scores(df, "t", lexicon, keep_heads=keep)._jdf.queryExecution().analyzed().toString() for keep in (False, True)]
+    assert "_heads:array" not in plans[0].replace("_n_heads", "") and "_heads:array" in plans[1]
