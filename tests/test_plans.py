@@ -63,3 +63,10 @@ def test_stages_are_stored_compressed_and_read_back(spark, data_dir):
 def test_keywords_clean_every_text_once(spark, data_dir):
     plan = _plan(runs.document_keywords(spark, os.path.join(data_dir, "sf0.001")))
     assert "regexp_replace" not in plan
+
+
+def test_reports_of_a_job_read_the_stored_scores(spark, data_dir):
+    a = Analysis(spark, os.path.join(data_dir, "sf0.001"))
+    a.persist_core()
+    for stage in (a.scored, a.cleaned, a.polar_rows):
+        assert "regexp_replace" not in _plan(stage) and "posts.parquet" not in "".join(stage.inputFiles())
