@@ -115,3 +115,10 @@ def test_misra_gries_error_bound(spark):
     bound = len(values) / 21
     for v, c in true.items():
         assert c - bound <= est.get(v, 0) <= c
+
+
+def test_label_term_weights_count_tokens_once(spark):
+    rows = [(1, "Positive", ["cat", "cats", "dogs", "glass", "cats", "s"])]
+    found = words.label_term_weights(spark.createDataFrame(rows, "dataset_id long, label string, tokens array<string>"))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.term, r.n) for r in found.orderBy("rank").collect()] == [("cat", 3), ("dogs", 1), ("glass", 1), ("s", 1)]
