@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from textmood.operators.sentiment import Lexicon
+from textmood.sources import english
 from textmood.sources.tables import POSTS_COLUMNS
 from textmood.streaming import scoring
 
@@ -33,3 +35,17 @@ def test_state_is_shared_by_buckets_and_survives_restarts(spark, tmp_path):
     got = {r.post_id: r.body for r in spark.read.parquet(sink).collect()}
     want = {i: "a" if i < 50 else "c" if i < 100 else "b" if i < 300 else "again" for i in range(400)}
     assert got == want and spark.read.parquet(sink).count() == 400
+
+
+def test_scoring_runs_no_micro_batch_without_posts(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("source", "sink", "checkpoint"))
+    datasets = spark.createDataFrame([(1, "text")], "dataset_id long, header string")
+    lexicon = Lexicon.from_table(english.word_tables(spark)["lexicon"])
+    before = spark.conf.get(scoring.EMPTY_BATCHES)
+    for hour in (1, 30):
+        _posts(spark, [(i + hour, hour, "a good day") for i in range(20)]).write.mode("append").parquet(source)
+        query = scoring.start_scoring(spark, source, datasets, lexicon, sink, checkpoint)
+        query.awaitTermination()
+        assert [progress["numInputRows"] > 0 for progress in query.recentProgress if "addBatch" in progress["durationMs"]] == [True]
+    assert spark.conf.get(scoring.EMPTY_BATCHES) == before
+    assert spark.read.parquet(sink).select("post_id").distinct().count() == spark.read.parquet(sink).count() == 40
