@@ -49,3 +49,25 @@ def test_scoring_runs_no_micro_batch_without_posts(spark, tmp_path):
         assert [progress["numInputRows"] > 0 for progress in query.recentProgress if "addBatch" in progress["durationMs"]] == [True]
     assert spark.conf.get(scoring.EMPTY_BATCHES) == before
     assert spark.read.parquet(sink).select("post_id").distinct().count() == spark.read.parquet(sink).count() == 40
+
+
+def test_streams_begin_with_few_state_partitions(spark, tmp_path):
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    datasets = spark.createDataFrame([(1, "text")], "dataset_id long, header string")
+    lexicon = Lexicon.from_table(english.word_tables(spark)["lexicon"])
+    _posts(spark, [(i, 1, "a good day") for i in range(20)]).write.parquet(source)
+    before = spark.conf.get(scoring.STATE_PARTITIONS)
+    spark.conf.set(scoring.STATE_PARTITIONS, "20")
+    try:
+        streams = [
+            (scoring.start_scoring, (source, datasets, lexicon, sink, f"{tmp_path}/c1", None, "10 days", 6), 6),
+            (scoring.start_label_counts, (sink, f"{tmp_path}/counts", f"{tmp_path}/c2"), 8),
+        ]
+        for start, given, partitions in streams:
+            query = start(spark, *given)
+            query.awaitTermination()
+            assert query.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == partitions
+            assert spark.conf.get(scoring.STATE_PARTITIONS) == "20"
+    finally:
+        spark.conf.set(scoring.STATE_PARTITIONS, before)
+    assert [tuple(row) for row in spark.read.parquet(f"{tmp_path}/counts").collect()] == [("t", "Positive", 20)]
