@@ -62,6 +62,7 @@ def test_streams_begin_with_few_state_partitions(spark, tmp_path):
         streams = [
             (scoring.start_scoring, (source, datasets, lexicon, sink, f"{tmp_path}/c1", None, "10 days", 6), 6),
             (scoring.start_label_counts, (sink, f"{tmp_path}/counts", f"{tmp_path}/c2"), 8),
+            (scoring.start_hourly_windows, (sink, f"{tmp_path}/hours", f"{tmp_path}/c3"), 8),
         ]
         for start, given, partitions in streams:
             query = start(spark, *given)
