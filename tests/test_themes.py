@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from textmood.operators import themes
 from textmood.operators.words import Lemmatizer
 from textmood.plans import jobs
 from textmood.plans.analysis import Analysis
@@ -47,3 +48,20 @@ def test_texts_about_one_subject_share_a_theme(spark, scratch, inline):
         row = found[1, theme]
         assert set(row.words[:5]) == set(SUBJECTS[subject].split())
         assert (row.n_positive, row.n_negative) == {"battery": (0, 80), "kitchen": (80, 0), "garden": (0, 0)}[subject]
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_batches(spark):
+    """Texts of two subjects in every batch; all batches are grouped by the same Spark jobs."""
+
+    def jobs_for(batches: int) -> int:
+        texts = [(b, f"{subject} {i}", SUBJECTS[subject].split()[:4]) for b in range(batches) for subject in ("battery", "garden") for i in range(5)]
+        rows = spark.createDataFrame(texts, "dataset_id long, text string, words array<string>")
+        group = f"themes-{batches}"
+        spark.sparkContext.setJobGroup(group, "themes")
+        found = themes.group_texts(rows, themes.shared_words(rows), count=2).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len({(row.dataset_id, row.text.split()[0], row.theme) for row in found}) == 2 * batches
+        assert {row.theme for row in found} == {1, 2}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(7) <= jobs_for(1) + 3
