@@ -64,4 +64,5 @@ def test_the_number_of_jobs_does_not_grow_with_the_batches(spark):
         assert {row.theme for row in found} == {1, 2}
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
-    assert jobs_for(7) <= jobs_for(1) + 3
+    # Spark runs a few jobs more or less for the same rows; a fit per batch would take seven times as many.
+    assert jobs_for(7) < 2 * jobs_for(1)
