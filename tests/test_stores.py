@@ -70,3 +70,12 @@ def test_checked_posts_split_every_row_once(spark, scratch):
     assert sorted(r.post_id for r in spark.read.parquet(clean).collect()) == [1]
     q = sorted((r.post_id, r.reason) for r in spark.read.parquet(quarantine).collect())
     assert q == [(2, "null_body"), (3, "header_repeat"), (4, "unknown_dataset"), (5, "blank_body"), (5, "blank_body")]
+
+
+def test_first_arrivals_are_grouped_without_shuffling_texts(spark):
+    rows = [(1, "aa", 5), (1, "aa", 3), (2, "aa", 4), (1, "bb", 9)]
+    posts = spark.createDataFrame(rows, "dataset_id long, body string, received_at long")
+    found = incremental.first_received(posts)
+    assert sorted(r.first_received for r in found.collect()) == [3, 4, 9]
+    exchanges = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "HashAggregate" in line]
+    assert exchanges and not any("body" in line or "source_text" in line for line in exchanges)

@@ -179,10 +179,9 @@ def utc_micros(text: str) -> int:
 
 
 def first_received(posts_rows: DataFrame) -> DataFrame:
-    """Per (batch, body): the earliest arrival of that text."""
-    return posts_rows.groupBy("dataset_id", F.col("body").alias("source_text")).agg(
-        F.min("received_at").alias("first_received")
-    )
+    """Per row key (batch and body): the earliest arrival of that text."""
+    arrivals = features.with_row_key(posts_rows, "body").select(*features.ROW_KEY, "received_at")
+    return arrivals.groupBy(*features.ROW_KEY).agg(F.min("received_at").alias("first_received"))
 
 
 def train_rows_before(analysis: Analysis, cutoff: str) -> tuple[DataFrame, Column]:
@@ -191,16 +190,18 @@ def train_rows_before(analysis: Analysis, cutoff: str) -> tuple[DataFrame, Colum
     A train row's arrival is the earliest ``received_at`` of the posts rows
     carrying its batch and text.
     """
-    rows = analysis.train_rows.join(first_received(analysis.posts), ["dataset_id", "source_text"])
+    rows = analysis.train_rows.join(first_received(analysis.posts), features.ROW_KEY)
     return rows, F.col("first_received") < F.timestamp_micros(F.lit(utc_micros(cutoff)))
 
 
 def update_from_cutoff(analysis: Analysis, folder: str, cutoff: str) -> DataFrame:
     """Store counts of train rows that arrived before ``cutoff``, then merge the rest; return the merged model."""
     rows, before = train_rows_before(analysis, cutoff)
+    # Both merges count classes and terms, so arrivals are looked up once for all four.
+    rows = analysis.store(rows.select("dataset_id", "target", "tf", before.alias("early")))
     state = CountStore(analysis.spark, folder)
-    state.merge(rows.where(before), f"before {cutoff}")
-    state.merge(rows.where(~before), f"from {cutoff}")
+    state.merge(rows.where("early"), f"before {cutoff}")
+    state.merge(rows.where("NOT early"), f"from {cutoff}")
     return state.model()
 
 
