@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,12 @@ def test_predictions(fitted, spark):
     assert got["unseen"][0] == 1 and got["unseen"][1] == pytest.approx(0.7590, abs=1e-4)
 
 
+def test_each_row_is_grouped_once_for_both_classes(fitted):
+    rows, _, model = fitted
+    plan = classifier.predict(rows, model, ["dataset_id", "source_text"])._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(dataset_id#\d+L?, source_text#\d+, class", plan)
+
+
 def test_single_class_model_gives_certain_probability(spark):
     rows = spark.createDataFrame([(1, "aa bb", "aa bb", 1)], "dataset_id long, source_text string, text string, target int")
     rows = features.add_term_counts(rows, "text")
