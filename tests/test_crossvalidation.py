@@ -74,3 +74,12 @@ def test_ties_at_the_cut_are_taken_in_order(spark):
         found = features.cap_terms(stats, cap).collect()
         want = [r for d in (1, 2) for r in sorted((r for r in rows if r[0] == d), key=lambda r: (-r[2], r[1].encode()))[:cap]]
         assert sorted(map(tuple, found)) == sorted(want)
+
+
+def test_terms_that_the_left_out_fold_has_are_marked(spark):
+    counts = spark.createDataFrame([("aa", 0, 2), ("aa", 2, 3), ("bb", 1, 1)], "term string, fold int, n long")
+    found = crossvalidation.other_folds(counts, ["term"], ["n"], folds=3).collect()
+    assert {(r.term, r.fold): (r.n, r.held) for r in found} == {
+        ("aa", 0): (3, True), ("aa", 1): (5, False), ("aa", 2): (2, True),
+        ("bb", 0): (1, False), ("bb", 1): (0, True), ("bb", 2): (1, False),
+    }
